@@ -65,7 +65,11 @@ def academic_fact_rows(
     and broadcast; the student join is left to the planner (AQE splits a
     skewed student partition).
     """
-    current = latest_enrolments(enrolments)
+    return academic_rules(latest_enrolments(enrolments), students, courses, calendar)
+
+
+def academic_rules(current: DataFrame, students: DataFrame, courses: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Academic facts for enrolment rows that are already one version per id."""
     days = one_day_per_key(calendar).select("date_key")
     joined = (
         current.join(F.broadcast(days), "date_key", "left_semi")

@@ -57,10 +57,24 @@ def read_staged(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def read_staged_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one staged table as a stream of its files (new files are new batches)."""
+    """Read one staged table as a stream: each new Parquet file is new input.
+
+    A staged table may be a folder of files (a growing feed) or one file;
+    a single file is read through a one-file pattern.
+    """
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(source_dir, name)
-    return reader.parquet(path)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("basePath", source_dir).parquet(path[:-1] + "[" + path[-1] + "]")
