@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.sources.files import csv_header, write_csv
+from starling.sources.files import csv_header, scan_csv, write_csv
 
 STATUS_SCHEMA = "table_name string, status string, rows_written bigint"
 RECONCILE_SCHEMA = "table_name string, source_rows bigint, extract_rows bigint, columns int, matches boolean"
@@ -55,7 +55,7 @@ def reconcile_extract(spark: SparkSession, source: Source, tables: list[str], ta
         if header is None:
             result.append((name, source_rows, 0, None, False))
             continue
-        extract_rows = spark.read.options(header="true", quote='"', escape='"', multiLine="true").csv(path).count()
+        extract_rows = scan_csv(spark, path).count()
         matches = df is not None and source_rows == extract_rows and header == df.columns
         result.append((name, source_rows, extract_rows, len(header), bool(matches)))
     return spark.createDataFrame(result, RECONCILE_SCHEMA)
