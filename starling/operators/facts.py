@@ -61,9 +61,10 @@ def academic_fact_rows(
 
     Keeps the latest version of each enrolment, drops rows without a
     conformed student, course or calendar day, and applies the grade,
-    attendance and fee rules. Courses and calendar days are dimension-sized
-    and broadcast; the student join is left to the planner (AQE splits a
-    skewed student partition).
+    attendance and fee rules. Calendar days (one row per day) are broadcast;
+    the course and student joins are left to the planner, which broadcasts a
+    side only when its measured size is under the broadcast threshold and
+    otherwise sort-merge joins, with AQE splitting a skewed key's partition.
     """
     return academic_rules(latest_enrolments(enrolments), students, courses, calendar)
 
@@ -73,7 +74,7 @@ def academic_rules(current: DataFrame, students: DataFrame, courses: DataFrame,
     days = one_day_per_key(calendar).select("date_key")
     joined = (
         current.join(F.broadcast(days), "date_key", "left_semi")
-        .join(F.broadcast(courses.select("course_id", "course_level", "credit_hours")), "course_id")
+        .join(courses.select("course_id", "course_level", "credit_hours"), "course_id")
         .join(students.select("student_id", "age"), "student_id")
     )
     level = F.col("course_level")
@@ -116,9 +117,10 @@ def hr_fact_rows(reviews: DataFrame, employees: DataFrame, as_of: dt.date = AS_O
     reviews when none qualify), salary and department from the employee
     (0 when unknown), rating and bonus rules applied.
     """
-    unique = one_per_key(reviews, ["review_id"])
-    recent = review_window(unique, as_of)
-    chosen = unique if recent.isEmpty() else recent
+    # Re-sent rows are copies, so the date window can run before the
+    # deduplication and reach the Parquet scan as a pushed filter.
+    recent = review_window(reviews, as_of)
+    chosen = one_per_key(reviews if recent.isEmpty() else recent, ["review_id"])
     staff = employees.select(
         "employee_id",
         F.col("department_id").alias("_emp_department"),
@@ -156,8 +158,9 @@ def finance_rules(postings: DataFrame, accounts: DataFrame, departments: DataFra
     """Finance facts (keyed by posting_id) for postings already chosen.
 
     Accounts are inner-joined (null or unknown accounts drop out); departments
-    and vendors are left-joined one row per id. All three are dimension-sized
-    and broadcast.
+    and vendors are left-joined one row per id. The chart of accounts and the
+    department list are small fixed tables and are broadcast; the vendor
+    master grows with the data, so its join strategy is left to the planner.
     """
     depts = one_department_per_id(departments).select(
         "department_id", F.col("department_name").alias("_department_name")
@@ -166,7 +169,7 @@ def finance_rules(postings: DataFrame, accounts: DataFrame, departments: DataFra
     joined = (
         postings.join(F.broadcast(accounts.select("account_id", "account_type", "category")), "account_id")
         .join(F.broadcast(depts), "department_id", "left")
-        .join(F.broadcast(vends), "vendor_id", "left")
+        .join(vends, "vendor_id", "left")
     )
     kind = F.when(F.col("account_type") == "Expense", F.lit("Expense")).otherwise(F.lit("Revenue"))
     factor = F.when(F.col("_department_name").isin(*UPLIFT_DEPARTMENTS), F.lit(UPLIFT_FACTOR).cast("decimal(2,1)")).otherwise(
@@ -191,9 +194,8 @@ def finance_rules(postings: DataFrame, accounts: DataFrame, departments: DataFra
 def finance_fact_rows(ledger: DataFrame, accounts: DataFrame, departments: DataFrame, vendors: DataFrame) -> DataFrame:
     """Finance facts (without record ids): one row per posting id, postings from
     2020 on (all when none qualify), account, department and vendor rules applied."""
-    unique = one_per_key(ledger, ["posting_id"])
-    recent = finance_window(unique)
-    chosen = unique if recent.isEmpty() else recent
+    recent = finance_window(ledger)
+    chosen = one_per_key(ledger if recent.isEmpty() else recent, ["posting_id"])
     return finance_rules(chosen, accounts, departments, vendors)
 
 

@@ -65,16 +65,13 @@ def check_constraints(
     for table, key in primary_keys.items():
         if table not in tables:
             continue
-        df = tables[table]
-        dup = (
-            df.where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(0)).alias("dup"))
+        # One grouping by key gives both rules: null keys form their own group.
+        per_key = tables[table].groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        counts = per_key.agg(
+            F.sum(F.when(F.col(key).isNotNull() & (F.col("_n") > 1), F.col("_n")).otherwise(0)).alias("dup"),
+            F.sum(F.when(F.col(key).isNull(), F.col("_n")).otherwise(0)).alias("nul"),
         )
-        nulls = df.agg(F.count_if(F.col(key).isNull()).alias("nul"))
-        parts.append(_rule_rows(table, dup, [("pk_duplicate", key, "dup")]))
-        parts.append(_rule_rows(table, nulls, [("pk_null", key, "nul")]))
+        parts.append(_rule_rows(table, counts, [("pk_duplicate", key, "dup"), ("pk_null", key, "nul")]))
     by_child: dict[str, list] = {}
     for child, col, parent, pcol in foreign_keys:
         if child in tables and parent in tables:

@@ -100,7 +100,7 @@ def student_scorecard(facts: DataFrame) -> DataFrame:
 
 
 def _with_level(facts: DataFrame, courses: DataFrame) -> DataFrame:
-    return facts.join(F.broadcast(courses.select("course_id", "course_level")), "course_id")
+    return facts.join(courses.select("course_id", "course_level"), "course_id")
 
 
 def course_level_outcomes(facts: DataFrame, courses: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def course_popularity_by_semester(facts: DataFrame, calendar_unique: DataFrame,
     counts = facts.join(F.broadcast(days), "date_key").groupBy("semester", "course_id").agg(F.count(F.lit(1)).alias("facts"))
     w = Window.partitionBy("semester").orderBy(F.col("facts").desc(), F.col("course_id").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return ranked.join(F.broadcast(courses.select("course_id", "course_code")), "course_id", "left").select(
+    return ranked.join(courses.select("course_id", "course_code"), "course_id", "left").select(
         "semester", "rank", "course_id", "course_code", "facts"
     )
 
@@ -408,7 +408,7 @@ def vendor_spend_ranking(finance: DataFrame, vendors_by_id: DataFrame, k: int =
     kept = top_k(spend, k, [F.col("expense_total").desc(), F.col("vendor_id").asc()])
     w = Window.orderBy(F.col("expense_total").desc(), F.col("vendor_id").asc())
     ranked = kept.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.join(F.broadcast(vendors_by_id.select("vendor_id", "vendor_name")), "vendor_id", "left").select(
+    return ranked.join(vendors_by_id.select("vendor_id", "vendor_name"), "vendor_id", "left").select(
         "rank", "vendor_id", "vendor_name", "expense_total", "postings"
     ).orderBy("rank")
 

@@ -19,7 +19,7 @@ FEEDS = [("enrolments", "enrolment_id", "loaded_at"), ("reviews", "review_id", "
 
 def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Primary- and foreign-key violations of the warehouse as built, before loading."""
-    wh = Warehouse(spark, source_dir)
+    wh = Warehouse(spark, source_dir).materialize_dimensions()
     return constraint_counts({**wh.dimensions(), **wh.facts()})
 
 
@@ -51,14 +51,14 @@ def feed_rules(wh: Warehouse) -> dict[str, tuple[DataFrame, dict]]:
     enr = (
         wh.raw("enrolments")
         .join(_known(wh.dim_student, "student_id", "_student"), "student_id", "left")
-        .join(F.broadcast(_known(wh.raw("course_raw"), "course_id", "_course")), "course_id", "left")
+        .join(_known(wh.raw("course_raw"), "course_id", "_course"), "course_id", "left")
         .join(F.broadcast(_known(wh.raw("calendar_raw"), "date_key", "_day")), "date_key", "left")
     )
     rev = wh.raw("reviews").join(_known(wh.raw("staff_raw"), "employee_id", "_employee"), "employee_id", "left")
     led = (
         wh.raw("ledger")
         .join(F.broadcast(_known(wh.raw("account_raw"), "account_id", "_account")), "account_id", "left")
-        .join(F.broadcast(_known(wh.raw("vendor_raw"), "vendor_id", "_vendor")), "vendor_id", "left")
+        .join(_known(wh.raw("vendor_raw"), "vendor_id", "_vendor"), "vendor_id", "left")
     )
     return {
         "enrolments": (

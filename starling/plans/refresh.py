@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from starling.operators import reports as R
 from starling.operators.integrity import check_constraints, count_rows
 from starling.plans.warehouse import Warehouse
-from starling.operators.rows import materialize
 from starling.session import run_folder
 
 # Tables in load order: departments before employees, facts last.
@@ -37,10 +36,9 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str |
     the previous warehouse stays as it was. Tables are written in load
     order, each overwritten as a whole.
     """
-    wh = Warehouse(spark, source_dir)
-    tables = {**wh.dimensions(), **wh.facts()}
-    # Materialise the dimensions once so counts, checks and writes share them.
-    built = {name: materialize(df, name) if name.startswith("dim_") else df for name, df in tables.items()}
+    # Materialise the dimensions once so facts, counts, checks and writes share them.
+    wh = Warehouse(spark, source_dir).materialize_dimensions()
+    built = {**wh.dimensions(), **wh.facts()}
     violations = check_constraints(built).groupBy("table_name").agg(F.sum("violations").cast("bigint").alias("violations"))
     rows = count_rows(built, "table_name")
     report = rows.join(violations, "table_name", "left").select(

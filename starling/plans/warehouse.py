@@ -77,6 +77,18 @@ class Warehouse:
         """One stripped name (and budget) per department id."""
         return C.one_department_per_id(self.dim_department)
 
+    def materialize_dimensions(self) -> "Warehouse":
+        """Keep the seven conformed dimensions in memory (spilling to disk) once
+        computed, so facts, checks and writes share one computation; a lost
+        block is recomputed from its lineage."""
+        from pyspark import StorageLevel
+
+        for name in ("dim_department", "dim_employee", "dim_student", "dim_course", "dim_account", "dim_vendor", "dim_date"):
+            self.__dict__[name] = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
+        for derived in ("dim_date_unique", "departments_by_id", "academic_rows", "hr_rows", "finance_rows"):
+            self.__dict__.pop(derived, None)
+        return self
+
     def dimensions(self) -> dict[str, DataFrame]:
         return {
             "dim_student": self.dim_student,
