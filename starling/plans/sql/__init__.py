@@ -1,4 +1,4 @@
-"""Reference SQL for the warehouse queries, used by the tests to check the Spark jobs.
+"""Check SQL for the warehouse queries, used by the tests to check the Spark jobs.
 
 ``warehouse.sql`` restates the conformed dimensions and fact rows as common
 table expressions over the staged tables; each ``<query>.sql`` selects one
@@ -19,12 +19,12 @@ def _read(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the queries that have reference SQL."""
+    """Names of the queries that have check SQL."""
     return sorted(p.name[:-4] for p in _FOLDER.iterdir() if p.name.endswith(".sql") and p.name != "warehouse.sql")
 
 
 def query_sql(name: str) -> str:
-    """The complete reference statement for one query."""
+    """The complete check statement for one query."""
     body = _read(name).strip()
     ctes = _read("warehouse").strip()
     if body.upper().startswith("WITH "):

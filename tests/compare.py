@@ -1,4 +1,4 @@
-"""Helpers for comparing a Spark result with the reference SQL run in DuckDB."""
+"""Helpers for comparing a Spark result with the check SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ def diff_rows(spark_rows, duck_rows, limit: int = 5) -> list[str]:
     a, b = normalized(spark_rows), normalized(duck_rows)
     problems = []
     if len(a) != len(b):
-        problems.append(f"row count spark={len(a)} reference={len(b)}")
+        problems.append(f"row count spark={len(a)} expected={len(b)}")
     sa, sb = {}, {}
     for r in a:
         sa[r] = sa.get(r, 0) + 1
@@ -61,5 +61,5 @@ def diff_rows(spark_rows, duck_rows, limit: int = 5) -> list[str]:
     for r in only_a[:limit]:
         problems.append(f"spark only: {r}")
     for r in only_b[:limit]:
-        problems.append(f"reference only: {r}")
+        problems.append(f"expected only: {r}")
     return problems

@@ -1,4 +1,4 @@
-"""Every job with reference SQL must return exactly the rows the SQL states."""
+"""Every job with check SQL must return exactly the rows the SQL states."""
 
 import pytest
 
@@ -12,14 +12,14 @@ CHECKED = [name for name in available() if name in jobs()]
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", CHECKED)
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_check_sql(spark, name, folder):
     source = data_dir(folder)
     expected = duck_connection(source).execute(query_sql(name)).fetchall()
     actual = [tuple(r) for r in jobs()[name](spark, source).collect()]
     assert diff_rows(actual, expected) == []
 
 
-def test_every_reference_statement_has_a_job():
+def test_every_check_statement_has_a_job():
     assert set(available()) - set(jobs()) == {"exact_distinct_students_per_course"}
 
 
