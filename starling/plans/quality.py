@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.operators.calendar import calendar_gaps as missing_days
 from starling.operators.feeds import duplicate_stats, late_arrivals, union_all
 from starling.operators.hierarchy import manager_chains
 from starling.operators.integrity import check_constraints as constraint_counts
 from starling.operators.integrity import flag_rules, orphan_keys as find_orphans, rule_counts
 from starling.plans.warehouse import Warehouse
 from starling.session import run_folder
+from starling.sources.warehouse_tables import check_domains as domain_counts
 
 FEEDS = [("enrolments", "enrolment_id", "loaded_at"), ("reviews", "review_id", "submitted_at"), ("ledger", "posting_id", "posted_at")]
 
@@ -129,3 +131,16 @@ def late_arrivals_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def manager_hierarchy_depth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each employee's manager chain: top manager, depth, loops, direct reports."""
     return manager_chains(Warehouse(spark, source_dir).dim_employee)
+
+
+def check_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values of the built warehouse that are too long for their column, outside
+    their value domain, or too large for their decimal type, per table and column."""
+    wh = Warehouse(spark, source_dir)
+    tables = {**wh.dimensions(), "fact_academics": wh.academic_rows, "fact_hr_metrics": wh.hr_rows, "fact_finance": wh.finance_rows}
+    return domain_counts(tables)
+
+
+def calendar_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days between the first and last staged calendar day that the calendar lacks."""
+    return missing_days(Warehouse(spark, source_dir).dim_date)

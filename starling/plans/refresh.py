@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from starling.operators import reports as R
 from starling.operators.integrity import check_constraints, count_rows
 from starling.plans.warehouse import Warehouse
 from starling.session import run_folder
+from starling.sources.warehouse_tables import load_table
 
 # Tables in load order: departments before employees, facts last.
 LOAD_ORDER = [
@@ -49,7 +49,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str |
     if clean:
         target = warehouse_dir or run_folder(spark, "warehouse")
         for name in LOAD_ORDER:
-            built[name].write.mode("overwrite").parquet(os.path.join(target, name))
+            load_table(built[name], name, target)
     return spark.createDataFrame(
         [(r["table_name"], r["rows"], r["violations"], clean) for r in summary],
         "table_name string, rows bigint, violations bigint, written boolean",
