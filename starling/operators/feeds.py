@@ -17,12 +17,13 @@ LATE_AFTER_DAYS = 8
 def duplicate_stats(feed: DataFrame, name: str, key: str) -> DataFrame:
     """Rows, distinct ids, exact re-sent rows and ids with differing versions.
 
-    Rows are hash-partitioned by id once; grouping by the complete row and
-    then by id both reuse that partitioning, so the feed crosses the network
-    a single time.
+    Two partial aggregations: identical rows collapse inside each task before
+    the first shuffle (by the whole row), and per-id counts are combined
+    before the second, so an id holding a large share of the feed never
+    lands whole in one task.
     """
     cols = feed.columns
-    versions = feed.repartition(key).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = versions.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_rows"))
     return per_id.agg(
         F.lit(name).alias("feed"),

@@ -97,7 +97,7 @@ def fit_pass_model(train: DataFrame, features: list[str] = PASS_FEATURES, trees:
         train.select(*features, F.col("passed").cast("double").alias("_label"))
     )
     forest = RandomForestClassifier(
-        numTrees=trees, seed=seed, maxDepth=8, maxBins=128, featuresCol="_features", labelCol="_label"
+        numTrees=trees, seed=seed, maxDepth=5, maxBins=64, featuresCol="_features", labelCol="_label"
     )
     return forest.fit(assembled)
 
