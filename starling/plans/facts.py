@@ -13,6 +13,7 @@ from starling.operators.sampling import sample_distinct, sample_per_key
 from starling.operators.facts import REVIEW_MONTHS, review_window
 from starling.plans.warehouse import Warehouse
 from starling.session import run_folder
+from starling.streaming import snapshots
 
 # Titles of teaching staff (exact case) who can be assigned to an enrolment.
 TEACHING_TITLE_PATTERN = "Professor|Lecturer"
@@ -43,21 +44,20 @@ def build_finance_facts(spark: SparkSession, source_dir: str, target_dir: str |
 def merge_enrolment_corrections(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the enrolment feed into a current-state table (latest loaded_at per id).
 
-    With ``target`` naming an existing table, the feed is merged into it and
-    a new version is written beside it; merging the same feed again changes
-    nothing.
+    ``target`` is a versioned table (see ``starling.streaming.snapshots``): the
+    feed is merged into its latest committed version and the result is
+    written as the next version, so earlier versions stay readable and a
+    merge of the same feed again gives an identical version. Without a
+    target a new table is started under the shared working folder.
     """
     feed = Warehouse(spark, source_dir).raw("enrolments")
-    current = None
-    if target:
-        try:
-            current = spark.read.parquet(target)
-        except Exception:
-            current = None
+    root = target or run_folder(spark, "enrolments_current")
+    versions = snapshots.committed_versions(spark, root)
+    current = snapshots.read_latest(spark, root)
     merged = merge_latest(current, feed, "enrolment_id", "loaded_at").select(*feed.columns)
-    path = run_folder(spark, "enrolments_current") if not target else target.rstrip("/") + "_next"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    version = versions[-1] + 1 if versions else 0
+    snapshots.write_version(merged, root, version)
+    return spark.read.parquet(snapshots.version_path(root, version))
 
 
 def teaching_pool(employees: DataFrame) -> DataFrame:

@@ -50,6 +50,8 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str |
         target = warehouse_dir or run_folder(spark, "warehouse")
         for name in LOAD_ORDER:
             load_table(built[name], name, target)
+    for name in wh.dimensions():
+        built[name].unpersist()
     return spark.createDataFrame(
         [(r["table_name"], r["rows"], r["violations"], clean) for r in summary],
         "table_name string, rows bigint, violations bigint, written boolean",

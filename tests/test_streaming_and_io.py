@@ -113,8 +113,10 @@ def test_refresh_refuses_and_then_writes(spark, scratch_dir):
 
 def test_merge_job_rerun_changes_nothing(spark, scratch_dir):
     source = data_dir("sf0.001")
-    first = facts.merge_enrolment_corrections(spark, source)
-    path = os.path.join(scratch_dir, "current")
-    first.write.parquet(path)
-    again = facts.merge_enrolment_corrections(spark, source, path)
+    root = os.path.join(scratch_dir, "current")
+    first = facts.merge_enrolment_corrections(spark, source, root)
+    again = facts.merge_enrolment_corrections(spark, source, root)
     assert sorted(first.collect()) == sorted(again.collect())
+    from starling.streaming import snapshots
+
+    assert snapshots.committed_versions(spark, root) == [0, 1]
