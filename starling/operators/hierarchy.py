@@ -2,7 +2,7 @@
 
 Each round replaces every employee's pointer by its pointer's pointer and
 adds the distances, so chains of any length resolve in log2(n) rounds of one
-self-join each, with no per-employee loop and no recursion on the driver.
+self-join each, with no per-employee loop and no recursion on the Spark driver.
 Each round's state is checkpointed to keep the plan short.
 """
 

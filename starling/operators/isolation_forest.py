@@ -85,7 +85,7 @@ def _grow_tree(pdf: pd.DataFrame, features: list[str], key: str, seed: int, max_
 
 
 def fit_forest(df: DataFrame, features: list[str], key: str, trees: int = 100, max_samples: int = 256, seed: int = 42):
-    """Grow the forest; returns (trees as plain lists, m). Only the trees reach the driver."""
+    """Grow the forest; returns (trees as plain lists, m). Only the trees reach the Spark driver."""
     n = df.count()
     if n == 0:
         return [], 0

@@ -1,7 +1,7 @@
 """Student clustering and pass prediction on MLlib.
 
 Features stay distributed; only fitted parameters (means and deviations,
-cluster centres, forest importances) reach the driver.
+cluster centres, forest importances) reach the Spark driver.
 """
 
 from __future__ import annotations

@@ -24,7 +24,7 @@ DEPARTMENT_FIELDS = [
 def document_keys(docs: DataFrame, doc_col: str = "doc") -> list[str]:
     """The distinct top-level keys over all documents, sorted.
 
-    Only the key names reach the driver, never the documents.
+    Only the key names reach the Spark driver, never the documents.
     """
     keys = docs.select(F.explode(F.json_object_keys(F.col(doc_col))).alias("k")).distinct()
     return sorted(r.k for r in keys.collect())

@@ -6,7 +6,6 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starling.sources.files import csv_header, scan_csv, write_csv
 
@@ -51,7 +50,7 @@ def reconcile_extract(spark: SparkSession, source: Source, tables: list[str], ta
         df = source(name)
         source_rows = df.count() if df is not None else None
         path = os.path.join(target_dir, name)
-        header = csv_header(spark, path) if os.path.exists(path) or not path.startswith("/") else None
+        header = csv_header(spark, path) if path_exists(spark, path) else None
         if header is None:
             result.append((name, source_rows, 0, None, False))
             continue
@@ -61,6 +60,13 @@ def reconcile_extract(spark: SparkSession, source: Source, tables: list[str], ta
     return spark.createDataFrame(result, RECONCILE_SCHEMA)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def staged_source(spark: SparkSession, source_dir: str, names: dict[str, str]) -> Source:
     """A source over a folder of staged Parquet tables; ``names`` maps requested
     names to staged table names. Absent tables are reported as missing."""
@@ -79,6 +85,3 @@ def staged_source(spark: SparkSession, source_dir: str, names: dict[str, str]) -
 
     return read
 
-
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    return df.select(F.col(col)).distinct()

@@ -77,3 +77,22 @@ def test_finance_anomalies_on_staged_tables(spark):
     big = flagged.where(F.abs("amount") >= 5_000_000).count()
     wh_rows = analytics.finance_features(analytics.Warehouse(spark, source))
     assert big == wh_rows.where(F.abs("amount") >= 5_000_000).count()
+
+
+def test_clustering_cost_is_near_the_best_of_ten_starts(spark):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    source = data_dir("sf0.001")
+    z = analytics.standardize_features(spark, source)
+    cols = list(ml.Z_COLUMNS.values())
+    labelled = analytics.student_clustering(spark, source).join(z, ["record_id", "student_id"])
+    points = {r.record_id: np.array([r[c] for c in cols]) for r in labelled.collect()}
+    labels = {r.record_id: r.cluster for r in labelled.collect()}
+    means = {c: np.mean([points[k] for k in labels if labels[k] == c], axis=0) for c in set(labels.values())}
+    cost = sum(float(np.sum((points[k] - means[labels[k]]) ** 2)) for k in labels)
+    assembled = VectorAssembler(inputCols=cols, outputCol="f").transform(z)
+    best = min(
+        KMeans(k=3, seed=s, maxIter=300, tol=0.0, featuresCol="f").fit(assembled).summary.trainingCost for s in range(1, 11)
+    )
+    assert cost <= 1.02 * best
