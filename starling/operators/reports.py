@@ -444,3 +444,65 @@ def share_of_total(report: DataFrame, value: str) -> DataFrame:
     (null when that sum is 0). Meant for small, already aggregated reports."""
     total = F.sum(F.col(value)).over(Window.partitionBy())
     return report.withColumn("share", F.try_divide(F.col(value).cast("double"), total.cast("double")))
+
+
+# Added analyses ---------------------------------------------------------------
+
+
+def course_load_by_semester(facts: DataFrame, calendar_unique: DataFrame) -> DataFrame:
+    """Per semester, how many students took 1, 2, 3... courses (facts) that semester.
+
+    Counts per (semester, student) are combined before the shuffle, so a very
+    active student adds one row per task, not one per fact.
+    """
+    days = calendar_unique.select("date_key", "semester")
+    per_student = facts.join(F.broadcast(days), "date_key").groupBy("semester", "student_id").agg(
+        F.count(F.lit(1)).alias("courses_taken")
+    )
+    return per_student.groupBy("semester", "courses_taken").agg(F.count(F.lit(1)).alias("students"))
+
+
+def department_expense_running_total(finance: DataFrame, calendar_unique: DataFrame, departments_by_id: DataFrame) -> DataFrame:
+    """Monthly expense per department with the year-to-date running total.
+
+    The running total is a window partitioned by department and year over the
+    monthly aggregate (at most twelve rows per partition).
+    """
+    days = calendar_unique.select("date_key", "year", "month")
+    monthly = (
+        finance.where(F.col("transaction_type") == "Expense")
+        .join(F.broadcast(days), "date_key")
+        .groupBy("department_id", "year", "month")
+        .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(25,2)").alias("expense"))
+    )
+    w = Window.partitionBy("department_id", "year").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    names = departments_by_id.select("department_id", "department_name")
+    return monthly.withColumn("expense_to_date", F.sum("expense").over(w).cast("decimal(25,2)")).join(
+        F.broadcast(names), "department_id", "left"
+    ).select("department_id", "department_name", F.col("year").cast("int"), F.col("month").cast("int"), "expense", "expense_to_date")
+
+
+def correction_grade_shift(enrolments: DataFrame, courses: DataFrame) -> DataFrame:
+    """How corrections moved base grades, per course level.
+
+    An enrolment is corrected when it arrived with two or more load times.
+    Its shift is the latest base grade minus the first one. ``min_by`` and
+    ``max_by`` combine inside each task, so an enrolment re-sent many times
+    never crowds one task.
+    """
+    per_id = enrolments.groupBy("enrolment_id").agg(
+        F.count_distinct("loaded_at").alias("_versions"),
+        F.min_by("base_grade", "loaded_at").alias("_first"),
+        F.max_by("base_grade", "loaded_at").alias("_latest"),
+        F.max_by("course_id", "loaded_at").alias("course_id"),
+    )
+    shifted = per_id.where(F.col("_versions") > 1).withColumn("_shift", F.col("_latest") - F.col("_first"))
+    return (
+        shifted.join(courses.select("course_id", "course_level"), "course_id")
+        .groupBy("course_level")
+        .agg(
+            F.count(F.lit(1)).alias("corrected_enrolments"),
+            mean("_shift").alias("avg_shift"),
+            F.max(F.abs("_shift")).cast("decimal(8,3)").alias("max_abs_shift"),
+        )
+    )

@@ -80,3 +80,15 @@ def top_instructors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fifteen professors or instructors whose students earn the best mean grades."""
     wh = Warehouse(spark, source_dir)
     return R.top_instructors(wh.dim_employee, wh.academic_rows, wh.departments_by_id)
+
+
+def course_load_by_semester(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per semester, the number of students taking each number of courses."""
+    wh = Warehouse(spark, source_dir)
+    return R.course_load_by_semester(wh.academic_rows, wh.dim_date_unique)
+
+
+def correction_grade_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Corrected enrolments per course level and how far corrections moved their grades."""
+    wh = Warehouse(spark, source_dir)
+    return R.correction_grade_shift(wh.raw("enrolments"), wh.dim_course)

@@ -47,3 +47,9 @@ def department_budget_utilisation(spark: SparkSession, source_dir: str) -> DataF
     """Each department document's budget against that department's 2025 expense."""
     wh = Warehouse(spark, source_dir)
     return R.department_budget_utilisation(wh.dim_department, wh.finance_rows, 2025)
+
+
+def department_expense_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly expense per department with its year-to-date running total."""
+    wh = Warehouse(spark, source_dir)
+    return R.department_expense_running_total(wh.finance_rows, wh.dim_date_unique, wh.departments_by_id)
