@@ -11,11 +11,25 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starling.functions.dates import calendar_columns, parse_iso_date
-from starling.functions.draws import uniform, uniform_cents, uniform_choice, uniform_int
-from starling.functions.text import clean_email, clean_name, strip_space
-from starling.operators.pool import assign_from_pool
-from starling.operators.rows import keep_first
+from starling.functions.dates import calendar_columns
+from starling.functions.text import strip_space
+from starling.operators.cleanse import (
+    classify_code,
+    coerce_dates,
+    dedup_first,
+    default_domain,
+    derive_age,
+    derive_tenure,
+    fill_nulls,
+    filter_range,
+    impute_domain,
+    impute_range,
+    normalize_names,
+    normalize_text,
+    remap_values,
+    repair_by_band,
+)
+from starling.operators.integrity import repair_fk_reassign, repair_fk_sentinel
 
 AS_OF = dt.date(2025, 12, 31)
 SEED = 42
@@ -59,12 +73,6 @@ FIRST_ADMISSION_YEAR = 2000
 REDRAWN_ADMISSION_FROM = 2019
 
 
-def years_between(start, as_of: dt.date):
-    """Elapsed days from ``start`` to ``as_of`` divided by 365.25, as an exact decimal."""
-    days = F.datediff(F.lit(as_of), start).cast("decimal(10,0)")
-    return days / F.lit(365.25).cast("decimal(6,2)")
-
-
 def conform_students(raw: DataFrame, as_of: dt.date = AS_OF, seed: int = SEED) -> DataFrame:
     """Clean names and places, parse dates, derive age, keep ages 16-60, keep the
     first line per student, repair admission years and expand short programs.
@@ -72,67 +80,18 @@ def conform_students(raw: DataFrame, as_of: dt.date = AS_OF, seed: int = SEED) -
     The age filter runs before the first-line rule, so a first line of an
     under-age duplicate gives way to the next line of that student.
     """
-    lo_age, hi_age = STUDENT_AGE_RANGE
-    birth = parse_iso_date("birth_date")
-    cleaned = raw.select(
-        "student_id",
-        clean_name("first_name").alias("first_name"),
-        clean_name("last_name").alias("last_name"),
-        "gender",
-        birth.alias("birth_date"),
-        "admission_year",
-        "program",
-        clean_name("city").alias("city"),
-        clean_name("country").alias("country"),
-        parse_iso_date("created_at").alias("created_at"),
-        F.coalesce(years_between(birth, as_of).cast("int"), F.lit(0)).alias("age"),
-        "line_no",
-    ).where(F.col("age").between(lo_age, hi_age))
-    first = keep_first(cleaned, ["student_id"], ["line_no"])
-    year = F.col("admission_year")
-    redrawn = uniform_int(REDRAWN_ADMISSION_FROM, as_of.year, uniform(seed, "admission_year", "student_id"))
-    program = F.col("program")
-    for short, full in PROGRAM_NAMES.items():
-        program = F.when(F.col("program") == short, F.lit(full)).otherwise(program)
-    return first.select(
-        "student_id",
-        "first_name",
-        "last_name",
-        "gender",
-        "birth_date",
-        F.when(year.between(FIRST_ADMISSION_YEAR, as_of.year), year).otherwise(redrawn.cast("int")).alias("admission_year"),
-        program.alias("program"),
-        "city",
-        "country",
-        "created_at",
-        "age",
+    df = normalize_names(raw, ["first_name", "last_name", "city", "country"])
+    df = coerce_dates(df, ["birth_date", "created_at"])
+    df = derive_age(df, "birth_date", as_of)
+    df = filter_range(df, "age", *STUDENT_AGE_RANGE)
+    df = dedup_first(df, ["student_id"], ["line_no"])
+    df = impute_range(
+        df, "admission_year", (FIRST_ADMISSION_YEAR, as_of.year), (REDRAWN_ADMISSION_FROM, as_of.year), "student_id", seed
     )
-
-
-def _band_map(index: int):
-    pairs = []
-    for title, band in SALARY_BANDS.items():
-        pairs += [F.lit(title), F.lit(band[index] * 1000)]
-    return F.create_map(*pairs)
-
-
-def salary_band(title) -> tuple:
-    """(low, high) salary band columns for a job title column."""
-    lo = F.coalesce(F.try_element_at(_band_map(0), title), F.lit(DEFAULT_SALARY_BAND[0] * 1000))
-    hi = F.coalesce(F.try_element_at(_band_map(1), title), F.lit(DEFAULT_SALARY_BAND[1] * 1000))
-    return lo, hi
-
-
-def repair_salary(salary_text, title, u) -> F.Column:
-    """Keep a salary inside its title's band (to cents); redraw one outside it,
-    or unparsable, uniformly in the band; null or empty text stays null."""
-    lo, hi = salary_band(title)
-    value = F.expr(f"try_cast({salary_text} as decimal(30,6))")
-    missing = F.col(salary_text).isNull() | (strip_space(salary_text) == "")
-    return (
-        F.when(missing, F.lit(None).cast("decimal(10,2)"))
-        .when(value.between(lo, hi), F.round(value, 2).cast("decimal(10,2)"))
-        .otherwise(uniform_cents(lo, hi, u).cast("decimal(10,2)"))
+    df = remap_values(df, "program", PROGRAM_NAMES)
+    return df.select(
+        "student_id", "first_name", "last_name", "gender", "birth_date", "admission_year", "program", "city", "country",
+        "created_at", "age",
     )
 
 
@@ -151,38 +110,25 @@ def conform_employees(
 
     ``departments`` supplies the valid ``department_id`` values.
     """
-    first = keep_first(raw, ["employee_id"], ["line_no"])
-    valid = departments.select("department_id").where(F.col("department_id").isNotNull()).distinct()
-    checked = first.join(
-        F.broadcast(valid.withColumn("_known", F.lit(True))), "department_id", "left"
-    )
-    drawn = assign_from_pool(
-        checked, valid, "department_id", "_drawn_department", seed, "department", ["employee_id"]
-    )
-    hire = parse_iso_date("hire_date")
-    tenure = F.coalesce(F.round(years_between(hire, as_of), 1), F.lit(0)).cast("decimal(4,1)")
-    manager = F.expr("try_cast(try_cast(manager_id as double) as bigint)")
-    return drawn.select(
-        "employee_id",
-        clean_name("first_name").alias("first_name"),
-        clean_name("last_name").alias("last_name"),
-        clean_email("email").alias("email"),
-        "phone",
-        hire.alias("hire_date"),
-        "job_title",
-        repair_salary("salary", F.col("job_title"), uniform(seed, "salary", "employee_id")).alias("salary"),
-        F.when(F.col("_known"), F.col("department_id")).otherwise(F.col("_drawn_department")).alias("department_id"),
-        F.coalesce(manager, F.lit(0)).cast("bigint").alias("manager_id"),
-        "employment_type",
-        parse_flag("benefits_eligible").alias("benefits_eligible"),
-        tenure.alias("tenure_years"),
+    df = dedup_first(raw, ["employee_id"], ["line_no"])
+    df = normalize_names(df, ["first_name", "last_name"])
+    df = normalize_text(df, {"email": "lower"})
+    df = fill_nulls(df, "manager_id", 0)
+    df = repair_fk_reassign(df, "department_id", departments, "department_id", "employee_id", seed, "department")
+    df = coerce_dates(df, ["hire_date"])
+    df = derive_tenure(df, "hire_date", as_of)
+    bands = {title: (lo * 1000, hi * 1000) for title, (lo, hi) in SALARY_BANDS.items()}
+    default = (DEFAULT_SALARY_BAND[0] * 1000, DEFAULT_SALARY_BAND[1] * 1000)
+    df = repair_by_band(df, "salary", "job_title", bands, default, "employee_id", seed)
+    return df.select(
+        "employee_id", "first_name", "last_name", "email", "phone", "hire_date", "job_title", "salary", "department_id",
+        "manager_id", "employment_type", parse_flag("benefits_eligible").alias("benefits_eligible"), "tenure_years",
     )
 
 
 def course_level(code) -> F.Column:
     """Level from the first run of digits in a course code; no digits gives Unknown."""
-    digits = F.regexp_extract(code, r"(\d+)", 1)
-    number = digits.try_cast("double")
+    number = F.regexp_extract(code, r"(\d+)", 1).try_cast("double")
     level = F.when(number.isNull(), F.lit(UNKNOWN_LEVEL))
     for bound, name in LEVEL_BOUNDS:
         level = level.when(number < bound, F.lit(name))
@@ -192,84 +138,72 @@ def course_level(code) -> F.Column:
 def conform_courses(raw: DataFrame, seed: int = SEED) -> DataFrame:
     """Keep the first line per course, strip and upper-case the code, derive the
     level and redraw credit hours outside 2-4 (or null) uniformly from 2, 3, 4."""
-    first = keep_first(raw, ["course_id"], ["line_no"])
-    code = F.upper(strip_space("course_code"))
-    hours = F.col("credit_hours")
-    redrawn = uniform_choice(CREDIT_HOURS, uniform(seed, "credit_hours", "course_id"))
-    return first.select(
-        "course_id",
-        code.alias("course_code"),
-        "course_name",
-        "department",
-        F.when(hours.isin(*CREDIT_HOURS), hours).otherwise(redrawn).cast("int").alias("credit_hours"),
-        course_level(code).alias("course_level"),
-    )
+    df = dedup_first(raw, ["course_id"], ["line_no"])
+    df = normalize_text(df, {"course_code": "upper"})
+    df = impute_domain(df, "credit_hours", CREDIT_HOURS, "course_id", seed)
+    df = classify_code(df, "course_code", LEVEL_BOUNDS, TOP_LEVEL, UNKNOWN_LEVEL, "course_level")
+    return df.select("course_id", "course_code", "course_name", "department", "credit_hours", "course_level")
 
 
 def conform_departments(flat_departments: DataFrame, employee_ids: DataFrame) -> DataFrame:
     """Strip department names; a manager that is null, absent or not an
     employee becomes 0. Repeated department ids are kept.
 
-    ``employee_ids`` is any table with an ``employee_id`` column. Only the
-    managers named by departments are looked up in it, so the employee side
-    is streamed against a small hash of manager ids.
+    ``employee_ids`` is any table with an ``employee_id`` column.
     """
-    managers = flat_departments.select(F.col("manager_id").alias("employee_id")).where(
-        F.col("employee_id").isNotNull()
-    ).distinct()
-    known = (
-        employee_ids.select("employee_id")
-        .join(F.broadcast(managers), "employee_id", "left_semi")
-        .distinct()
-        .withColumn("_is_employee", F.lit(True))
-    )
-    joined = flat_departments.join(
-        F.broadcast(known), flat_departments["manager_id"] == known["employee_id"], "left"
-    )
-    return joined.select(
-        "department_id",
-        strip_space("department_name").alias("department_name"),
-        F.when(F.col("_is_employee"), F.col("manager_id")).otherwise(F.lit(0)).cast("bigint").alias("manager_id"),
-        F.col("budget").cast("decimal(15,2)").alias("budget"),
-        "location",
-    )
+    df = normalize_text(flat_departments, {"department_name": "keep"})
+    df = repair_fk_sentinel(df, "manager_id", employee_ids, "employee_id", 0)
+    return df.select("department_id", "department_name", "manager_id", F.col("budget").cast("decimal(15,2)"), "location")
 
 
 def conform_accounts(raw: DataFrame) -> DataFrame:
     """An account type outside the five allowed values (exact text), or null, becomes Expense."""
-    kind = F.col("account_type")
-    return raw.select(
-        "account_id",
-        "account_code",
-        "account_name",
-        F.when(kind.isin(*ACCOUNT_TYPES), kind).otherwise(F.lit(DEFAULT_ACCOUNT_TYPE)).alias("account_type"),
-        "category",
+    return default_domain(raw, "account_type", ACCOUNT_TYPES, DEFAULT_ACCOUNT_TYPE).select(
+        "account_id", "account_code", "account_name", "account_type", "category"
     )
 
 
 def conform_vendors(raw: DataFrame) -> DataFrame:
     """Title-case vendor and contact names, lower-case emails; re-exported rows are kept."""
-    return raw.select(
-        "vendor_id",
-        clean_name("vendor_name").alias("vendor_name"),
-        "vendor_type",
-        clean_name("contact_person").alias("contact_person"),
-        "phone",
-        clean_email("email").alias("email"),
-    )
+    df = normalize_names(raw, ["vendor_name", "contact_person"])
+    df = normalize_text(df, {"email": "lower"})
+    return df.select("vendor_id", "vendor_name", "vendor_type", "contact_person", "phone", "email")
+
+
+def calendar_attributes(df: DataFrame, col: str = "date") -> DataFrame:
+    """Replace (or add) year, quarter, month, ISO week, day, weekday, weekend flag
+    and semester, all computed from the date column ``col``."""
+    parts = calendar_columns(col)
+    names = ["year", "quarter", "month", "week", "day", "weekday", "is_weekend", "semester"]
+    kept = [parts[c].alias(c) if c in names else F.col(c) for c in df.columns]
+    return df.select(*kept, *[parts[c].alias(c) for c in names if c not in df.columns])
 
 
 def conform_calendar(raw: DataFrame) -> DataFrame:
     """Parse the date (time dropped) and recompute every calendar attribute from it."""
-    date = parse_iso_date("date")
-    parts = calendar_columns(date)
-    return raw.select(
-        F.col("date_key").cast("int").alias("date_key"),
-        date.alias("date"),
-        *[parts[name].alias(name) for name in ["year", "quarter", "month", "week", "day", "weekday", "is_weekend", "semester"]],
+    df = calendar_attributes(coerce_dates(raw, ["date"]), "date")
+    return df.select(
+        F.col("date_key").cast("int").alias("date_key"), "date", "year", "quarter", "month", "week", "day", "weekday",
+        "is_weekend", "semester",
     )
 
 
+def conform_dimensions(raw: dict[str, DataFrame], as_of: dt.date = AS_OF, seed: int = SEED) -> dict[str, DataFrame]:
+    """All seven conformed dimensions from the staged tables (by staged name)."""
+    from starling.sources.documents import flatten_department_docs
+
+    departments = flatten_department_docs(raw["department_docs"])
+    return {
+        "dim_department": conform_departments(departments, raw["staff_raw"]),
+        "dim_student": conform_students(raw["student_raw"], as_of, seed),
+        "dim_employee": conform_employees(raw["staff_raw"], departments, as_of, seed),
+        "dim_course": conform_courses(raw["course_raw"], seed),
+        "dim_account": conform_accounts(raw["account_raw"]),
+        "dim_vendor": conform_vendors(raw["vendor_raw"]),
+        "dim_date": conform_calendar(raw["calendar_raw"]),
+    }
+
+
 def one_department_per_id(departments: DataFrame) -> DataFrame:
     """One row per department id: the smallest stripped name and budget among its documents."""
     return departments.groupBy("department_id").agg(

@@ -37,6 +37,37 @@ FOREIGN_KEYS = [
     ("fact_finance", "vendor_id", "dim_vendor", "vendor_id"),
 ]
 
+def repair_fk_sentinel(df: DataFrame, col: str, parent: DataFrame, parent_col: str, sentinel: int = 0) -> DataFrame:
+    """A foreign key that is null or has no parent row becomes ``sentinel``.
+
+    Only the parent keys that ``df`` actually names are looked up: the parent
+    is semi-joined to the distinct child values first.
+    """
+    wanted = df.select(F.col(col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    known = (
+        parent.select(F.col(parent_col).alias("_k"))
+        .join(wanted, "_k", "left_semi")
+        .distinct()
+        .withColumn("_has_parent", F.lit(True))
+    )
+    joined = df.join(known, F.col(col) == F.col("_k"), "left")
+    fixed = F.when(F.col("_has_parent"), F.col(col)).otherwise(F.lit(sentinel)).cast(df.schema[col].dataType)
+    return joined.select(*[fixed.alias(c) if c == col else F.col(c) for c in df.columns])
+
+
+def repair_fk_reassign(df: DataFrame, col: str, parent: DataFrame, parent_col: str, key: str, seed: int, purpose: str) -> DataFrame:
+    """A foreign key that is null or has no parent row becomes a parent key
+    drawn uniformly (hashed from ``seed``, ``purpose`` and the row's ``key``)."""
+    from starling.operators.pool import assign_from_numbered, number_pool
+
+    numbered, size, _ = number_pool(parent, parent_col)
+    known = numbered.select(F.col(parent_col).alias("_k"), F.lit(True).alias("_has_parent"))
+    checked = df.join(known, F.col(col) == F.col("_k"), "left").drop("_k")
+    drawn = assign_from_numbered(checked, numbered, size, parent_col, "_drawn", seed, purpose, [key])
+    fixed = F.when(F.col("_has_parent"), F.col(col)).otherwise(F.col("_drawn")).cast(df.schema[col].dataType)
+    return drawn.select(*[fixed.alias(c) if c == col else F.col(c) for c in df.columns])
+
+
 VIOLATION_SCHEMA = "table_name string, rule string, column_name string, violations bigint"
 
 

@@ -155,3 +155,30 @@ def flag_top(scored: DataFrame, score_col: str = "anomaly_score", contamination:
     if cut is None:
         return scored.withColumn("is_anomaly", F.lit(False))
     return scored.withColumn("is_anomaly", F.col(score_col) > F.lit(cut))
+
+
+def detect_anomalies(
+    df: DataFrame, features: list[str], key: str, contamination: float = 0.05, seed: int = 42, trees: int = 100,
+    max_samples: int = 256,
+) -> DataFrame:
+    """Fit a forest on ``features`` and add ``anomaly_score`` and ``is_anomaly``
+    (score strictly above the 1 - contamination quantile)."""
+    from starling.operators.rows import materialize
+
+    forest, m = fit_forest(df, features, key, trees, max_samples, seed)
+    # Scores are written once, so the quantile and the flags read the same
+    # numbers and the Python scorer runs a single time per row.
+    scored = materialize(score_forest(df, features, forest, m), "anomaly_scores")
+    return flag_top(scored, contamination=contamination)
+
+
+def summarize_anomalies(flagged: DataFrame, amount: str = "amount") -> DataFrame:
+    """One row: rows analysed, anomalies, their percentage, mean and largest anomalous amount."""
+    hit = F.col("is_anomaly")
+    return flagged.agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(hit).alias("anomaly_count"),
+        F.try_divide(F.count_if(hit) * 100.0, F.count(F.lit(1))).cast("double").alias("anomaly_percent"),
+        F.avg(F.when(hit, F.col(amount).cast("double"))).alias("mean_anomaly_amount"),
+        F.max(F.when(hit, F.col(amount))).alias("max_anomaly_amount"),
+    )

@@ -64,6 +64,11 @@ def cluster(df: DataFrame, features: list[str], k: int = 3, seed: int = SEED, ma
     return model.transform(assembled).drop("_features").withColumn("cluster", F.col("cluster").cast("int"))
 
 
+def cluster_students(df: DataFrame, k: int = 3, seed: int = SEED) -> DataFrame:
+    """K-means on the standardized grade, attendance and fee columns."""
+    return cluster(df, list(Z_COLUMNS.values()), k, seed)
+
+
 def cluster_profile(labelled: DataFrame, values: DataFrame) -> DataFrame:
     """Mean unscaled values per cluster and a tier named by rank of mean grade."""
     joined = labelled.select("record_id", "cluster").join(values, "record_id")
@@ -79,10 +84,14 @@ def cluster_profile(labelled: DataFrame, values: DataFrame) -> DataFrame:
     return profile.withColumn("tier", F.coalesce(tier, F.lit(TIERS[-1])))
 
 
+def label_pass(df: DataFrame, threshold: float = PASS_GRADE, col: str = "grade") -> DataFrame:
+    """Adds ``passed``: 1 when ``col`` is at least ``threshold``, else 0."""
+    return df.withColumn("passed", (F.col(col) >= threshold).cast("int"))
+
+
 def pass_rows(facts: DataFrame, students: DataFrame) -> DataFrame:
     """Rows for pass prediction: non-null grade, attendance and fee, with the pass label."""
-    rows = student_features(facts, students, with_program=False)
-    return rows.withColumn("passed", (F.col("grade") >= PASS_GRADE).cast("int"))
+    return label_pass(student_features(facts, students, with_program=False))
 
 
 def split_train_test(rows: DataFrame, test_fraction: float = 0.3, seed: int = SEED) -> DataFrame:
@@ -116,3 +125,21 @@ def feature_importance(model: RandomForestClassificationModel, features: list[st
     """Impurity importance per feature, most important first."""
     values = model.featureImportances.toArray().tolist()
     return sorted(zip(features, [float(v) for v in values]), key=lambda p: (-p[1], p[0]))
+
+
+def classification_accuracy(scored: DataFrame, label: str = "passed", prediction: str = "prediction") -> DataFrame:
+    """One row: scored rows and the fraction predicted correctly."""
+    return scored.agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.avg((F.col(prediction) == F.col(label)).cast("double")).alias("accuracy"),
+    )
+
+
+def cohort_stats(rows: DataFrame) -> DataFrame:
+    """One row: rows, pass rate in percent, mean grade and mean attendance."""
+    return rows.agg(
+        F.count(F.lit(1)).alias("rows"),
+        (F.avg(F.col("passed").cast("double")) * 100).alias("pass_rate_percent"),
+        mean("grade").alias("avg_grade"),
+        mean("attendance_percent").alias("avg_attendance"),
+    )

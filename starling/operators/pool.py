@@ -22,6 +22,19 @@ def number_pool(pool: DataFrame, key: str, index_col: str = "_pool_index") -> tu
     return assign_dense_ids(keys, [key], index_col, name="pool"), size, False
 
 
+def assign_from_numbered(
+    rows: DataFrame, numbered: DataFrame, size: int, pool_key: str, out_col: str, seed: int, purpose: str, row_keys: list[str]
+) -> DataFrame:
+    """Attach one key of an already numbered pool (see ``number_pool``) to each row."""
+    if size == 0:
+        return rows.withColumn(out_col, F.lit(None).cast("bigint"))
+    pick = (F.floor(uniform(seed, purpose, *row_keys) * F.lit(size)) + 1).cast("bigint")
+    chosen = numbered.select(F.col("_pool_index"), F.col(pool_key).alias(out_col))
+    return rows.withColumn("_pick", pick).join(chosen, F.col("_pick") == F.col("_pool_index"), "left").drop(
+        "_pick", "_pool_index"
+    )
+
+
 def assign_from_pool(
     rows: DataFrame,
     pool: DataFrame,
@@ -37,10 +50,4 @@ def assign_from_pool(
     an empty pool gives null.
     """
     numbered, size, _ = number_pool(pool, pool_key)
-    if size == 0:
-        return rows.withColumn(out_col, F.lit(None).cast("bigint"))
-    pick = (F.floor(uniform(seed, purpose, *row_keys) * F.lit(size)) + 1).cast("bigint")
-    chosen = numbered.select(F.col("_pool_index"), F.col(pool_key).alias(out_col))
-    return rows.withColumn("_pick", pick).join(chosen, F.col("_pick") == F.col("_pool_index"), "left").drop(
-        "_pick", "_pool_index"
-    )
+    return assign_from_numbered(rows, numbered, size, pool_key, out_col, seed, purpose, row_keys)

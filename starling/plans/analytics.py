@@ -25,8 +25,7 @@ def standardize_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _clusters(wh: Warehouse) -> DataFrame:
-    z = materialize(_cluster_input(wh), "cluster_input")
-    return ml.cluster(z, list(ml.Z_COLUMNS.values()))
+    return ml.cluster_students(materialize(_cluster_input(wh), "cluster_input"))
 
 
 def student_clustering(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,11 +65,7 @@ def pass_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pass_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of test rows whose pass prediction is correct."""
-    predictions = pass_prediction(spark, source_dir)
-    return predictions.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.avg((F.col("prediction") == F.col("passed")).cast("double")).alias("accuracy"),
-    )
+    return ml.classification_accuracy(pass_prediction(spark, source_dir))
 
 
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,15 +77,7 @@ def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cohort_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pass rate, mean grade and mean attendance over all pass-prediction rows."""
-    from starling.operators.reports import mean
-
-    rows = _split(Warehouse(spark, source_dir))
-    return rows.agg(
-        F.count(F.lit(1)).alias("rows"),
-        (F.avg(F.col("passed").cast("double")) * 100).alias("pass_rate_percent"),
-        mean("grade").alias("avg_grade"),
-        mean("attendance_percent").alias("avg_attendance"),
-    )
+    return ml.cohort_stats(_split(Warehouse(spark, source_dir)))
 
 
 def score_what_if_students(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -116,9 +103,7 @@ def finance_features(wh: Warehouse) -> DataFrame:
 
 def _scored_finance(wh: Warehouse) -> DataFrame:
     rows = materialize(finance_features(wh), "finance_features")
-    forest, m = IF.fit_forest(rows, ANOMALY_FEATURES, "record_id", trees=100, max_samples=256, seed=wh.seed)
-    scored = IF.score_forest(rows, ANOMALY_FEATURES, forest, m)
-    return IF.flag_top(materialize(scored, "finance_scores"), contamination=0.05)
+    return IF.detect_anomalies(rows, ANOMALY_FEATURES, "record_id", contamination=0.05, seed=wh.seed)
 
 
 def finance_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,11 +114,4 @@ def finance_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def anomaly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows analysed, anomalies, their share, mean and largest anomalous amount."""
-    flagged = _scored_finance(Warehouse(spark, source_dir))
-    return flagged.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if("is_anomaly").alias("anomaly_count"),
-        F.try_divide(F.count_if("is_anomaly") * 100.0, F.count(F.lit(1))).cast("double").alias("anomaly_percent"),
-        F.avg(F.when(F.col("is_anomaly"), F.col("amount").cast("double"))).alias("mean_anomaly_amount"),
-        F.max(F.when(F.col("is_anomaly"), F.col("amount"))).cast("decimal(15,2)").alias("max_anomaly_amount"),
-    )
+    return IF.summarize_anomalies(_scored_finance(Warehouse(spark, source_dir)))

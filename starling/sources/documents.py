@@ -61,3 +61,19 @@ def flatten_documents(
 def flatten_department_docs(docs: DataFrame) -> DataFrame:
     """The department collection as the department staging table."""
     return flatten_documents(docs, DEPARTMENT_FIELDS)
+
+
+def scan_documents(source, fields: list[tuple[str, str]] | None = None, spark=None, strict: bool = False) -> DataFrame:
+    """A document collection as a flat table, the store's ``_id`` dropped.
+
+    ``source`` is either a DataFrame with one JSON document per row in a
+    ``doc`` column (as a connector or a staged export provides), or a path to
+    JSON-lines files, read as text so that every document keeps its own keys.
+    """
+    if isinstance(source, DataFrame):
+        docs = source
+    else:
+        if spark is None:
+            raise ValueError("a SparkSession is needed to read a path")
+        docs = spark.read.text(source).withColumnRenamed("value", "doc")
+    return flatten_documents(docs, fields, strict=strict)

@@ -88,3 +88,19 @@ def test_employees(spark):
     assert out[8].department_id in (1, 2) and 30000 <= float(out[8].salary) <= 120000 and out[8].benefits_eligible is True
     assert out[9].department_id in (1, 2) and out[9].salary is None and out[9].manager_id == 0
     assert out[9].email == "x@y.z" and float(out[9].tenure_years) == 5.0
+
+
+def test_scan_documents_from_json_lines(spark, scratch_dir):
+    import os
+
+    from starling.sources.documents import DEPARTMENT_FIELDS, scan_documents
+
+    path = os.path.join(scratch_dir, "docs.jsonl")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write('{"_id": "a1", "department_id": 3, "budget": 1.25, "extra": "x"}\n{"department_id": 4, "location": "Y"}\n')
+    flat = scan_documents(path, DEPARTMENT_FIELDS, spark=spark)
+    assert "_id" not in flat.columns and flat.columns[-1] == "extra"
+    rows = {r.department_id: r for r in flat.collect()}
+    assert float(rows[3].budget) == 1.25 and rows[4].location == "Y" and rows[4].extra is None
+    with pytest.raises(ValueError):
+        scan_documents(path, DEPARTMENT_FIELDS, spark=spark, strict=True)

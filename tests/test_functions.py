@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from starling.functions.dates import calendar_columns, parse_iso_date
 from starling.functions.draws import uniform, uniform_choice, uniform_int
 from starling.functions.text import clean_email, clean_name, strip_space
-from starling.operators.conform import course_level, parse_flag, repair_salary
+from starling.operators.cleanse import repair_by_band
+from starling.operators.conform import DEFAULT_SALARY_BAND, SALARY_BANDS, course_level, parse_flag
 
 
 def one_col(spark, values, ddl="v string"):
@@ -58,7 +59,11 @@ def test_salary_band_repair(spark):
          (5, "Lecturer", "75,000"), (6, "Lecturer", ""), (7, None, "125000"), (8, "Dean", "20000")],
         "id int, title string, salary string",
     )
-    got = {r.id: r.s for r in rows.select("id", repair_salary("salary", F.col("title"), uniform(42, "salary", "id")).alias("s")).collect()}
+    bands = {t: (lo * 1000, hi * 1000) for t, (lo, hi) in SALARY_BANDS.items()}
+    default = (DEFAULT_SALARY_BAND[0] * 1000, DEFAULT_SALARY_BAND[1] * 1000)
+    repaired = repair_by_band(rows, "salary", "title", bands, default, "id", 42)
+    assert repaired.columns == ["id", "title", "salary"]
+    got = {r.id: r.salary for r in repaired.collect()}
     assert float(got[1]) == 40000 and float(got[2]) == 60000
     assert 40000 <= float(got[3]) <= 60000 and float(got[3]) != 60000.01
     assert got[4] is None and got[6] is None
