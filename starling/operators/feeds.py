@@ -37,8 +37,9 @@ def duplicate_stats(feed: DataFrame, name: str, key: str) -> DataFrame:
 def late_arrivals(feed: DataFrame, name: str, arrival_col: str) -> DataFrame:
     """Per business month: rows, rows arriving 8 or more days after the business
     day began, and the longest delay in whole days."""
-    start = F.to_timestamp(date_of_key(F.col("date_key")))
-    delay = F.unix_seconds(F.col(arrival_col)) - F.unix_seconds(start)
+    # Seconds since the business day began at 00:00 UTC, whatever the session time zone.
+    start_seconds = F.unix_date(date_of_key(F.col("date_key"))).cast("bigint") * DAY_SECONDS
+    delay = F.unix_seconds(F.col(arrival_col)) - start_seconds
     key = F.col("date_key")
     return feed.groupBy(
         F.lit(name).alias("feed"),
