@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starling.operators.feeds import merge_latest
 from starling.operators.pool import assign_from_pool
 from starling.operators.sampling import sample_distinct, sample_per_key
-from starling.operators.facts import REVIEW_MONTHS, review_window
+from starling.operators.facts import review_window
 from starling.plans.warehouse import Warehouse
 from starling.session import run_folder
 from starling.streaming import snapshots
@@ -96,14 +96,3 @@ def sample_review_dates(spark: SparkSession, source_dir: str, per_employee: int
         return sample_per_key(employees, "employee_id", days, "date_key", fallback, wh.seed, "review_date")
     return sample_per_key(employees, "employee_id", eligible, "date_key", per_employee, wh.seed, "review_date")
 
-
-__all__ = [
-    "build_academic_facts",
-    "build_hr_facts",
-    "build_finance_facts",
-    "merge_enrolment_corrections",
-    "assign_missing_instructors",
-    "sample_distinct_students",
-    "sample_review_dates",
-    "REVIEW_MONTHS",
-]
