@@ -114,14 +114,19 @@ def filter_range(df: DataFrame, col: str, lo, hi) -> DataFrame:
     return df.where(F.col(col).between(lo, hi))
 
 
-def classify_code(df: DataFrame, col: str, bounds: list[tuple[int, str]], top: str, unknown: str, out: str) -> DataFrame:
-    """Label by the first run of digits in ``col``: the first bound it is below,
-    else ``top``; no digits (or null) gives ``unknown``."""
-    number = F.regexp_extract(F.col(col), r"(\d+)", 1).try_cast("double")
+def code_class(code: Column, bounds: list[tuple[int, str]], top: str, unknown: str) -> Column:
+    """Label by the first run of digits in ``code``: the name of the first bound
+    it is below, else ``top``; no digits (or null) gives ``unknown``."""
+    number = F.regexp_extract(code, r"(\d+)", 1).try_cast("double")
     label = F.when(number.isNull(), F.lit(unknown))
     for bound, name in bounds:
         label = label.when(number < bound, F.lit(name))
-    return _replace(df, {out: label.otherwise(F.lit(top))})
+    return label.otherwise(F.lit(top))
+
+
+def classify_code(df: DataFrame, col: str, bounds: list[tuple[int, str]], top: str, unknown: str, out: str) -> DataFrame:
+    """Add ``out``: the class of the first number in ``col`` (see ``code_class``)."""
+    return _replace(df, {out: code_class(F.col(col), bounds, top, unknown)})
 
 
 def dedup_first(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

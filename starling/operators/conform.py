@@ -15,6 +15,7 @@ from starling.functions.dates import calendar_columns
 from starling.functions.text import strip_space
 from starling.operators.cleanse import (
     classify_code,
+    code_class,
     coerce_dates,
     dedup_first,
     default_domain,
@@ -128,11 +129,7 @@ def conform_employees(
 
 def course_level(code) -> F.Column:
     """Level from the first run of digits in a course code; no digits gives Unknown."""
-    number = F.regexp_extract(code, r"(\d+)", 1).try_cast("double")
-    level = F.when(number.isNull(), F.lit(UNKNOWN_LEVEL))
-    for bound, name in LEVEL_BOUNDS:
-        level = level.when(number < bound, F.lit(name))
-    return level.otherwise(F.lit(TOP_LEVEL))
+    return code_class(code, LEVEL_BOUNDS, TOP_LEVEL, UNKNOWN_LEVEL)
 
 
 def conform_courses(raw: DataFrame, seed: int = SEED) -> DataFrame:
