@@ -33,6 +33,8 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).normalize()
     if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc)
         return v.replace(tzinfo=None)
     return v
 
