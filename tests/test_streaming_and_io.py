@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starling.plans import extracts, facts, refresh
 from starling.plans.sql import query_sql
 from starling.plans.warehouse import Warehouse
+from starling.sources.warehouse_tables import table_schema
 from starling.streaming import jobs as streams
 from tests.compare import diff_rows, duck_connection
 from tests.conftest import data_dir
@@ -101,14 +102,16 @@ def test_refresh_refuses_and_then_writes(spark, scratch_dir):
             df = df.withColumn("_d", first).dropDuplicates(["_d"]).drop("_d")
         if name == "ledger":
             df = df.where(F.col("account_id").isNull() | (F.col("account_id") <= 160))
+        if name == "reviews":
+            staff = spark.read.parquet(os.path.join(source, "staff_raw.parquet")).select("employee_id")
+            df = df.join(staff.distinct(), "employee_id", "left_semi")
         df.write.parquet(os.path.join(clean, f"{name}.parquet"))
     report = {r.table_name: r for r in refresh.refresh_warehouse(spark, clean, target).collect()}
-    bad = {k: v.violations for k, v in report.items() if v.violations}
-    if bad:
-        assert not any(r.written for r in report.values())
-    else:
-        assert all(r.written for r in report.values())
-        assert spark.read.parquet(os.path.join(target, "dim_student")).count() == report["dim_student"].rows
+    assert {k: v.violations for k, v in report.items() if v.violations} == {}
+    assert all(r.written for r in report.values())
+    for name, row in report.items():
+        written = spark.read.parquet(os.path.join(target, name))
+        assert written.count() == row.rows and written.schema == table_schema(name)
 
 
 def test_merge_job_rerun_changes_nothing(spark, scratch_dir):
