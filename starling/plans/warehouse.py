@@ -30,6 +30,20 @@ class Warehouse:
         self.seed = seed
         self._load_time = None
 
+    @classmethod
+    def from_written(cls, spark: SparkSession, warehouse_dir: str) -> "Warehouse":
+        """The star schema as written by ``refresh_warehouse``: reports then read the
+        stored tables instead of deriving them from the staged inputs again."""
+        wh = cls(spark, warehouse_dir)
+        for name in ("dim_date", "dim_department", "dim_employee", "dim_student", "dim_course", "dim_account", "dim_vendor"):
+            wh.__dict__[name] = spark.read.parquet(f"{warehouse_dir.rstrip('/')}/{name}")
+        facts = {"academic_rows": "fact_academics", "hr_rows": "fact_hr_metrics", "finance_rows": "fact_finance"}
+        for attr, name in facts.items():
+            table = spark.read.parquet(f"{warehouse_dir.rstrip('/')}/{name}")
+            wh.__dict__[attr] = table
+            wh.__dict__[name] = table
+        return wh
+
     def raw(self, name: str) -> DataFrame:
         return read_staged(self.spark, self.source_dir, name)
 

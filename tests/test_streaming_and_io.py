@@ -112,6 +112,11 @@ def test_refresh_refuses_and_then_writes(spark, scratch_dir):
     for name, row in report.items():
         written = spark.read.parquet(os.path.join(target, name))
         assert written.count() == row.rows and written.schema == table_schema(name)
+    stored, staged = Warehouse.from_written(spark, target), Warehouse(spark, clean)
+    for group, reports in refresh.report_groups(stored).items():
+        again = refresh.report_groups(staged)[group]
+        for name, df in reports.items():
+            assert diff_rows([tuple(r) for r in df.collect()], [tuple(r) for r in again[name].collect()]) == [], name
 
 
 def test_merge_job_rerun_changes_nothing(spark, scratch_dir):
