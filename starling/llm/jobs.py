@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import decontamination, languages, licenses, packing, quality
+from starling.llm import decontamination, languages, licenses, packing, quality, warc, wrappers
 
 #: From this probability on, a text counts as good.
 GOOD_FROM = 0.3
@@ -61,3 +61,16 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     trees = languages.learn_languages(docs.where("not held_out"))
     predicted = docs.select("doc_id", "held_out", languages.predict_language(trees, spark)("text").alias("found"))
     return predicted.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the archives hold after all pages were written to them: one record for each page."""
+    archives = warc.write_archives(table(spark, source_dir, "pages"), warc.archive_folder(spark))
+    records = warc.read_archives(archives, payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = wrappers.extract_text(table(spark, source_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
