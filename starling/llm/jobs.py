@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import decontamination, languages, licenses, packing, quality, warc, wrappers
+from starling.llm import decontamination, languages, licenses, neighbours, packing, quality, warc, wrappers
 
 #: From this probability on, a text counts as good.
 GOOD_FROM = 0.3
@@ -74,3 +74,8 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every web page."""
     texts = wrappers.extract_text(table(spark, source_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def vector_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth one."""
+    return neighbours.nearest_neighbours(table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
