@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import decontamination, languages, licenses, neighbours, packing, quality, warc, wrappers
+from starling.llm import decontamination, languages, licenses, neighbours, packing, quality, suffix_tree, warc, wrappers
 
 #: From this probability on, a text counts as good.
 GOOD_FROM = 0.3
@@ -79,3 +79,10 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 vectors nearest to every twentieth one."""
     return neighbours.nearest_neighbours(table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's probability under a model of the corpus, beside that of its words alone."""
+    docs = table(spark, source_dir, "documents").withColumn("held_out", held_out(7, 2))
+    scored = suffix_tree.score_texts(docs, ~F.col("held_out"))
+    return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
