@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import decontamination, languages, licenses, neighbours, packing, quality, suffix_tree, warc, wrappers
+from starling.llm import decontamination, languages, licenses, near_duplicates, neighbours, packing, quality, suffix_tree, warc, wrappers
 
 #: From this probability on, a text counts as good.
 GOOD_FROM = 0.3
@@ -86,3 +86,8 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = table(spark, source_dir, "documents").withColumn("held_out", held_out(7, 2))
     scored = suffix_tree.score_texts(docs, ~F.col("held_out"))
     return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their runs of four words."""
+    return near_duplicates.near_duplicate_groups(table(spark, source_dir, "documents"), words=4)
