@@ -11,7 +11,8 @@ the sketch: one hash function, and the smallest values of two sets' union tell t
    Pairs that the union of their sketches rules out are dropped; the others are compared on
    their full sets.
 4. Members that the elected class didn't take in are then compared with all others of its
-   lists, sketch against sketch, in blocks of a bounded size.
+   lists on their full sets, in blocks of a bounded size. A block returns only links that join
+   what it hasn't joined yet, so that even a large group needs few.
 5. Connected links make a group.
 
 The work grows with the number of texts, and with outsiders times members in step 4. Null and
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.words import SPACED, split_words, windows
+from starling.llm.words import SPACED, in_parts, parts, split_words, windows
 from starling.operators.rows import materialize
 
 WORDS = 5
@@ -39,7 +40,8 @@ RUN = 4
 SMALL, LARGE = 24, 16
 #: How far an estimate may fall short of the wanted similarity: five standard deviations.
 MARGIN = 0.25
-BLOCK = 5_000
+#: Hashes in the sets of a block, on either side.
+BLOCK = 250_000
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -125,6 +127,7 @@ class Classes:
         words, percent = self.words, self.percent
 
         @F.arrow_udf("boolean")
+        @in_parts
         def similar(one: pa.Array, other: pa.Array) -> pa.Array:
             out = []
             for a, b in zip(shingle_sets(one, words), shingle_sets(other, words)):
@@ -143,38 +146,45 @@ def elect(lists: DataFrame) -> DataFrame:
     return lists.join(hubs, "key").select("best.hub", "id").distinct()
 
 
-def outsider_pairs(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs a, b under one hub with different labels. Takes hub, id, label and hub_label."""
+def outsider_links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links a, b between members of one hub that have different labels. Takes hub, id, size, label and hub_label."""
     outside = members.where("label != hub_label")
-    sizes = (
-        outside.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("outer"))
-        .join(members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("inner")), "hub")
-    )
-    dealt = lambda df: df.join(sizes, "hub").join(sketches, "id")
+    blocks = lambda df, name: df.groupBy("hub").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias(name))
+    sizes = blocks(outside, "outer").join(blocks(members, "inner"), "hub")
+    dealt = lambda df: df.join(sizes, "hub").join(texts, "id")
     block = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = [F.col(c).alias(c) for c in ("hub", "id", "label", "size", "sketch")]  # both sides come from one table
+    columns = [F.col(c).alias(c) for c in ("hub", "id", "label", "text")]  # both sides come from one table
     left = dealt(outside).select(block("outer").alias("x"), every("inner").alias("y"), *columns)
     right = dealt(members).select(every("outer").alias("x"), block("inner").alias("y"), *columns)
 
+    def sets_of(rows: pa.Table) -> list[np.ndarray]:
+        return [s for (part,) in parts(rows["text"].combine_chunks()) for s in shingle_sets(part, words)]
+
     def compare(outside: pa.Table, members: pa.Table) -> pa.Table:
-        pairs = []
+        links = []
         if outside.num_rows and members.num_rows:
-            ids, labels, sizes = (members[c].to_numpy() for c in ("id", "label", "size"))
-            sketches = rows_of(members["sketch"])
-            values, starts = np.concatenate(sketches), np.cumsum([0, *map(len, sketches)])[:-1]
-            for own, label, size, sketch in zip(*(outside[c].to_pylist() for c in ("id", "label", "size")), rows_of(outside["sketch"])):
-                place = np.minimum(np.searchsorted(sketch, values), len(sketch) - 1)
-                common = np.add.reduceat((sketch[place] == values).astype(np.int32), starts)
-                # Shared values are at least those among the union's smallest, so none is lost here.
-                fits = (100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size)) & (labels != label)
-                fits &= common >= (percent / 100 - MARGIN) * min(SKETCH, size)
-                pairs += [(min(own, sketches_id), max(own, sketches_id)) for sketches_id in ids[np.flatnonzero(fits)].tolist()]
-        a, b = zip(*pairs) if pairs else ((), ())
+            sets, others = sets_of(outside), sets_of(members)
+            lengths = np.array([len(s) for s in others])
+            values, codes = np.unique(np.concatenate(others), return_inverse=True)
+            starts, marked = np.cumsum(lengths) - lengths, np.zeros(len(values), bool)
+            ids, labels, outer = members["id"].to_numpy(), members["label"].to_numpy().copy(), outside["label"].to_numpy().copy()
+            for i, (own, one) in enumerate(zip(outside["id"].to_pylist(), sets)):
+                place = np.minimum(np.searchsorted(values, one), len(values) - 1)
+                place = place[values[place] == one]
+                marked[place] = True
+                common = np.add.reduceat(marked[codes], starts, dtype=np.int64)
+                marked[place] = False
+                near = np.flatnonzero((100 * common >= percent * (len(one) + lengths - common)) & (labels != outer[i]))
+                for other, first in zip(*np.unique(labels[near], return_index=True)):
+                    links.append((own, int(ids[near[first]])))
+                    labels[labels == other] = outer[i]
+                    outer[outer == other] = outer[i]
+        a, b = zip(*links) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     key = ["hub", "x", "y"]
-    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(compare, "a bigint, b bigint").distinct()
+    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(compare, "a bigint, b bigint")
 
 
 def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -184,6 +194,7 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     """
 
     @F.arrow_udf("struct<size: bigint, digest: binary, sketch: array<bigint>>")
+    @in_parts
     def sketched(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, words)
         lists = pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64()))
@@ -214,9 +225,9 @@ def near_duplicate_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     links = materialize(found.links(found.likely(stars.where("hub != id").select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")).distinct())), "links")
     labels = components(links)
     label = lambda of, name: labels.select(F.col("id").alias(of), F.col("label").alias(name))
-    placed = stars.join(label("id", "label"), "id", "left").join(label("hub", "hub_label"), "hub", "left")
-    placed = materialize(placed.select("hub", "id", F.coalesce("label", "id").alias("label"), F.coalesce("hub_label", "hub").alias("hub_label")), "placed")
-    more = found.links(outsider_pairs(placed, found.sketches, percent))
+    placed = stars.join(label("id", "label"), "id", "left").join(label("hub", "hub_label"), "hub", "left").join(sketches.select("id", "size"), "id")
+    placed = placed.select("hub", "id", "size", F.coalesce("label", "id").alias("label"), F.coalesce("hub_label", "hub").alias("hub_label"))
+    more = outsider_links(materialize(placed, "placed"), found.texts, words, percent)
     labels = components(materialize(links.union(more), "links"))
 
     groups = classes.select("digest", "id").join(labels, "id", "left").select("digest", F.coalesce("label", "id").alias("component_id"))

@@ -11,13 +11,17 @@ between words.
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, wraps
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 2_000_000
+#: Text that a column function works on at once; arrays over its words need many times the memory.
+PART_BYTES = 4_000_000
 BASE = 0x9E3779B97F4A7C15
 _WORD = 2**64
 
@@ -92,6 +96,28 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def parts(*columns: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
+    """The same rows of all columns in parts of about ``PART_BYTES`` of text, one row at least."""
+    size = sum(pc.fill_null(pc.binary_length(c), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns if pa.types.is_string(c.type))
+    ends, at = np.cumsum(size), 0
+    while at < len(ends):
+        before = ends[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(ends, before + PART_BYTES, "right")))
+        yield tuple(c.slice(at, end - at) for c in columns)
+        at = end
+
+
+def in_parts(work: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """A column function that does its ``work`` part by part, so that memory doesn't follow the batch."""
+
+    @wraps(work)
+    def whole(*columns: pa.Array) -> pa.Array:
+        done = [work(*part) for part in parts(*columns)]
+        return pa.concat_arrays(done) if done else work(*columns)
+
+    return whole
+
+
 def _slice_words(piece: np.ndarray, breaks: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, ...]:
     """Hashes, starts and ends of the words of a slice; no word reaches over a break."""
     member = inside[piece]
