@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.words import ALPHANUMERIC, split_words, windows
+from starling.llm.words import ALPHANUMERIC, in_parts, split_words, windows
 
 WINDOW = 13
 BLOCK_CHARS = 20_000_000
@@ -120,6 +120,7 @@ def find_passages(docs: DataFrame, block: DataFrame, text: str = "text", window:
     ngrams = docs.sparkSession.sparkContext.broadcast(benchmark_ngrams([tuple(r) for r in block.collect()], window))
 
     @F.arrow_udf(HITS)
+    @in_parts
     def look_up(texts: pa.Array) -> pa.Array:
         return _hits(texts, ngrams.value)
 

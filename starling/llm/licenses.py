@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starling.llm.words import ALPHANUMERIC, split_words, windows
+from starling.llm.words import ALPHANUMERIC, in_parts, split_words, windows
 
 #: Names that count wherever they stand, with their labels.
 PHRASES = {
@@ -83,6 +83,7 @@ def license_matches(
     """Matches: doc_id, text_hash, n_words, label, exact, first (word), places, cover; label is null in one row of each document."""
 
     @F.arrow_udf("struct<n_words: bigint, pairs: array<bigint>>")
+    @in_parts
     def hashed(texts: pa.Array) -> pa.Array:
         pairs, bounds, counts = word_pairs(texts)
         # each text's list ends with the mark

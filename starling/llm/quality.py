@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.words import SPACED, split_words, windows
+from starling.llm.words import SPACED, in_parts, split_words, windows
 
 SHRINKAGE = 0.3
 #: Words in the runs whose repetition is measured.
@@ -88,6 +88,7 @@ def class_sums(docs: DataFrame, labels: DataFrame) -> list:
     """Per class: rows, sum and sum of products of the statistics. Takes (doc_id, text) and (doc_id, label)."""
 
     @F.arrow_udf("array<double>")
+    @in_parts
     def measured(texts: pa.Array) -> pa.Array:
         return pa.array(list(statistics(texts)), pa.list_(pa.float64()))
 
@@ -136,6 +137,7 @@ def quality_score(model: Model, text: Column) -> Column:
     """The probability, 0 to 1, that the text is a good one."""
 
     @F.arrow_udf("double")
+    @in_parts
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.score(statistics(texts)))
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.words import SPACED, split_words
+from starling.llm.words import SPACED, in_parts, parts, split_words
 from starling.operators.rows import materialize
 
 DICTIONARY = 1 << 18
@@ -139,7 +139,8 @@ def counted(texts: DataFrame, keys: Callable[[pa.Array], np.ndarray]) -> DataFra
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            key, n = np.unique(keys(batch.column(0)), return_counts=True)
+            found = [keys(*part) for part in parts(batch.column(0))]
+            key, n = np.unique(np.concatenate(found) if found else np.zeros(0, np.int64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
 
     return texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
@@ -204,6 +205,7 @@ def score_texts(docs: DataFrame, training: Column, *, doc_id: str = "doc_id", te
     tree = docs.sparkSession.sparkContext.broadcast(learn_tree(learned, words))
 
     @F.arrow_udf("struct<n_tokens: bigint, base: double, score: double, rare: array<bigint>>")
+    @in_parts
     def score(texts: pa.Array) -> pa.Array:
         hashed, bounds = tokens(texts)
         place = tree.value.look_up(hashed)
