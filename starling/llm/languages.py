@@ -27,7 +27,7 @@ from starling.llm.words import text_bytes
 
 ORDER = 3
 UNKNOWN = "und"
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 400_000
 
 
 def _classes() -> np.ndarray:
@@ -92,7 +92,7 @@ def code_lengths(counts: np.ndarray) -> np.ndarray:
         room = np.maximum(total + kinds, 1)
         escape = np.where(total > 0, kinds / room, 1.0)
         share = np.where(n > 0, n / room, escape * share)
-    return -np.log2(share).astype(np.float32).ravel()
+    return -np.log2(share).ravel()
 
 
 def learn_languages(texts: DataFrame) -> Trees:
@@ -101,7 +101,7 @@ def learn_languages(texts: DataFrame) -> Trees:
     langs = np.array(found.column("lang").to_pylist(), object)
     symbol, n = found.column("symbol").to_numpy(), found.column("n").to_numpy()
     languages = sorted(set(langs))
-    bits = np.empty((CLASSES ** (ORDER + 1), len(languages)), np.float32)
+    bits = np.empty((CLASSES ** (ORDER + 1), len(languages)), np.float16)  # every worker holds it; three digits are enough
     for k, lang in enumerate(languages):
         counts = np.zeros(len(bits), np.int64)
         counts[symbol[langs == lang]] = n[langs == lang]

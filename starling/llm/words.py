@@ -19,9 +19,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 400_000
 #: Text that a column function works on at once; arrays over its words need many times the memory.
-PART_BYTES = 4_000_000
+PART_BYTES = 1_000_000
 BASE = 0x9E3779B97F4A7C15
 _WORD = 2**64
 
@@ -129,7 +129,7 @@ def _slice_words(piece: np.ndarray, breaks: np.ndarray, inside: np.ndarray) -> t
     before = breaks[breaks > 0] - 1
     closes[before] = member[before]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
-    powers, inverse = _powers(1 << max(21, int(len(piece)).bit_length()))
+    powers, inverse = _powers(1 << max(19, len(piece).bit_length()))
     sums = np.zeros(len(piece) + 1, np.uint64)
     np.cumsum(_VALUES[piece] * powers[: len(piece)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverse[starts]), starts, ends
