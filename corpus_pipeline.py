@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm import decontamination, languages, near_duplicates, packing, quality
-from starling.llm.jobs import GOOD_FROM, table
+from starling.llm.jobs import GOOD_FROM, bound_batches, table
 from starling.operators.rows import materialize
 
 #: A language must be at least this likely. Texts without a letter have no language at all.
@@ -30,12 +30,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents whose language can't be told."""
+    bound_batches(spark)
     trees = languages.learn_languages(docs.select("lang", "text"))
     return docs.where(languages.predict_language(trees, spark)("text")["score"] >= CLEAR_FROM)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Of documents that nearly equal one another, keep the one with the smallest id."""
+    bound_batches(spark)
     groups = near_duplicates.near_duplicate_groups(docs)
     return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
@@ -48,6 +50,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Place the documents' tokens in training sequences."""
+    bound_batches(spark)
     return packing.pack_documents(docs)
 
 

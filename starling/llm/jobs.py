@@ -15,7 +15,18 @@ from starling.llm import decontamination, languages, licenses, near_duplicates,
 GOOD_FROM = 0.3
 
 
+#: Bytes of a batch that goes to Python. By rows alone, a batch of long texts could fill a worker's memory.
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session cut batches for Python by size, not only by rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A table of texts, pages or vectors, to be read in batches of a bounded size."""
+    bound_batches(spark)
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
