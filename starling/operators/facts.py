@@ -54,6 +54,16 @@ def latest_enrolments(enrolments: DataFrame) -> DataFrame:
     return keep_latest(enrolments, ["enrolment_id"], "loaded_at")
 
 
+def splittable(dimension: DataFrame) -> DataFrame:
+    """A dimension dealt out evenly, for joins in which a key of the facts may be hot.
+
+    A dimension fresh from a ranking window is partitioned by its key already. A join would
+    reuse that, and adaptive execution can't split a hot key then. Behind this exchange the
+    join shuffles both sides itself, and the hot key's partition can be split.
+    """
+    return dimension.hint("rebalance")
+
+
 def academic_fact_rows(
     enrolments: DataFrame, students: DataFrame, courses: DataFrame, calendar: DataFrame
 ) -> DataFrame:
@@ -64,7 +74,7 @@ def academic_fact_rows(
     attendance and fee rules. Calendar days (one row per day) are broadcast;
     the course and student joins are left to the planner, which broadcasts a
     side only when its measured size is under the broadcast threshold and
-    otherwise sort-merge joins, with AQE splitting a skewed key's partition.
+    otherwise sort-merge joins, splitting a hot key (see ``splittable``).
     """
     return academic_rules(latest_enrolments(enrolments), students, courses, calendar)
 
@@ -74,8 +84,8 @@ def academic_rules(current: DataFrame, students: DataFrame, courses: DataFrame,
     days = one_day_per_key(calendar).select("date_key")
     joined = (
         current.join(F.broadcast(days), "date_key", "left_semi")
-        .join(courses.select("course_id", "course_level", "credit_hours"), "course_id")
-        .join(students.select("student_id", "age"), "student_id")
+        .join(splittable(courses.select("course_id", "course_level", "credit_hours")), "course_id")
+        .join(splittable(students.select("student_id", "age")), "student_id")
     )
     level = F.col("course_level")
     adjustment = F.lit(0)
@@ -105,7 +115,8 @@ def review_window(reviews: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     Written on the integer date key, so the range test reaches the Parquet
     scan as a pushed filter.
     """
-    cutoff = as_of.replace(year=as_of.year - REVIEW_LOOKBACK_MONTHS // 12)
+    leap_day = (as_of.month, as_of.day) == (2, 29)
+    cutoff = as_of.replace(year=as_of.year - REVIEW_LOOKBACK_MONTHS // 12, day=28 if leap_day else as_of.day)
     month = (F.col("date_key") / 100).cast("int") % 100
     return reviews.where((F.col("date_key") >= key_of(cutoff)) & month.isin(*REVIEW_MONTHS))
 
@@ -128,7 +139,7 @@ def hr_fact_rows(reviews: DataFrame, employees: DataFrame, as_of: dt.date = AS_O
         "tenure_years",
         "job_title",
     )
-    joined = chosen.join(staff, "employee_id", "left")
+    joined = chosen.join(splittable(staff), "employee_id", "left")
     raw_rating = (
         F.col("base_rating")
         + F.when(F.col("tenure_years") > TENURE_BONUS_YEARS, _dec(TENURE_RATING_BONUS)).otherwise(F.lit(0))
@@ -165,11 +176,13 @@ def finance_rules(postings: DataFrame, accounts: DataFrame, departments: DataFra
     depts = one_department_per_id(departments).select(
         "department_id", F.col("department_name").alias("_department_name")
     )
-    vends = one_vendor_per_id(vendors).select("vendor_id", F.col("vendor_name").alias("_vendor_name"))
+    vends = one_vendor_per_id(vendors).select(F.col("vendor_id").alias("_vendor_id"), F.col("vendor_name").alias("_vendor_name"))
     joined = (
         postings.join(F.broadcast(accounts.select("account_id", "account_type", "category")), "account_id")
         .join(F.broadcast(depts), "department_id", "left")
-        .join(vends, "vendor_id", "left")
+        # Postings without a vendor match none; a key of their own spreads them over all tasks.
+        .withColumn("_vendor", F.coalesce("vendor_id", F.xxhash64("posting_id")))
+        .join(splittable(vends), (F.col("_vendor") == F.col("_vendor_id")) & F.col("vendor_id").isNotNull(), "left")
     )
     kind = F.when(F.col("account_type") == "Expense", F.lit("Expense")).otherwise(F.lit("Revenue"))
     factor = F.when(F.col("_department_name").isin(*UPLIFT_DEPARTMENTS), F.lit(UPLIFT_FACTOR).cast("decimal(2,1)")).otherwise(

@@ -72,3 +72,18 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, version_
     ).drop("_current_version")
     kept = current.join(newer.select(key), key, "left_anti")
     return kept.unionByName(newer)
+
+
+def watermark_lag(feed: DataFrame, name: str, arrival_col: str) -> DataFrame:
+    """Per clock hour of arrival (UTC): rows, and how many hours they trail the start of their business day.
+
+    Rows whose date key names no day are counted but have no lag.
+    """
+    hour = 3_600_000_000  # microseconds
+    arrival = F.unix_micros(arrival_col)
+    lag = arrival - F.unix_date(date_of_key("date_key")).cast("bigint") * F.lit(24 * hour)
+    return (
+        feed.groupBy(F.timestamp_micros(F.floor(arrival / F.lit(hour)) * F.lit(hour)).alias("arrival_hour"))
+        .agg(F.count(F.lit(1)).alias("rows"), (F.avg(lag) / hour).alias("mean_lag_hours"), (F.max(lag) / hour).alias("max_lag_hours"))
+        .select(F.lit(name).alias("feed"), "arrival_hour", "rows", "mean_lag_hours", "max_lag_hours")
+    )

@@ -60,7 +60,7 @@ def repair_fk_reassign(df: DataFrame, col: str, parent: DataFrame, parent_col: s
     drawn uniformly (hashed from ``seed``, ``purpose`` and the row's ``key``)."""
     from starling.operators.pool import assign_from_numbered, number_pool
 
-    numbered, size, _ = number_pool(parent, parent_col)
+    numbered, size = number_pool(parent, parent_col)
     known = numbered.select(F.col(parent_col).alias("_k"), F.lit(True).alias("_has_parent"))
     checked = df.join(known, F.col(col) == F.col("_k"), "left").drop("_k")
     drawn = assign_from_numbered(checked, numbered, size, parent_col, "_drawn", seed, purpose, [key])
@@ -87,10 +87,7 @@ def check_constraints(
     """Count primary-key duplicates and nulls and foreign-key orphans per table.
 
     One row per rule and column, zero counts included. A key value occurring
-    twice counts two duplicate rows. Null foreign keys are allowed. All
-    foreign keys of one child table are checked in a single pass: the child
-    is left-joined to each parent's distinct keys and one aggregate counts
-    the misses.
+    twice counts two duplicate rows. Null foreign keys are allowed.
     """
     parts = []
     for table, key in primary_keys.items():
@@ -103,20 +100,13 @@ def check_constraints(
             F.sum(F.when(F.col(key).isNull(), F.col("_n")).otherwise(0)).alias("nul"),
         )
         parts.append(_rule_rows(table, counts, [("pk_duplicate", key, "dup"), ("pk_null", key, "nul")]))
-    by_child: dict[str, list] = {}
     for child, col, parent, pcol in foreign_keys:
-        if child in tables and parent in tables:
-            by_child.setdefault(child, []).append((col, parent, pcol))
-    for child, fks in by_child.items():
-        joined = tables[child].select(*{c for c, _, _ in fks})
-        checks = []
-        for i, (col, parent, pcol) in enumerate(fks):
-            marker = f"_found{i}"
-            keys = tables[parent].select(F.col(pcol).alias(f"_pk{i}")).where(F.col(f"_pk{i}").isNotNull()).distinct()
-            joined = joined.join(keys.withColumn(marker, F.lit(True)), F.col(col) == F.col(f"_pk{i}"), "left").drop(f"_pk{i}")
-            checks.append(F.count_if(F.col(col).isNotNull() & F.col(marker).isNull()).alias(f"orphan{i}"))
-        counts = joined.agg(*checks)
-        parts.append(_rule_rows(child, counts, [("fk_orphan", col, f"orphan{i}") for i, (col, _, _) in enumerate(fks)]))
+        if child not in tables or parent not in tables:
+            continue
+        # Rows are counted per key before they meet the parent, so a hot key is one row there.
+        per_key = tables[child].where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+        orphans = per_key.join(tables[parent].select(F.col(pcol).alias("_k")), "_k", "left_anti")
+        parts.append(_rule_rows(child, orphans.agg(F.sum("_n").alias("orphans")), [("fk_orphan", col, "orphans")]))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -149,12 +149,18 @@ def score_forest(df: DataFrame, features: list[str], forest: list[dict], m: int,
     return df.withColumn(score_col, score(*[F.col(f).cast("double") for f in features]))
 
 
-def flag_top(scored: DataFrame, score_col: str = "anomaly_score", contamination: float = 0.05, accuracy: int = 100000) -> DataFrame:
-    """Adds ``is_anomaly``: score strictly above the (1 - contamination) quantile."""
-    cut = scored.agg(F.percentile_approx(score_col, 1.0 - contamination, accuracy).alias("c")).first()["c"]
-    if cut is None:
-        return scored.withColumn("is_anomaly", F.lit(False))
-    return scored.withColumn("is_anomaly", F.col(score_col) > F.lit(cut))
+def flag_top(scored: DataFrame, score_col: str = "anomaly_score", contamination: float = 0.05) -> DataFrame:
+    """Adds ``is_anomaly``: the highest scores, as many as hold at most ``contamination`` of all rows.
+
+    Rows with equal scores are flagged together or not at all. Scores are counted first: a forest
+    tells apart no more values than its splits do, however many rows there are.
+    """
+    counts = scored.where(F.col(score_col).isNotNull()).groupBy(score_col).agg(F.count(F.lit(1)).alias("n"))
+    above = F.sum("n").over(Window.orderBy(F.desc(score_col)))
+    most = F.lit(contamination) * F.lit(scored.count())
+    cut = counts.withColumn("above", above).where(F.col("above") <= most).agg(F.min(score_col).alias("c")).first()["c"]
+    flag = F.lit(False) if cut is None else F.coalesce(F.col(score_col) >= F.lit(cut), F.lit(False))
+    return scored.withColumn("is_anomaly", flag)
 
 
 def detect_anomalies(
@@ -162,7 +168,7 @@ def detect_anomalies(
     max_samples: int = 256,
 ) -> DataFrame:
     """Fit a forest on ``features`` and add ``anomaly_score`` and ``is_anomaly``
-    (score strictly above the 1 - contamination quantile)."""
+    (see ``flag_top``)."""
     from starling.operators.rows import materialize
 
     forest, m = fit_forest(df, features, key, trees, max_samples, seed)

@@ -6,6 +6,8 @@ cluster centres, forest importances) reach the Spark driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -21,6 +23,8 @@ CLUSTER_FEATURES = ["grade", "attendance_percent", "fee_paid"]
 Z_COLUMNS = {"grade": "grade_z", "attendance_percent": "attendance_z", "fee_paid": "fee_z"}
 PASS_FEATURES = ["attendance_percent", "grade"]
 PASS_GRADE = 50
+# Rows in a partition when the layout must not depend on the input.
+ROWS_PER_PART = 250_000
 TIERS = ["High performers", "Average performers", "Needs support"]
 
 
@@ -51,17 +55,23 @@ def standardize(df: DataFrame, columns: dict[str, str], keep: list[str]) -> Data
     return df.select(*keep, *out)
 
 
-def cluster(df: DataFrame, features: list[str], k: int = 3, seed: int = SEED, max_iter: int = 300) -> DataFrame:
+def cluster(df: DataFrame, features: list[str], k: int = 3, seed: int = SEED, max_iter: int = 300, key: str = "record_id", starts: int = 3) -> DataFrame:
     """K-means with Euclidean distance, run to convergence; adds ``cluster``.
 
-    The input is repartitioned by its row key first so that the fit does not
-    depend on how the caller's rows were split.
+    The labels depend on the rows alone, not on how they were split: rows are dealt out and
+    sorted by ``key`` first, and clusters are numbered by their centres. Of several ``starts``
+    the cheapest solution counts.
     """
-    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(df)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features", predictionCol="cluster").fit(
-        assembled
-    )
-    return model.transform(assembled).drop("_features").withColumn("cluster", F.col("cluster").cast("int"))
+    parts = max(1, math.ceil(df.count() / ROWS_PER_PART))
+    dealt = df.repartition(parts, key).sortWithinPartitions(key)
+    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(dealt)
+    kmeans = KMeans(k=k, maxIter=max_iter, tol=0.0, featuresCol="_features", predictionCol="_label")
+    models = [kmeans.copy({kmeans.seed: seed + i}).fit(assembled) for i in range(starts)]
+    best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
+    centres = [tuple(c) for c in best.clusterCenters()]
+    number = F.array(*[F.lit(sorted(centres).index(c)) for c in centres])
+    labelled = best.transform(assembled).withColumn("cluster", F.element_at(number, F.col("_label") + 1).cast("int"))
+    return labelled.drop("_features", "_label")
 
 
 def cluster_students(df: DataFrame, k: int = 3, seed: int = SEED) -> DataFrame:

@@ -2,24 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starling.functions.draws import uniform
 from starling.operators.ids import assign_dense_ids
 
-# Pools up to this many rows are numbered in one task and broadcast.
-BROADCAST_POOL_ROWS = 2_000_000
-
-
-def number_pool(pool: DataFrame, key: str, index_col: str = "_pool_index") -> tuple[DataFrame, int, bool]:
-    """Distinct pool keys numbered 1..p in key order, with p and whether it is broadcastable."""
+def number_pool(pool: DataFrame, key: str, index_col: str = "_pool_index") -> tuple[DataFrame, int]:
+    """Distinct pool keys numbered 1..p in key order, with p. The planner decides how to join them."""
     keys = pool.select(key).where(F.col(key).isNotNull()).distinct()
-    size = keys.count()
-    if size <= BROADCAST_POOL_ROWS:
-        numbered = keys.withColumn(index_col, F.row_number().over(Window.orderBy(key)).cast("bigint"))
-        return F.broadcast(numbered), size, True
-    return assign_dense_ids(keys, [key], index_col, name="pool"), size, False
+    numbered = assign_dense_ids(keys, [key], index_col, name="pool")
+    return numbered, numbered.count()
 
 
 def assign_from_numbered(
@@ -49,5 +42,5 @@ def assign_from_pool(
     The draw for a row is hashed from ``seed``, ``purpose`` and ``row_keys``;
     an empty pool gives null.
     """
-    numbered, size, _ = number_pool(pool, pool_key)
+    numbered, size = number_pool(pool, pool_key)
     return assign_from_numbered(rows, numbered, size, pool_key, out_col, seed, purpose, row_keys)

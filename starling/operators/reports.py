@@ -335,7 +335,8 @@ def top_instructors(
         "job_title",
         "department_id",
     )
-    per_employee = facts.groupBy("employee_id", "student_id").agg(
+    taught = facts.join(staff.select("employee_id"), "employee_id", "left_semi")
+    per_employee = taught.groupBy("employee_id", "student_id").agg(
         F.sum("grade").alias("_sum"), F.count("grade").alias("_n")
     )
     joined = per_employee.join(staff, "employee_id").join(
@@ -506,3 +507,45 @@ def correction_grade_shift(enrolments: DataFrame, courses: DataFrame) -> DataFra
             F.max(F.abs("_shift")).cast("decimal(8,3)").alias("max_abs_shift"),
         )
     )
+
+
+def vendor_concentration(facts: DataFrame) -> DataFrame:
+    """Per department: expense, vendors, and the shares of its largest and three largest vendors.
+
+    Postings without a vendor count in the expense only. Shares are null unless the expense is positive.
+    """
+    paid = facts.where((F.col("transaction_type") == "Expense") & F.col("amount").isNotNull())
+    per_vendor = paid.groupBy("department_id", "vendor_id").agg(F.sum("amount").alias("amount"))
+    totals = per_vendor.groupBy("department_id").agg(
+        F.sum("amount").cast("decimal(25,2)").alias("expense_total"), F.count("vendor_id").alias("vendors")
+    )
+    largest = Window.partitionBy("department_id").orderBy(F.col("amount").desc(), F.col("vendor_id").asc())
+    top = per_vendor.where(F.col("vendor_id").isNotNull()).withColumn("_rank", F.row_number().over(largest)).where(F.col("_rank") <= 3)
+    first = F.col("_rank") == 1
+    tops = top.groupBy("department_id").agg(
+        F.max(F.when(first, F.col("vendor_id"))).alias("top_vendor_id"),
+        F.max(F.when(first, F.col("amount"))).alias("_first"),
+        F.sum("amount").alias("_three"),
+    )
+
+    def share(part: str) -> Column:
+        return F.when(F.col("expense_total") > 0, F.col(part).cast("double") / F.col("expense_total").cast("double"))
+
+    return totals.join(tops, "department_id", "left").select(
+        "department_id", "expense_total", "vendors", "top_vendor_id",
+        share("_first").alias("top_vendor_share"), share("_three").alias("top3_share"),
+    )
+
+
+def instructor_course_spread(facts: DataFrame, calendar_unique: DataFrame, courses: DataFrame) -> DataFrame:
+    """Per instructor and semester: distinct courses taught and distinct departments of these courses."""
+    days = calendar_unique.select("date_key", "semester")
+    taught = (
+        facts.where(F.col("employee_id").isNotNull())
+        .join(F.broadcast(days), "date_key")
+        .select("employee_id", "semester", "course_id")
+        .distinct()
+    )
+    return taught.join(courses.select("course_id", "department"), "course_id").groupBy("employee_id", "semester").agg(
+        F.count(F.lit(1)).alias("courses"), F.count_distinct("department").alias("departments")
+    )

@@ -16,7 +16,7 @@ def _uniform_lambda(seed: int, purpose: str, *parts: Column) -> Column:
 
 def sample_distinct(keys: DataFrame, key: str, draws: int, seed: int, purpose: str = "sample") -> DataFrame:
     """Draw ``draws`` keys uniformly with replacement; return each drawn key once."""
-    numbered, size, _ = number_pool(keys, key)
+    numbered, size = number_pool(keys, key)
     if size == 0:
         return keys.select(key).limit(0)
     spark = keys.sparkSession
@@ -51,7 +51,7 @@ def sample_per_key(
     No row-by-pool product is formed: each row draws its k indices, which are
     exploded and joined to the numbered pool.
     """
-    numbered, size, _ = number_pool(pool, pool_key)
+    numbered, size = number_pool(pool, pool_key)
     take = min(k, size)
     picks = rows.select(
         F.col(row_key), F.explode(floyd_indices(take, size, seed, purpose, F.col(row_key))).alias("_pool_index")

@@ -92,3 +92,9 @@ def correction_grade_shift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Corrected enrolments per course level and how far corrections moved their grades."""
     wh = Warehouse(spark, source_dir)
     return R.correction_grade_shift(wh.raw("enrolments"), wh.dim_course)
+
+
+def instructor_course_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per instructor and semester, distinct courses and departments taught."""
+    wh = Warehouse(spark, source_dir)
+    return R.instructor_course_spread(wh.academic_rows, wh.dim_date_unique, wh.dim_course)

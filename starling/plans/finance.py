@@ -53,3 +53,8 @@ def department_expense_running_total(spark: SparkSession, source_dir: str) -> Da
     """Monthly expense per department with its year-to-date running total."""
     wh = Warehouse(spark, source_dir)
     return R.department_expense_running_total(wh.finance_rows, wh.dim_date_unique, wh.departments_by_id)
+
+
+def vendor_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per department, the share of expense held by its top three vendors."""
+    return R.vendor_concentration(Warehouse(spark, source_dir).finance_rows)

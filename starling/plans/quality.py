@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.operators.calendar import calendar_gaps as missing_days
-from starling.operators.feeds import duplicate_stats, late_arrivals, union_all
+from starling.operators.facts import splittable
+from starling.operators.feeds import duplicate_stats, late_arrivals, union_all, watermark_lag
 from starling.operators.hierarchy import manager_chains
 from starling.operators.integrity import check_constraints as constraint_counts
 from starling.operators.integrity import flag_rules, orphan_keys as find_orphans, rule_counts
@@ -52,15 +53,15 @@ def feed_rules(wh: Warehouse) -> dict[str, tuple[DataFrame, dict]]:
     """Each feed with its rule columns: (flagged feed, rule names)."""
     enr = (
         wh.raw("enrolments")
-        .join(_known(wh.dim_student, "student_id", "_student"), "student_id", "left")
-        .join(_known(wh.raw("course_raw"), "course_id", "_course"), "course_id", "left")
+        .join(splittable(_known(wh.dim_student, "student_id", "_student")), "student_id", "left")
+        .join(splittable(_known(wh.raw("course_raw"), "course_id", "_course")), "course_id", "left")
         .join(F.broadcast(_known(wh.raw("calendar_raw"), "date_key", "_day")), "date_key", "left")
     )
-    rev = wh.raw("reviews").join(_known(wh.raw("staff_raw"), "employee_id", "_employee"), "employee_id", "left")
+    rev = wh.raw("reviews").join(splittable(_known(wh.raw("staff_raw"), "employee_id", "_employee")), "employee_id", "left")
     led = (
         wh.raw("ledger")
         .join(F.broadcast(_known(wh.raw("account_raw"), "account_id", "_account")), "account_id", "left")
-        .join(_known(wh.raw("vendor_raw"), "vendor_id", "_vendor"), "vendor_id", "left")
+        .join(splittable(_known(wh.raw("vendor_raw"), "vendor_id", "_vendor")), "vendor_id", "left")
     )
     return {
         "enrolments": (
@@ -144,3 +145,9 @@ def check_domains(spark: SparkSession, source_dir: str) -> DataFrame:
 def calendar_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days between the first and last staged calendar day that the calendar lacks."""
     return missing_days(Warehouse(spark, source_dir).dim_date)
+
+
+def feed_watermark_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feed and hour of arrival, how far the business dates trail the arrival clock."""
+    wh = Warehouse(spark, source_dir)
+    return union_all([watermark_lag(wh.raw(feed), feed, arrival) for feed, _, arrival in FEEDS])

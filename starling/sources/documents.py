@@ -53,9 +53,13 @@ def flatten_documents(
     columns = declared + [(k, "string") for k in extra]
     # Values as raw JSON text: numbers keep their exact digits until cast.
     values = F.from_json(F.col(doc_col), "map<string,string>")
-    return docs.select(
-        *[F.try_element_at(values, F.lit(name)).cast(dtype).alias(name) for name, dtype in columns]
-    )
+    whole = {"bigint", "int"}  # stores may write a whole number as 36.0
+
+    def field(name: str, dtype: str):
+        text = F.try_element_at(values, F.lit(name))
+        return (text.cast("decimal(38,6)") if dtype in whole else text).cast(dtype).alias(name)
+
+    return docs.select(*[field(name, dtype) for name, dtype in columns])
 
 
 def flatten_department_docs(docs: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def scan_jdbc_table(
     if not split_col:
         return spark.read.format("jdbc").options(url=url, dbtable=table, **props).load()
     bounds = scan_jdbc_query(spark, url, f"SELECT MIN({split_col}) AS lo, MAX({split_col}) AS hi FROM {table}", props).first()
-    if bounds is None or bounds["lo"] is None:
+    if bounds is None or bounds[0] is None:
         return spark.read.format("jdbc").options(url=url, dbtable=table, **props).load()
     return (
         spark.read.format("jdbc")
@@ -36,8 +36,8 @@ def scan_jdbc_table(
             url=url,
             dbtable=table,
             partitionColumn=split_col,
-            lowerBound=str(bounds["lo"]),
-            upperBound=str(bounds["hi"]),
+            lowerBound=str(bounds[0]),
+            upperBound=str(bounds[1]),
             numPartitions=str(num_partitions),
             **props,
         )
