@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starling.functions.dates import season_of_month
+from starling.functions.dates import date_of_key, season_of_month
+from starling.functions.text import strip_space
 
 SEASON_ORDER = {"Spring": 0, "Summer": 1, "Fall": 2}
 PASS_GRADE = 50
@@ -549,3 +550,88 @@ def instructor_course_spread(facts: DataFrame, calendar_unique: DataFrame, cours
     return taught.join(courses.select("course_id", "department"), "course_id").groupBy("employee_id", "semester").agg(
         F.count(F.lit(1)).alias("courses"), F.count_distinct("department").alias("departments")
     )
+
+
+def suspected_duplicate_payments(postings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Expense postings that repeat the one before them to the same vendor over the same amount.
+
+    Takes one row per posting. Reversals, postings without a vendor and those without a real date don't count.
+    """
+    expense = accounts.where(F.col("account_type") == "Expense").select("account_id")
+    day = date_of_key("date_key")
+    paid = (
+        postings.where(F.col("vendor_id").isNotNull() & (F.col("base_amount") > 0))
+        .join(F.broadcast(expense), "account_id", "left_semi")
+        .select("posting_id", "vendor_id", "base_amount", day.alias("_day"))
+        .where(F.col("_day").isNotNull())
+    )
+    same = Window.partitionBy("vendor_id", "base_amount").orderBy("_day", "posting_id")
+    return (
+        paid.withColumn("previous_posting_id", F.lag("posting_id").over(same))
+        .withColumn("days_apart", F.date_diff("_day", F.lag("_day").over(same)))
+        .where(F.col("previous_posting_id").isNotNull())
+        .select("posting_id", "previous_posting_id", "vendor_id", "base_amount", "days_apart")
+    )
+
+
+def month_close_restatement(facts: DataFrame, arrivals: DataFrame, grace_days: int = 5) -> DataFrame:
+    """Per business month: revenue and expense as known at its close, the same today, and late facts.
+
+    A month closes ``grace_days`` after it ends, at 00:00 UTC. ``arrivals`` has posting_id and posted_at, copies allowed.
+    """
+    posted = arrivals.groupBy("posting_id").agg(F.min("posted_at").alias("_posted"))
+    month = F.floor(F.col("date_key") / 100).cast("int")
+    close = F.date_add(F.add_months(date_of_key(month * 100 + 1), 1), grace_days)
+    late = F.unix_micros("_posted") >= F.unix_date(close).cast("bigint") * F.lit(86_400_000_000)
+    rows = facts.join(posted, "posting_id").withColumn("_late", late)
+
+    def total(kind: str, known: Column) -> Column:
+        amount = F.sum(F.when((F.col("transaction_type") == kind) & known, F.col("amount")))
+        return F.coalesce(amount, F.lit(0)).cast("decimal(25,2)")
+
+    in_time, ever = ~F.col("_late"), F.lit(True)
+    return rows.groupBy(F.floor(month / 100).cast("int").alias("year"), (month % 100).alias("month")).agg(
+        total("Revenue", in_time).alias("revenue_at_close"),
+        total("Expense", in_time).alias("expense_at_close"),
+        total("Revenue", ever).alias("revenue"),
+        total("Expense", ever).alias("expense"),
+        F.count_if("_late").alias("late_facts"),
+    )
+
+
+def course_completion_rates(enrolments: DataFrame, changes: DataFrame, calendar_unique: DataFrame) -> DataFrame:
+    """Per course and semester: enrolments by outcome, with completion and dropout rates.
+
+    The latest change decides an enrolment's outcome; without one it is open. Takes one row per enrolment.
+    """
+    status = F.lower(strip_space("status"))
+    outcome = (
+        changes.select("enrolment_id", "changed_at", status.alias("_status"))
+        .where(F.col("_status").isin("completed", "withdrawn"))
+        .groupBy("enrolment_id")
+        .agg(F.max_by("_status", "changed_at").alias("_outcome"))
+    )
+    days = F.broadcast(calendar_unique.select("date_key", "semester"))
+    rows = enrolments.select("enrolment_id", "course_id", "date_key").join(days, "date_key").join(outcome, "enrolment_id", "left")
+    counts = rows.groupBy("course_id", "semester").agg(
+        F.count(F.lit(1)).alias("enrolments"),
+        F.count_if(F.col("_outcome") == "completed").alias("completed"),
+        F.count_if(F.col("_outcome") == "withdrawn").alias("withdrawn"),
+        F.count_if(F.col("_outcome").isNull()).alias("still_open"),
+    )
+    ended = F.col("completed") + F.col("withdrawn")
+    return counts.select(
+        "*", F.try_divide("completed", ended).alias("completion_rate"), F.try_divide("withdrawn", ended).alias("dropout_rate")
+    )
+
+
+def course_clashes(facts: DataFrame, calendar_unique: DataFrame) -> DataFrame:
+    """Per semester and pair of courses: students who take both, so that they don't meet in the timetable.
+
+    Pairs form within a student's own courses of a semester, never within a course.
+    """
+    days = F.broadcast(calendar_unique.select("date_key", "semester"))
+    taken = facts.join(days, "date_key").groupBy("student_id", "semester").agg(F.array_sort(F.collect_set("course_id")).alias("courses"))
+    first = taken.select("semester", "courses", F.posexplode("courses").alias("_at", "course_a"))
+    pairs = first.select("semester", "course_a", F.explode(F.slice("courses", F.col("_at") + 2, F.size("courses"))).alias("course_b"))
+    return pairs.groupBy("semester", "course_a", "course_b").agg(F.count(F.lit(1)).alias("students"))

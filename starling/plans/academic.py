@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starling.operators import reports as R
+from starling.operators.facts import latest_enrolments
 from starling.plans.warehouse import Warehouse
 
 
@@ -98,3 +99,15 @@ def instructor_course_spread(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per instructor and semester, distinct courses and departments taught."""
     wh = Warehouse(spark, source_dir)
     return R.instructor_course_spread(wh.academic_rows, wh.dim_date_unique, wh.dim_course)
+
+
+def course_completion_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per course and semester, how many enrolments were completed, withdrawn or are still open."""
+    wh = Warehouse(spark, source_dir)
+    return R.course_completion_rates(latest_enrolments(wh.raw("enrolments")), wh.raw("enrolment_status"), wh.dim_date_unique)
+
+
+def course_clashes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per semester and pair of courses, how many students take both."""
+    wh = Warehouse(spark, source_dir)
+    return R.course_clashes(wh.academic_rows, wh.dim_date_unique)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starling.operators import conform as C
 from starling.operators import reports as R
+from starling.operators.rows import one_per_key
 from starling.plans.warehouse import Warehouse
 
 
@@ -58,3 +59,15 @@ def department_expense_running_total(spark: SparkSession, source_dir: str) -> Da
 def vendor_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per department, the share of expense held by its top three vendors."""
     return R.vendor_concentration(Warehouse(spark, source_dir).finance_rows)
+
+
+def suspected_duplicate_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expense postings that repeat an earlier one to the same vendor over the same amount."""
+    wh = Warehouse(spark, source_dir)
+    return R.suspected_duplicate_payments(one_per_key(wh.raw("ledger"), ["posting_id"]), wh.dim_account)
+
+
+def month_close_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and expense per month as known when it was closed, beside today's figures."""
+    wh = Warehouse(spark, source_dir)
+    return R.month_close_restatement(wh.finance_rows, wh.raw("ledger").select("posting_id", "posted_at"))

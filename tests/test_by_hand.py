@@ -104,3 +104,36 @@ def test_a_hot_course_is_split_when_facts_meet_courses(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+
+
+def test_repeated_payments(spark):
+    rows = [(3, 20240105, 1, 7, 5), (1, 20240101, 1, 7, 5), (2, 20240105, 1, 7, 5), (4, 20240106, 2, 7, 5), (5, 20240107, 1, None, 5)]
+    rows += [(6, 20240230, 1, 7, 5), (7, 20240108, 1, 7, -5), (8, 20240109, 1, 7, -5)]
+    postings = spark.createDataFrame(rows, "posting_id long, date_key int, account_id long, vendor_id long, base_amount int")
+    accounts = spark.createDataFrame([(1, "Expense"), (2, "Revenue")], "account_id long, account_type string")
+    found = reports.suspected_duplicate_payments(postings, accounts).select("posting_id", "previous_posting_id", "days_apart").collect()
+    assert {tuple(r) for r in found} == {(2, 1, 4), (3, 2, 0)}
+
+
+def test_late_postings_restate_a_closed_month(spark):
+    rows = [(1, 20250131, "Revenue", 10), (2, 20250101, "Revenue", 5), (3, 20250110, "Expense", None), (4, 20250201, "Expense", -2)]
+    table = spark.createDataFrame(rows, "posting_id long, date_key int, transaction_type string, amount int")
+    at = [(1, "2025-02-05 23:59:59"), (1, "2025-02-05 23:59:59"), (2, "2025-02-06 00:00:00"), (3, "2025-03-01 00:00:00"), (4, "2025-02-02 00:00:00")]
+    arrivals = spark.createDataFrame(at, "posting_id long, at string").select("posting_id", F.col("at").cast("timestamp").alias("posted_at"))
+    found = reports.month_close_restatement(table.withColumn("amount", F.col("amount").cast("decimal(15,2)")), arrivals).collect()
+    assert {tuple(r) for r in found} == {(2025, 1, 10, 0, 15, 0, 2), (2025, 2, 0, -2, 0, -2, 0)}
+
+
+def test_the_latest_status_decides(spark):
+    enrolments = spark.createDataFrame([(i, 9, 1) for i in range(1, 5)] + [(5, 9, 2), (6, 8, 1)], "enrolment_id long, course_id long, date_key int")
+    days = spark.createDataFrame([(1, "Fall")], "date_key int, semester string")
+    changes = [(1, "Completed ", "2024-01-02"), (1, "withdrawn", "2024-01-01"), (2, "\u00a0WITHDRAWN", "2024-01-01"), (3, None, "2024-01-01"), (4, "completed", "2024-01-01")]
+    changes = spark.createDataFrame(changes, "enrolment_id long, status string, at string").withColumn("changed_at", F.col("at").cast("timestamp"))
+    found = {r.course_id: tuple(r)[1:] for r in reports.course_completion_rates(enrolments, changes, days).collect()}
+    assert found == {9: ("Fall", 4, 2, 1, 1, 2 / 3, 1 / 3), 8: ("Fall", 1, 0, 0, 1, None, None)}
+
+
+def test_course_clashes(spark):
+    taken = spark.createDataFrame([(1, 1, 3), (1, 1, 2), (1, 1, 3), (2, 1, 2), (2, 1, 3), (2, 1, 4), (3, 2, 2)], "student_id long, date_key int, course_id long")
+    days = spark.createDataFrame([(1, "Fall"), (2, "Spring")], "date_key int, semester string")
+    assert {tuple(r) for r in reports.course_clashes(taken, days).collect()} == {("Fall", 2, 3, 2), ("Fall", 2, 4, 1), ("Fall", 3, 4, 1)}
