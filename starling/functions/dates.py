@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starling.functions.text import strip_space
+
 # An ISO date, optionally followed by a time of day that is dropped.
-_ISO_DATE = r"^(\d{4}-\d{2}-\d{2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
+_ISO_DATE = r"^((?!0000)\d{4}-\d{2}-\d{2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
 
 
 def _col(c) -> Column:
@@ -21,6 +24,30 @@ def parse_iso_date(c) -> Column:
     return F.try_to_date(F.regexp_extract(_col(c), _ISO_DATE, 1), "yyyy-MM-dd")
 
 
+# The parts of a date layout such as ``DD/MM/YYYY hh:mm``, and the digits that each may hold.
+_LAYOUT_PARTS = {
+    "YYYY": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "DD": "[0-9]{2}", "hh": "[01][0-9]|2[0-3]", "mm": "[0-5][0-9]", "ss": "[0-5][0-9]",
+}
+
+
+def parse_by_layout(c, layouts: list[str]) -> tuple[Column, Column]:
+    """The date in a text by the first layout that fits, and that layout; null in both when none fits.
+
+    A layout holds YYYY, MM and DD, and may hold hh, mm and ss. It fits when all of the text, white
+    space at both ends aside, matches it digit for digit and names a real date and time.
+    """
+    text, days, fitting = strip_space(c), [], []
+    for layout in layouts:
+        pieces = re.split("(" + "|".join(_LAYOUT_PARTS) + ")", layout)
+        pattern = "^" + "".join(f"({_LAYOUT_PARTS[p]})" if p in _LAYOUT_PARTS else re.escape(p) for p in pieces) + "$"
+        order = pieces[1::2]
+        digits = [F.regexp_extract(text, pattern, order.index(part) + 1) for part in ("YYYY", "MM", "DD")]
+        day = F.try_to_date(F.concat_ws("-", *digits), "yyyy-MM-dd")
+        days.append(day)
+        fitting.append(F.when(day.isNotNull(), F.lit(layout)))
+    return F.coalesce(*days), F.coalesce(*fitting)
+
+
 def date_key_of(c) -> Column:
     """The ``yyyyMMdd`` integer key of a date."""
     d = _col(c)

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starling.functions.dates import parse_iso_date
+from starling.functions.dates import parse_by_layout, parse_iso_date
 from starling.functions.draws import uniform, uniform_cents, uniform_choice, uniform_int
 from starling.functions.text import clean_name, strip_space
 from starling.operators.rows import keep_first
@@ -86,11 +86,21 @@ def fill_nulls(df: DataFrame, col: str, value, dtype: str = "bigint") -> DataFra
     return _replace(df, {col: F.coalesce(parsed, F.lit(value)).cast(dtype)})
 
 
-def coerce_dates(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Parse ISO dates (a time part is dropped); anything else is null. By
-    default covers ``date``, ``*_date`` and ``*_at`` columns."""
+def coerce_dates(df: DataFrame, cols: list[str] | None = None, layouts: list[str] | None = None) -> DataFrame:
+    """Parse dates by ``layouts`` (see ``parse_by_layout``), or ISO dates without
+    them; a time part is dropped, and anything else is null. By default covers
+    ``date``, ``*_date`` and ``*_at`` columns."""
     chosen = cols if cols is not None else [c for c in df.columns if c == "date" or c.endswith("_date") or c.endswith("_at")]
-    return _replace(df, {c: parse_iso_date(c) for c in chosen})
+    return _replace(df, {c: parse_by_layout(c, layouts)[0] if layouts else parse_iso_date(c) for c in chosen})
+
+
+def dates_by_layout(df: DataFrame, table: str, cols: list[str], layouts: list[str], line: str = "line_no") -> DataFrame:
+    """Per line and text column: the date it holds and the layout it fits, in one scan."""
+    read = []
+    for c in cols:
+        day, layout = parse_by_layout(c, layouts)
+        read.append(F.struct(F.lit(c).alias("column_name"), F.col(line), day.alias("parsed_date"), layout.alias("layout")))
+    return df.select(F.lit(table).alias("table_name"), F.inline(F.array(*read)))
 
 
 def _years_to(col: str, as_of: dt.date) -> Column:

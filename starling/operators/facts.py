@@ -165,13 +165,16 @@ def finance_window(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("date_key") >= FIRST_FINANCE_YEAR * 10000 + 101)
 
 
-def finance_rules(postings: DataFrame, accounts: DataFrame, departments: DataFrame, vendors: DataFrame) -> DataFrame:
+def finance_rules(
+    postings: DataFrame, accounts: DataFrame, departments: DataFrame, vendors: DataFrame, amount_type: str = "decimal(15,2)"
+) -> DataFrame:
     """Finance facts (keyed by posting_id) for postings already chosen.
 
     Accounts are inner-joined (null or unknown accounts drop out); departments
     and vendors are left-joined one row per id. The chart of accounts and the
     department list are small fixed tables and are broadcast; the vendor
     master grows with the data, so its join strategy is left to the planner.
+    A wider ``amount_type`` keeps uplifted amounts that the stored type can't hold.
     """
     depts = one_department_per_id(departments).select(
         "department_id", F.col("department_name").alias("_department_name")
@@ -198,18 +201,20 @@ def finance_rules(postings: DataFrame, accounts: DataFrame, departments: DataFra
         "department_id",
         "vendor_id",
         kind.alias("transaction_type"),
-        F.round(F.col("base_amount") * factor, 2).cast("decimal(15,2)").alias("amount"),
+        F.round(F.col("base_amount") * factor, 2).cast(amount_type).alias("amount"),
         description.alias("description"),
         F.concat(F.lit("REF"), F.col("ref_no").cast("string")).alias("reference_number"),
     )
 
 
-def finance_fact_rows(ledger: DataFrame, accounts: DataFrame, departments: DataFrame, vendors: DataFrame) -> DataFrame:
+def finance_fact_rows(
+    ledger: DataFrame, accounts: DataFrame, departments: DataFrame, vendors: DataFrame, amount_type: str = "decimal(15,2)"
+) -> DataFrame:
     """Finance facts (without record ids): one row per posting id, postings from
     2020 on (all when none qualify), account, department and vendor rules applied."""
     recent = finance_window(ledger)
     chosen = one_per_key(ledger if recent.isEmpty() else recent, ["posting_id"])
-    return finance_rules(chosen, accounts, departments, vendors)
+    return finance_rules(chosen, accounts, departments, vendors, amount_type)
 
 
 def with_record_ids(rows: DataFrame, feed_key: str, name: str) -> DataFrame:

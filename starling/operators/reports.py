@@ -24,6 +24,12 @@ def mean(c) -> Column:
     return F.try_divide(F.sum(col).cast("double"), F.count(col).cast("double"))
 
 
+def term_number() -> Column:
+    """Terms counted through the years: year * 3 plus 0 for Spring, 1 for Summer, 2 for Fall."""
+    season = season_of_month(F.col("month"))
+    return (F.col("year") * 3 + F.when(season == "Spring", 0).when(season == "Summer", 1).otherwise(2)).cast("int")
+
+
 def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     """The first k rows in ``order`` (a TakeOrderedAndProject, no full sort)."""
     return df.orderBy(*order).limit(k)
@@ -55,10 +61,9 @@ def grade_by_semester(facts: DataFrame, calendar_unique: DataFrame) -> DataFrame
 def grade_by_semester_chronological(facts: DataFrame, calendar_unique: DataFrame) -> DataFrame:
     """Mean grade and facts per year and season, in time order (term = year * 3 + season)."""
     season = season_of_month(F.col("month"))
-    term = F.col("year") * 3 + F.when(season == "Spring", 0).when(season == "Summer", 1).otherwise(2)
     return (
         _semester_facts(facts, calendar_unique)
-        .groupBy(F.col("year").cast("int").alias("year"), season.alias("season"), term.cast("int").alias("term"))
+        .groupBy(F.col("year").cast("int").alias("year"), season.alias("season"), term_number().alias("term"))
         .agg(mean("grade").alias("avg_grade"), F.count(F.lit(1)).alias("enrollment"))
         .orderBy("term")
     )
@@ -303,19 +308,25 @@ def budget_vs_performance(departments: DataFrame, employees: DataFrame, hr_facts
 
     Employees are reached through their own department id, not the fact's;
     unrated employees count in the headcount; groups without ratings drop.
-    Ratings are pre-aggregated per employee before the join, so the fan-out
-    is one row per employee, not per review.
+    Staff are summed per department before they meet the departments, which
+    may be listed more than once.
     """
     ratings = hr_facts.groupBy("employee_id").agg(
         F.sum("performance_rating").alias("_sum"), F.count("performance_rating").alias("_n")
     )
     staff = employees.select("employee_id", F.col("department_id").alias("_dept")).join(ratings, "employee_id", "left")
+    teams = staff.groupBy("_dept").agg(
+        F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"), F.count("employee_id").alias("_heads")
+    )
     joined = departments.select("department_id", "department_name", "budget").join(
-        staff, F.col("department_id") == F.col("_dept"), "left"
+        teams, F.col("department_id") == F.col("_dept"), "left"
+    )
+    listed = joined.groupBy("department_name", "budget", "department_id").agg(
+        F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"), F.max("_heads").alias("_heads")
     )
-    out = joined.groupBy("department_name", "budget").agg(
+    out = listed.groupBy("department_name", "budget").agg(
         F.try_divide(F.sum("_sum").cast("double"), F.sum("_n").cast("double")).alias("avg_performance"),
-        F.count_distinct("employee_id").alias("employee_count"),
+        F.sum("_heads").alias("employee_count"),
     )
     return out.where(F.col("avg_performance").isNotNull())
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starling.operators import reports as R
+from starling.operators import students
 from starling.operators.facts import latest_enrolments
+from starling.operators.rows import materialize
 from starling.plans.warehouse import Warehouse
+from starling.session import run_folder
 
 
 def grade_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,3 +116,38 @@ def course_clashes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per semester and pair of courses, how many students take both."""
     wh = Warehouse(spark, source_dir)
     return R.course_clashes(wh.academic_rows, wh.dim_date_unique)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per entry term, the share of students still active in each later term."""
+    wh = Warehouse(spark, source_dir)
+    return students.cohort_retention(wh.academic_rows, wh.dim_date_unique)
+
+
+def student_transcripts(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write one JSON transcript per student, by default to a new folder, and return them as written."""
+    wh = Warehouse(spark, source_dir)
+    transcripts = students.student_transcripts(wh.academic_rows, wh.dim_student, wh.dim_course)
+    path = target or run_folder(spark, "student_transcripts")
+    transcripts.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(transcripts.schema).json(path)
+
+
+def publish_research_extract(
+    spark: SparkSession, source_dir: str, target: str | None = None, key: bytes | None = None, k: int = 5
+) -> DataFrame:
+    """Write academic results for outside researchers, without names or ids, and return them.
+
+    Pseudonyms stay the same under the same secret ``key``; without one, each run draws its own.
+    """
+    wh = Warehouse(spark, source_dir)
+    facts = materialize(wh.academic_rows, "academic_rows")
+    secret = key or secrets.token_bytes(32)
+    extract = students.research_extract(facts, wh.dim_student, wh.dim_course, wh.dim_date_unique, secret, k)
+    return materialize(extract, "research_extract", target)
+
+
+def early_failure_warning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chance of failing for each enrolment of the latest term, learned from earlier terms."""
+    wh = Warehouse(spark, source_dir)
+    return students.early_failure_warning(wh.fact_academics, wh.dim_student, wh.dim_course, wh.dim_date_unique)

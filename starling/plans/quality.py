@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.operators.calendar import calendar_gaps as missing_days
-from starling.operators.facts import splittable
+from starling.operators.cleanse import dates_by_layout
+from starling.operators.facts import finance_fact_rows, splittable
 from starling.operators.feeds import duplicate_stats, late_arrivals, union_all, watermark_lag
 from starling.operators.hierarchy import manager_chains
 from starling.operators.integrity import check_constraints as constraint_counts
@@ -19,6 +20,9 @@ from starling.sources.warehouse_tables import check_domains as domain_counts
 
 FEEDS = [("enrolments", "enrolment_id", "loaded_at"), ("reviews", "review_id", "submitted_at"), ("ledger", "posting_id", "posted_at")]
 
+# The layouts of text dates in the extracts.
+DATE_LAYOUTS = ["YYYY-MM-DD", "YYYY-MM-DD hh:mm:ss", "MM/DD/YYYY"]
+
 
 def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Primary- and foreign-key violations of the warehouse as built, before loading."""
@@ -138,10 +142,22 @@ def check_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values of the built warehouse that are too long for their column, outside
     their value domain, or too large for their decimal type, per table and column."""
     wh = Warehouse(spark, source_dir)
-    tables = {**wh.dimensions(), "fact_academics": wh.academic_rows, "fact_hr_metrics": wh.hr_rows, "fact_finance": wh.finance_rows}
+    # Amounts are kept wide here: as stored amounts, those too large would stop the job instead of being counted.
+    finance = finance_fact_rows(wh.raw("ledger"), wh.dim_account, wh.dim_department, wh.dim_vendor, "decimal(20,2)")
+    tables = {**wh.dimensions(), "fact_academics": wh.academic_rows, "fact_hr_metrics": wh.hr_rows, "fact_finance": finance}
     return domain_counts(tables)
 
 
+def parse_dates_by_layout(spark: SparkSession, source_dir: str, layouts: list[str] | None = None) -> DataFrame:
+    """The date in each text date of the staff and student extracts, and the declared layout it fits.
+
+    Pass ``DD/MM/YYYY`` for day-first sources; the first layout that fits decides.
+    """
+    wh, wanted = Warehouse(spark, source_dir), layouts or DATE_LAYOUTS
+    staff = dates_by_layout(wh.raw("staff_raw"), "staff_raw", ["hire_date"], wanted)
+    return staff.unionByName(dates_by_layout(wh.raw("student_raw"), "student_raw", ["birth_date", "created_at"], wanted))
+
+
 def calendar_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days between the first and last staged calendar day that the calendar lacks."""
     return missing_days(Warehouse(spark, source_dir).dim_date)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starling.operators import reports as R
 from starling.operators.integrity import check_constraints, count_rows
+from starling.operators.rows import materialize
 from starling.plans.warehouse import Warehouse
 from starling.session import run_folder
 from starling.sources.warehouse_tables import load_table
@@ -94,7 +95,13 @@ def run_insights(spark: SparkSession, source_dir: str, selected: list[str] | Non
     chosen = ALL_GROUPS if selected is None else [g for g in selected if g in ALL_GROUPS]
     if not chosen:
         return spark.createDataFrame([], "report_group string, report_name string, rows bigint")
-    groups = report_groups(Warehouse(spark, source_dir))
+    wh = Warehouse(spark, source_dir)
+    # Facts that several of the reports read are derived once.
+    if {"academic", "instructor"} & set(chosen):
+        wh.academic_rows = materialize(wh.academic_rows, "academic_rows")
+    if "finance" in chosen:
+        wh.finance_rows = materialize(wh.finance_rows, "finance_rows")
+    groups = report_groups(wh)
     parts = [
         report.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
             F.lit(group).alias("report_group"), F.lit(name).alias("report_name"), "rows"

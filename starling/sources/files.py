@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,8 +39,11 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str] | None:
-    """Column names of a headed CSV folder; None when it holds no CSV part."""
+    """Column names of a headed CSV folder; None when it is missing or holds no CSV part.
+    Any other failure, such as a refused permission, is raised."""
     try:
         return spark.read.options(**_CSV_OPTIONS).csv(path).columns
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -1,8 +1,8 @@
 """The ten typed warehouse tables: declared schemas, creation and loading.
 
-Parquet tables do not enforce keys or lengths, so the declared string lengths
-and value domains are checked by ``check_domains`` and keys by
-``starling.operators.integrity.check_constraints`` before anything is loaded.
+Parquet tables do not enforce keys or lengths. Keys are checked by
+``starling.operators.integrity.check_constraints`` before anything is loaded;
+``check_domains`` reports on string lengths, value domains and precision.
 """
 
 from __future__ import annotations
