@@ -8,7 +8,8 @@
   running aggregate per business month, rewritten in full (it is small) at
   each batch.
 - ``stream_enrolment_merge``: each batch is upserted into a versioned
-  current-state table (latest loaded_at per enrolment).
+  current-state table (latest loaded_at per enrolment), of which only the
+  ranges of ids that the batch touches are rewritten.
 - ``stream_semester_grades``: per batch, the enrolments whose version
   changed are retracted from and re-added to per-semester running sums, so
   a correction replaces the grade it corrects without a full recount.
@@ -98,20 +99,26 @@ def stream_monthly_revenue_expense(spark: SparkSession, source_dir: str, target:
     return latest
 
 
-def _upsert_batch(state_root: str):
+def current_enrolments(spark: SparkSession, root: str, ids_per_range: int = snapshots.KEYS_PER_RANGE) -> snapshots.RangedTable:
+    """The current-state enrolment table under ``root``."""
+    return snapshots.RangedTable(spark, root, "enrolment_id", ids_per_range)
+
+
+def _upsert_batch(state: snapshots.RangedTable):
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = snapshots.read_before(spark, state_root, batch_id)
-        snapshots.write_version(merge_latest(current, batch, "enrolment_id", "loaded_at").select(*batch.columns), state_root, batch_id)
+        current = state.read_touched(batch, batch_id)
+        state.write(merge_latest(current, batch, "enrolment_id", "loaded_at").select(*batch.columns), batch_id)
 
     return upsert
 
 
-def run_enrolment_merge(wh: Warehouse, output: str, checkpoint: str, max_files_per_trigger: int | None = None):
+def run_enrolment_merge(
+    wh: Warehouse, output: str, checkpoint: str, max_files_per_trigger: int | None = None, ids_per_range: int = snapshots.KEYS_PER_RANGE
+):
     feed = read_staged_stream(wh.spark, wh.source_dir, "enrolments", max_files_per_trigger)
     query = (
         feed.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_batch(output))
+        .foreachBatch(_upsert_batch(current_enrolments(wh.spark, output, ids_per_range)))
         .trigger(availableNow=True)
         .start()
     )
@@ -124,14 +131,14 @@ def stream_enrolment_merge(spark: SparkSession, source_dir: str, target: str | N
     output, checkpoint = _folders(spark, "stream_enrolment_merge", target)
     wh = Warehouse(spark, source_dir)
     run_enrolment_merge(wh, output, checkpoint)
-    latest = snapshots.read_latest(spark, output)
+    latest = current_enrolments(spark, output).read()
     return latest if latest is not None else wh.raw("enrolments").limit(0)
 
 
 SEMESTER_STATE_SCHEMA = "semester string, grade_sum decimal(38,2), graded bigint"
 
 
-def _semester_batch(wh: Warehouse, state_root: str, totals_root: str):
+def _semester_batch(wh: Warehouse, state: snapshots.RangedTable, totals_root: str):
     students, courses, calendar = wh.dim_student, wh.dim_course, wh.dim_date
     days = wh.dim_date_unique.select("date_key", "semester")
 
@@ -143,7 +150,7 @@ def _semester_batch(wh: Warehouse, state_root: str, totals_root: str):
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = snapshots.read_before(spark, state_root, batch_id)
+        current = state.read_touched(batch, batch_id)
         incoming = keep_latest(batch, ["enrolment_id"], "loaded_at")
         if current is None:
             changed, replaced = incoming, None
@@ -164,16 +171,19 @@ def _semester_batch(wh: Warehouse, state_root: str, totals_root: str):
         )
         snapshots.write_version(totals, totals_root, batch_id)
         merged = merge_latest(current, batch, "enrolment_id", "loaded_at").select(*batch.columns)
-        snapshots.write_version(merged, state_root, batch_id)
+        state.write(merged, batch_id)
 
     return update
 
 
-def run_semester_grades(wh: Warehouse, output: str, checkpoint: str, max_files_per_trigger: int | None = None):
+def run_semester_grades(
+    wh: Warehouse, output: str, checkpoint: str, max_files_per_trigger: int | None = None, ids_per_range: int = snapshots.KEYS_PER_RANGE
+):
     feed = read_staged_stream(wh.spark, wh.source_dir, "enrolments", max_files_per_trigger)
+    state = current_enrolments(wh.spark, os.path.join(output, "enrolments"), ids_per_range)
     query = (
         feed.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(_semester_batch(wh, os.path.join(output, "enrolments"), os.path.join(output, "totals")))
+        .foreachBatch(_semester_batch(wh, state, os.path.join(output, "totals")))
         .trigger(availableNow=True)
         .start()
     )

@@ -10,6 +10,7 @@ from starling.plans.sql import query_sql
 from starling.plans.warehouse import Warehouse
 from starling.sources.warehouse_tables import table_schema
 from starling.streaming import jobs as streams
+from starling.streaming import snapshots
 from tests.compare import diff_rows, duck_connection
 from tests.conftest import data_dir
 
@@ -48,25 +49,51 @@ def test_finance_stream_survives_restart(spark, scratch_dir):
     assert diff_rows(actual, expected) == []
 
 
-def test_semester_and_merge_streams_over_batches(spark, scratch_dir):
+def test_semester_and_merge_streams_survive_restart(spark, scratch_dir):
     source = data_dir("sf0.001")
     staged = os.path.join(scratch_dir, "staged")
     folder, chunks = staged_copy_with_split_feed(source, staged, "enrolments", 3)
-    for i, chunk in enumerate(chunks):
-        pq.write_table(chunk, os.path.join(folder, f"part-{i}.parquet"))
-    wh = Warehouse(spark, staged)
-    out, cp = os.path.join(scratch_dir, "grades"), os.path.join(scratch_dir, "cp")
-    streams.run_semester_grades(wh, out, cp, max_files_per_trigger=1)
-    actual = [tuple(r) for r in streams.semester_grades_from(spark, out).collect()]
+    grades, merged = os.path.join(scratch_dir, "grades"), os.path.join(scratch_dir, "merged")
+    for arrived in (chunks[:2], [*chunks[2:], chunks[0]]):
+        for chunk in arrived:
+            pq.write_table(chunk, os.path.join(folder, f"part-{len(os.listdir(folder))}.parquet"))
+        wh = Warehouse(spark, staged)
+        streams.run_semester_grades(wh, grades, os.path.join(scratch_dir, "cp"), 1, ids_per_range=500)
+        streams.run_enrolment_merge(wh, merged, os.path.join(scratch_dir, "cp2"), 1, ids_per_range=500)
+    actual = [tuple(r) for r in streams.semester_grades_from(spark, grades).collect()]
     expected = duck_connection(source).execute(query_sql("stream_semester_grades")).fetchall()
     assert diff_rows(actual, expected) == []
-    merged_out, merged_cp = os.path.join(scratch_dir, "merged"), os.path.join(scratch_dir, "cp2")
-    streams.run_enrolment_merge(wh, merged_out, merged_cp, max_files_per_trigger=1)
-    from starling.streaming import snapshots
-
-    merged = [tuple(r) for r in snapshots.read_latest(spark, merged_out).collect()]
+    actual = [tuple(r) for r in streams.current_enrolments(spark, merged).read().collect()]
     expected = duck_connection(source).execute(query_sql("stream_enrolment_merge")).fetchall()
-    assert diff_rows(merged, expected) == []
+    assert diff_rows(actual, expected) == []
+
+
+def test_monthly_totals_over_batches_and_a_restart(spark, scratch_dir):
+    source = data_dir("sf0.001")
+    staged = os.path.join(scratch_dir, "staged")
+    folder, chunks = staged_copy_with_split_feed(source, staged, "ledger", 3)
+    out, cp = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "cp")
+    for arrived in (chunks[:2], [*chunks[2:], chunks[0]]):
+        for chunk in arrived:
+            pq.write_table(chunk, os.path.join(folder, f"part-{len(os.listdir(folder))}.parquet"))
+        streams.run_monthly_revenue_expense(Warehouse(spark, staged), out, cp, max_files_per_trigger=1)
+    actual = [tuple(r) for r in snapshots.read_latest(spark, out).collect()]
+    expected = duck_connection(source).execute(query_sql("stream_monthly_revenue_expense")).fetchall()
+    assert diff_rows(actual, expected) == []
+
+
+def test_only_touched_ranges_are_rewritten(spark, scratch_dir):
+    def ranges(version):
+        return {n for n in os.listdir(snapshots.version_path(scratch_dir, version)) if n.startswith("range=")}
+
+    table = snapshots.RangedTable(spark, scratch_dir, "id", width=10)
+    for version, ids in enumerate([[1, 11, 21, None], [12], [13], [14]]):
+        batch = spark.createDataFrame([(i, version) for i in ids], "id long, seen int")
+        current = table.read_touched(batch, version)
+        table.write(current.unionByName(batch) if current else batch, version)
+    assert [ranges(v) for v in range(4)] == [{"range=0", "range=2", "range=__HIVE_DEFAULT_PARTITION__"}, set(), {"range=1"}, {"range=1"}]
+    assert sorted(map(tuple, table.read().where("id is not null").collect())) == [(1, 0), (11, 0), (12, 1), (13, 2), (14, 3), (21, 0)]
+    assert table.read().where("id is null").count() == 1
 
 
 def test_extract_round_trip(spark, scratch_dir):
@@ -125,6 +152,4 @@ def test_merge_job_rerun_changes_nothing(spark, scratch_dir):
     first = facts.merge_enrolment_corrections(spark, source, root)
     again = facts.merge_enrolment_corrections(spark, source, root)
     assert sorted(first.collect()) == sorted(again.collect())
-    from starling.streaming import snapshots
-
     assert snapshots.committed_versions(spark, root) == [0, 1]
