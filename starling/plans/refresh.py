@@ -37,7 +37,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str |
     the previous warehouse stays as it was. Tables are written in load
     order, each overwritten as a whole.
     """
-    # Materialise the dimensions once so facts, counts, checks and writes share them.
+    # The dimensions are written once, so that facts, counts, checks and writes share them.
     wh = Warehouse(spark, source_dir).materialize_dimensions()
     built = {**wh.dimensions(), **wh.facts()}
     violations = check_constraints(built).groupBy("table_name").agg(F.sum("violations").cast("bigint").alias("violations"))
@@ -51,8 +51,6 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str |
         target = warehouse_dir or run_folder(spark, "warehouse")
         for name in LOAD_ORDER:
             load_table(built[name], name, target)
-    for name in wh.dimensions():
-        built[name].unpersist()
     return spark.createDataFrame(
         [(r["table_name"], r["rows"], r["violations"], clean) for r in summary],
         "table_name string, rows bigint, violations bigint, written boolean",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starling.operators import conform as C
 from starling.operators import facts as FX
+from starling.operators.rows import materialize
 from starling.sources.documents import flatten_department_docs
 from starling.sources.staging import read_staged
 
@@ -92,13 +93,10 @@ class Warehouse:
         return C.one_department_per_id(self.dim_department)
 
     def materialize_dimensions(self) -> "Warehouse":
-        """Keep the seven conformed dimensions in memory (spilling to disk) once
-        computed, so facts, checks and writes share one computation; a lost
-        block is recomputed from its lineage."""
-        from pyspark import StorageLevel
-
-        for name in ("dim_department", "dim_employee", "dim_student", "dim_course", "dim_account", "dim_vendor", "dim_date"):
-            self.__dict__[name] = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
+        """Write the seven conformed dimensions to the shared working folder once, so
+        that facts, checks and loads read them instead of deriving them again."""
+        for name in self.dimensions():
+            self.__dict__[name] = materialize(getattr(self, name), name)
         for derived in ("dim_date_unique", "departments_by_id", "academic_rows", "hr_rows", "finance_rows"):
             self.__dict__.pop(derived, None)
         return self
