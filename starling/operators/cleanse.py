@@ -142,26 +142,3 @@ def classify_code(df: DataFrame, col: str, bounds: list[tuple[int, str]], top: s
 def dedup_first(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Keep the first row per key by ``order``."""
     return keep_first(df, keys, order)
-
-
-def complete_cases(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Drop rows with a null in any of ``cols`` (default: every column)."""
-    return df.dropna(subset=cols)
-
-
-def filter_pattern(df: DataFrame, col: str, pattern: str) -> DataFrame:
-    """Rows whose ``col`` matches ``pattern`` (case-sensitive, null never matches);
-    all rows when none match."""
-    matched = df.where(F.col(col).rlike(pattern))
-    return df if matched.isEmpty() else matched
-
-
-def filter_period(dates: DataFrame, col: str, since: dt.date, months: list[int] | None = None) -> DataFrame:
-    """Rows of a ``yyyyMMdd`` key column on or after ``since`` (and in ``months``);
-    all rows when none qualify. Written on the integer key so it reaches the scan."""
-    key = F.col(col)
-    cond = key >= since.year * 10000 + since.month * 100 + since.day
-    if months:
-        cond = cond & ((key / 100).cast("int") % 100).isin(*months)
-    chosen = dates.where(cond)
-    return dates if chosen.isEmpty() else chosen

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from starling.functions.dates import date_of_key, season_of_month
 from starling.functions.text import strip_space
 
-SEASON_ORDER = {"Spring": 0, "Summer": 1, "Fall": 2}
 PASS_GRADE = 50
 
 
