@@ -38,6 +38,8 @@ END = 2
 RANKS = "byte_bpe_50k.tiktoken"
 #: How texts are split before byte pairs are merged; it belongs to the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Marks that are one token wherever they stand in a text; they belong to the vocabulary, too.
+SPECIAL = {"<|endoftext|>": 50256}
 ROUNDS = 200
 #: Parts of the pieces that the linear program may place before the rest is packed longest first.
 SHARES = (0.75, 0.5, 0.25)
@@ -50,7 +52,7 @@ def load_encoding(ranks_file: str):
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -70,7 +72,7 @@ def pieces(docs: DataFrame, doc_id: str, text: str, capacity: int, end: int, ran
         for batch in batches:
             owners, rows = [], []
             for i, value in enumerate(batch.column("text")):
-                ids = np.array([*encoding.encode_ordinary(value.as_py() or ""), end], "<u4")
+                ids = np.array([*encoding.encode(value.as_py() or "", allowed_special="all"), end], "<u4")
                 for k, (start, length) in enumerate(cut(len(ids), capacity)):
                     owners.append(i)
                     rows.append((k, start, length, crc32(ids[start : start + length].tobytes()), part, seen[length]))
