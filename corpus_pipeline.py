@@ -4,8 +4,8 @@ Each stage takes (spark, docs, source_dir), works on all that the stage before i
 returns the remaining documents with all their columns; the last one returns their token pieces.
 ``source_dir`` holds the tables ``labels`` and ``benchmark`` besides the documents.
 
-A document without an id is judged by quality and language, and stays in the stages that remove
-documents by their ids. Rows that share an id stay or go together.
+Every row is judged by itself: the stages that compare documents give each row a key of its own,
+so rows without an id, or with one that others have too, are kept or dropped like any other.
 """
 
 from __future__ import annotations
@@ -19,6 +19,13 @@ from starling.operators.rows import materialize
 
 #: A language must be at least this likely. Texts without a letter have no language at all.
 CLEAR_FROM = 0.5
+#: Column for the rows' own keys.
+ROW = "_row"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for each row, written once so that no later read changes it."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -36,16 +43,20 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of documents that nearly equal one another, keep the one with the smallest id."""
+    """Of documents that nearly equal one another, keep one row: the smallest id's, if any has an id."""
     bound_batches(spark)
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs)
+    groups = near_duplicates.near_duplicate_groups(keyed, doc_id=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    kept = groups.join(keyed.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first.alias("first"))
+    return keyed.join(kept.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that consist of benchmark passages to a notable part."""
-    found = decontamination.contamination(docs, table(spark, source_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs)
+    found = decontamination.contamination(keyed, table(spark, source_dir, "benchmark"), doc_id=ROW)
+    return keyed.join(found.where("contaminated").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
