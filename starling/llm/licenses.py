@@ -6,7 +6,8 @@ which the two texts line up. Pairs on one diagonal are votes for a match that st
 
 - A phrase is found where its diagonal has all of its pairs: its words stand consecutively.
 - A notice may be changed or cut a little: votes on diagonals up to ``DRIFT`` apart are put
-  together, and the match holds if the pairs found in its span cover enough of the notice.
+  together. With enough of them the span is compared with the notice: the match holds if pairs
+  that follow one another in both texts cover enough of the notice. Repeated words count once.
 
 Only the templates are broadcast; they are constants of this module or arguments. Null and
 empty texts have no words and no labels. A document is an id with a text: rows that repeat
@@ -66,6 +67,28 @@ def template_places(spark, phrases: dict[str, str], notices: dict[str, str]) ->
     return spark.createDataFrame(rows, "pair bigint, template int, label string, exact boolean, place int, pairs int")
 
 
+def longest_match(diagonals: list[dict], pairs: int, drift: int) -> int:
+    """Most places of a template of ``pairs`` pairs that a document has in the same order.
+
+    ``diagonals`` have ``first`` and the ``places`` found there. From one place to the next the
+    diagonal may change by ``drift``.
+    """
+    start = min(d["first"] for d in diagonals)
+    width = max(d["first"] for d in diagonals) - start + 1
+    found = np.zeros((pairs, width), bool)
+    for d in diagonals:
+        found[d["places"], d["first"] - start] = True
+    # best[p, drift + d]: the longest match that ends on diagonal d before place p
+    best = np.zeros((pairs + 1, width + 2 * drift), np.int32)
+    for p in range(pairs):
+        # on a later diagonal a place must lie further back to come first in the document as well
+        before = np.max([best[max(p - max(j, 0), 0), drift + j : drift + j + width] for j in range(-drift, drift + 1)], axis=0)
+        best[p + 1] = best[p]
+        own = best[p + 1, drift : drift + width]
+        np.maximum(own, np.where(found[p], before + 1, 0), out=own)
+    return int(best[-1].max())
+
+
 def _labels(kept: Column) -> Column:
     return F.array_join(F.array_sort(F.collect_set(F.when(kept, F.col("label")))), ",")
 
@@ -92,6 +115,10 @@ def license_matches(
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pairs))
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), lists], ["n_words", "pairs"])
 
+    @F.arrow_udf("int")
+    def in_order(diagonals: pa.Array, pairs: pa.Array) -> pa.Array:
+        return pa.array([d and longest_match(d, n, drift) for d, n in zip(diagonals.to_pylist(), pairs.to_pylist())], pa.int32())
+
     rows = (
         docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), hashed.asNondeterministic()(F.col(text)).alias("h"))
         .select("doc_id", "text_hash", "h.n_words", F.posexplode("h.pairs").alias("at", "pair"))
@@ -102,17 +129,22 @@ def license_matches(
     votes = (
         rows.join(templates, "pair")
         .groupBy(*document, "template", "label", "exact", "pairs", diagonal.alias("first"))
-        .agg(F.count_distinct("at").alias("votes"))
+        .agg(F.collect_set("place").alias("places"))
     )
     # Neighbouring diagonals of a notice are one match; those of a phrase stay apart.
     along = Window.partitionBy(*document, "template").orderBy("first")
     apart = F.coalesce(F.col("exact") | (F.col("first") - F.lag("first").over(along) > drift), F.lit(True))
     runs = votes.withColumn("run", F.sum(F.when(apart, 1).otherwise(0)).over(along))
+    needed = F.when(F.col("exact"), 1.0).when(F.col("template") < 0, 0.0).otherwise(least_cover)
+    notice = ~F.col("exact") & (F.col("template") >= 0)
+    cover = F.when(F.col("pairs") > 0, F.coalesce("ordered", "votes") / F.col("pairs")).otherwise(0.0)
     return (
         runs.groupBy(*document, "template", "label", "exact", "pairs", "run")
-        .agg(F.min("first").alias("first"), F.sum("votes").alias("votes"))
-        .withColumn("cover", F.when(F.col("pairs") > 0, F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))).otherwise(0.0))
-        .where(F.col("cover") >= F.when(F.col("exact"), 1.0).when(F.col("template") < 0, 0.0).otherwise(least_cover))
+        .agg(F.min("first").alias("first"), F.sum(F.size("places")).alias("votes"), F.collect_list(F.when(notice, F.struct("first", "places"))).alias("diagonals"))
+        .where(F.col("votes") >= needed * F.col("pairs"))
+        .withColumn("ordered", in_order(F.when(notice, F.col("diagonals")), "pairs"))
+        .withColumn("cover", cover)
+        .where(F.col("cover") >= needed)
         .select(*document, "label", "exact", F.greatest("first", F.lit(0)).alias("first"), "cover")
     )
 

@@ -192,6 +192,14 @@ def test_licence_phrases_are_counted_where_their_words_stand_together(spark):
     assert found[len(texts) - 1].labels == "bsd"
 
 
+def test_repeated_words_of_a_notice_are_no_notice(spark):
+    notice = next(text for text, label in licenses.NOTICES.items() if label == "mit").split()
+    changed = [*notice[:6], "and", "gladly", *notice[6:]]
+    texts = ["free of charge " * 6, " ".join(notice[8:] + notice[:8]), " ".join(changed), " ".join(notice), "of this software " * 500 + " ".join(notice)]
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(frame(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == ["", "", "mit", "mit", "mit"]
+
+
 def test_articles_lose_what_stands_around_them(spark):
     page = "<html><nav>Menu</nav><article><h1>T&eacute;st</h1><p>One <b>t</b>wo<p>Three<div class='ad'>Buy</div></article><footer>c</footer>"
     pages = {1: ("http://a/1", page), 2: ("http://a/2", None), 3: (None, "<p>a <"), 4: ("http://a/3", "<div>" * 3000 + "deep"), 5: ("http://b", "")}
