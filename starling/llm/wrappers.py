@@ -3,11 +3,14 @@
 A wrapper is a regular expression without alternatives over a host's tag streams. Each page is
 read as nested elements; neighbouring elements of the same kind fold into one repeated group,
 and text between tags is a slot. Pages of a host are aligned in turn: an element that one side
-lacks becomes optional, one that occurs several times becomes repeated. The wrapper tells which
-element holds the host's articles, also for pages that are too short or too broken to show it.
+lacks becomes optional, one that occurs several times becomes repeated. A slot keeps its text as
+long as all pages agree on it. Where they don't, the text varies, and the article is the element
+that holds most varying text. So the wrapper tells what belongs to a host's articles, also
+for pages that are too short or too broken to show it. Names of tags and classes are hints: they
+leave out small parts, never one with most of the varying text.
 
-Only distinct page shapes are aligned, in groups of at most ``GROUP`` and level by level, so a
-host with most of the pages costs no more in one task than any other.
+Pages are aligned in groups of at most ``GROUP`` and level by level, so a host with most of the
+pages costs no more in one task than any other.
 
 Null and empty pages have no text. Pages without an address or host share one wrapper. Broken
 markup is read as far as it goes: unclosed elements end with their parents, and an unfinished
@@ -18,10 +21,14 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
+from operator import add as plus
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,13 +45,21 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements whose content is not text.
 HIDDEN = "script|style|noscript|template|svg|textarea|title"
-#: Elements that never belong to an article.
+#: Pages that must agree on a text before it counts as constant.
+AGREED = 3
+#: Share of the varying text that an element needs to be the article.
+NEARLY = 0.5
+#: Headings that an article must not lose.
+TITLES = frozenset(("h1", "h2"))
+#: Elements that seldom belong to an article.
 ASIDE = frozenset("nav footer aside form button select dialog menu iframe object".split())
 ARTICLE = frozenset(("article", "main"))
 #: Words in class or id names of page parts around the article.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer header masthead menu nav navbar navigation newsletter notice notices popup promo promotion related share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Words that make a header one of the article.
+OWN_HEADER = frozenset(("article", "entry", "post", "story"))
 
 _TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:.*?</\1\s*>|.*\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/a-z][^>]*(?:>|\Z)|[^<]+|<""",
@@ -62,8 +77,10 @@ def element(tag: str, attributes: str) -> str:
 
 @lru_cache(1 << 14)
 def beside(kind: str) -> bool:
-    """Whether elements of this kind stand beside the article."""
+    """Whether the names of this kind suggest that it stands beside the article."""
     tag, *names = kind.split(" ")
+    if "header" in names and not OWN_HEADER.isdisjoint(names):
+        names.remove("header")
     return tag in ASIDE or (tag not in ARTICLE and tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(names))
 
 
@@ -100,97 +117,158 @@ def events(html: str) -> Iterator[tuple[str, str]]:
     yield from close(0)
 
 
+def runs(html: str) -> Iterator[tuple[str, str]]:
+    """``events`` without gaps: all text up to where a block begins or ends is one, blank text none."""
+    text: list[str] = []
+    for event, value in (*events(html), ("gap", "")):
+        if event == "text":
+            text.append(value)
+            continue
+        if text and (run := clean("".join(text))):
+            yield "text", run
+        text.clear()
+        if event != "gap":
+            yield event, value
+
+
+def digest(text: str) -> str:
+    return blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
+
+
 def shape(html: str) -> list:
-    """A page as a wrapper: nested [kind, fewest, most, parts], text slots having the kind ``#``."""
+    """A page as a wrapper: nested [kind, fewest, most, parts].
+
+    Text slots have the kind ``#`` and, for parts, [digest of the text or None if it varies, characters, pages].
+    """
     root: list = ["", 1, 1, []]
     path = [root]
-    for event, value in events(html):
+    for event, value in runs(html):
         if event == "open":
             path.append([value, 1, 1, []])
         elif event == "close":
             done = path.pop()
             add(path[-1][3], done)
-        elif event == "text" and not value.isspace():
-            add(path[-1][3], ["#", 1, 1, []])
+        else:
+            add(path[-1][3], ["#", 1, 1, [digest(value), len(value), 1]])
     return root
 
 
 def add(parts: list, part: list) -> None:
     """Append a part, or fold it into an equal neighbour as a repetition."""
     if parts and parts[-1][0] == part[0]:
-        last = parts[-1]
         # repetitions are told as one or many, so that longer pages don't have shapes of their own
-        parts[-1] = [part[0], 1, 2, align(last[3], part[3])]
+        parts[-1] = [part[0], 1, 2, inner(parts[-1], part, max)]
     else:
         parts.append(part)
 
 
-def align(left: list, right: list) -> list:
+def inner(left: list, right: list, pages: Callable[[int, int], int]) -> list:
+    """What two parts of one kind have in common; ``pages`` puts their numbers of pages together."""
+    if left[0] != "#":
+        return align(left[3], right[3], pages)
+    (text, chars, n), (other, more, m) = left[3], right[3]
+    return [text if text == other else None, chars + more, pages(n, m)]
+
+
+def align(left: list, right: list, pages: Callable[[int, int], int] = plus) -> list:
     """One sequence of parts that matches whatever either side matches."""
-    if left == right:
-        return left
     out: list = []
-    for what, a, b, c, d in SequenceMatcher(None, [p[0] for p in left], [p[0] for p in right], False).get_opcodes():
+    kinds, others = [p[0] for p in left], [p[0] for p in right]
+    same = [("equal", 0, len(left), 0, len(right))] if kinds == others else None
+    for what, a, b, c, d in same or SequenceMatcher(None, kinds, others, False).get_opcodes():
         if what == "equal":
-            out += [[p[0], min(p[1], q[1]), max(p[2], q[2]), align(p[3], q[3])] for p, q in zip(left[a:b], right[c:d])]
+            out += [[p[0], min(p[1], q[1]), max(p[2], q[2]), inner(p, q, pages)] for p, q in zip(left[a:b], right[c:d])]
         else:
             out += [[p[0], 0, *p[2:]] for p in [*left[a:b], *right[c:d]]]
     return out
 
 
-def article_paths(wrapper: list) -> list[str]:
-    """Where a host's articles are: paths of kinds, from the root on.
+class Layout(NamedTuple):
+    """What a host's pages are made of; elements are given by their paths of kinds from the root on."""
+
+    articles: frozenset[str]
+    aside: frozenset[str]
+    constant: frozenset[tuple[str, str]]  # element and digest of a text that all pages have there
 
-    Elements named as articles, or else the innermost element with at least half of the text slots
-    that are neither in links nor beside the article.
+
+def find_layout(wrapper: list) -> Layout:
+    """Where a host's articles are, and what in them isn't theirs.
+
+    Elements named as articles, if they hold most of the varying text outside the parts beside them,
+    or else the smallest element that holds most of it.
     """
-    named, slots = [], {}
+    slots: list[tuple[tuple[str, ...], list]] = []  # with all elements around them, the outermost first
+    repeated: set[str] = set()
 
-    def walk(part: list, path: str) -> int:
-        n = 0
+    def walk(part: list, around: tuple[str, ...]) -> None:
         for p in part[3]:
             if p[0] == "#":
-                n += p[2]
-            elif not beside(p[0]):
-                below = f"{path}/{p[0]}"
-                if p[0].split(" ")[0] in ARTICLE or " main" in p[0]:
-                    named.append(below)
-                n += walk(p, below) * p[2]
-        slots[path] = n
-        return n
+                slots.append((around, p[3]))
+            else:
+                below = f"{around[-1]}/{p[0]}"
+                if p[2] > 1:
+                    repeated.add(below)
+                walk(p, (*around, below))
+
+    walk(wrapper, ("",))
+    kind = lambda path: path.rpartition("/")[2]
+    tag = lambda path: kind(path).split(" ")[0]
+    agreed = lambda slot: slot[0] is not None and slot[2] >= AGREED
+
+    def weigh(chosen: list[tuple[tuple[str, ...], list]]) -> tuple[Counter, Counter]:
+        """Characters in each element, and those of titles."""
+        chars, titles = Counter(), Counter()
+        for around, slot in chosen:
+            title = any(tag(path) in TITLES for path in around)
+            for path in around:
+                chars[path] += slot[1]
+                titles[path] += slot[1] * title
+        return chars, titles
+
+    varying = [s for s in slots if not agreed(s[1])]
+    chars, _ = weigh(varying)
+    aside = frozenset(path for around, _ in slots for path in around if beside(kind(path)) and 2 * chars[path] <= chars[""])
+    own = [s for s in slots if aside.isdisjoint(s[0])]
+    constant = [s for s in own if agreed(s[1])]
+    if 2 * sum(slot[1] for _, slot in constant) >= sum(slot[1] for _, slot in own):
+        constant = []  # copies of one page agree on the article, too
+    else:
+        own = [s for s in own if not agreed(s[1])]
+    chars, titles = weigh(own)
+    found = Layout(frozenset(), aside, frozenset((around[-1], slot[0]) for around, slot in constant))
 
-    total = walk(wrapper, "")
-    outer = [p for p in named if not any(p.startswith(f"{q}/") for q in named)]
-    return outer or [max((path for path, n in slots.items() if 2 * n >= total), key=lambda path: path.count("/"))]
+    named = {next((path for path in around if tag(path) in ARTICLE), "") for around, _ in own} - {""}
+    if named and 2 * sum(chars[path] for path in named) >= chars[""]:
+        return found._replace(articles=frozenset(named))
+    holds = lambda path: chars[path] >= NEARLY * chars[""]
+    return found._replace(articles=frozenset([max(filter(holds, chars), key=lambda path: path.count("/"), default="")]))
 
 
 @lru_cache(1 << 10)
-def paths_of(wrapper: str) -> list[str]:
-    """``article_paths`` of a wrapper in JSON."""
-    return article_paths(json.loads(wrapper))
+def layout_of(wrapper: str) -> Layout:
+    """``find_layout`` of a wrapper in JSON."""
+    return find_layout(json.loads(wrapper))
 
 
-def main_text(html: str, paths: list[str]) -> str:
-    """The text of the elements at ``paths``, without what stands beside the article."""
-    path, skipped, parts = [""], 0, []
-    inside = [paths == [""]]
+def main_text(html: str, layout: Layout) -> str:
+    """The text of the host's article elements, without what stands beside it or is the same on all pages."""
+    path, skipped, inside = [""], 0, int("" in layout.articles)
+    article: list[str] = []
     everywhere: list[str] = []
-    for event, value in events(html):
+    for event, value in runs(html):
         if event == "open":
             path.append(f"{path[-1]}/{value}")
-            inside.append(inside[-1] or path[-1] in paths or value.split(" ")[0] in ARTICLE)
-            skipped += beside(value)
+            skipped += path[-1] in layout.aside
+            inside += path[-1] in layout.articles
         elif event == "close":
-            skipped -= beside(value)
+            skipped -= path[-1] in layout.aside
+            inside -= path[-1] in layout.articles
             path.pop()
-            inside.pop()
-        elif not skipped:
-            text = " " if event == "gap" else value
-            everywhere.append(text)
-            if inside[-1]:
-                parts.append(text)
-    text = clean("".join(parts))
-    return text or clean("".join(everywhere))  # a page that isn't built like its host's others
+        elif not skipped and not (layout.constant and (path[-1], digest(value)) in layout.constant):
+            everywhere.append(value)
+            if inside:
+                article.append(value)
+    return " ".join(article or everywhere)  # the latter if a page isn't built like its host's others
 
 
 def clean(text: str) -> str:
@@ -229,6 +307,6 @@ def extract_text(pages: DataFrame, *, page_id: str = "page_id", url: str = "url"
 
     @F.arrow_udf("string")
     def extract(html: pa.Array, wrapper: pa.Array) -> pa.Array:
-        return pa.array([main_text(x.as_py() or "", paths_of(w.as_py())) for x, w in zip(html, wrapper)], pa.string())
+        return pa.array([main_text(x.as_py() or "", layout_of(w.as_py())) for x, w in zip(html, wrapper)], pa.string())
 
     return pages.join(learn_wrappers(pages), "host").select("page_id", "url", extract("html", "wrapper").alias("text"))

@@ -207,6 +207,24 @@ def test_articles_lose_what_stands_around_them(spark):
     assert {r.page_id: r.text for r in found.collect()} == {1: "Tést One two Three", 2: "", 3: "a <", 4: "deep", 5: ""}
 
 
+def article_texts(pages):
+    """The texts of one host's pages."""
+    wrapper = ["", 1, 1, []]
+    for page in pages:
+        wrapper[3] = wrappers.align(wrapper[3], wrappers.shape(page)[3]) if wrapper[3] else wrappers.shape(page)[3]
+    return [wrappers.main_text(page, wrappers.find_layout(wrapper)) for page in pages]
+
+
+def test_a_small_article_tag_is_not_the_text():
+    pages = [f"<div><p>{t} {t} {t}</p><article>teaser {i}</article></div>" for i, t in enumerate(made_up_texts(5, 6))]
+    assert all(text.startswith(page[8:20]) for text, page in zip(article_texts(pages), pages))
+
+
+def test_copies_of_one_page_keep_their_article():
+    pages = [f"<p>The same long article on each of the pages</p><div>{i}</div>" for i in range(5)]
+    assert article_texts(pages) == ["The same long article on each of the pages"] * 5
+
+
 def test_languages_are_told_apart(spark):
     texts = {"en": "the thing that was there with them", "de": "der schöne ungeheure schatz und das licht", None: "zzz"}
     docs = spark.createDataFrame([(k, v) for k, v in texts.items()] * 5, "lang string, text string")
