@@ -5,7 +5,7 @@ read as nested elements; neighbouring elements of the same kind fold into one re
 and text between tags is a slot. Pages of a host are aligned in turn: an element that one side
 lacks becomes optional, one that occurs several times becomes repeated. A slot keeps its text as
 long as all pages agree on it. Where they don't, the text varies, and the article is the element
-that holds most varying text. So the wrapper tells what belongs to a host's articles, also
+that holds nearly all varying text. So the wrapper tells what belongs to a host's articles, also
 for pages that are too short or too broken to show it. Names of tags and classes are hints: they
 leave out small parts, never one with most of the varying text.
 
@@ -48,7 +48,7 @@ HIDDEN = "script|style|noscript|template|svg|textarea|title"
 #: Pages that must agree on a text before it counts as constant.
 AGREED = 3
 #: Share of the varying text that an element needs to be the article.
-NEARLY = 0.5
+NEARLY = 0.9
 #: Headings that an article must not lose.
 TITLES = frozenset(("h1", "h2"))
 #: Elements that seldom belong to an article.
@@ -195,7 +195,7 @@ def find_layout(wrapper: list) -> Layout:
     """Where a host's articles are, and what in them isn't theirs.
 
     Elements named as articles, if they hold most of the varying text outside the parts beside them,
-    or else the smallest element that holds most of it.
+    or else the smallest element that holds nearly all of it and all of its titles.
     """
     slots: list[tuple[tuple[str, ...], list]] = []  # with all elements around them, the outermost first
     repeated: set[str] = set()
@@ -240,7 +240,7 @@ def find_layout(wrapper: list) -> Layout:
     named = {next((path for path in around if tag(path) in ARTICLE), "") for around, _ in own} - {""}
     if named and 2 * sum(chars[path] for path in named) >= chars[""]:
         return found._replace(articles=frozenset(named))
-    holds = lambda path: chars[path] >= NEARLY * chars[""]
+    holds = lambda path: path not in repeated and chars[path] >= NEARLY * chars[""] and titles[path] == titles[""]
     return found._replace(articles=frozenset([max(filter(holds, chars), key=lambda path: path.count("/"), default="")]))
 
 
@@ -287,7 +287,7 @@ def learn_wrappers(pages: DataFrame, group: int = GROUP) -> DataFrame:
         for text in sorted(shapes.column("wrapper").to_pylist()):
             one = json.loads(text)
             merged = one if merged is None else [one[0], 1, 1, align(merged[3], one[3])]
-        return pa.table({"host": [key[0].as_py()], "wrapper": [json.dumps(merged)]})
+        return pa.table({"host": [key[0].as_py()["host"]], "wrapper": [json.dumps(merged)]})
 
     found = materialize(pages.select("host", shaped("html").alias("wrapper")).distinct(), "shapes")
     while True:
@@ -296,7 +296,8 @@ def learn_wrappers(pages: DataFrame, group: int = GROUP) -> DataFrame:
         if most <= 1:
             return found
         dealt = found.join(sizes, "host").withColumn("part", F.pmod(F.xxhash64("wrapper"), F.ceil(F.col("n") / group)))
-        merged = dealt.groupBy("host", "part").applyInArrow(merge, "host string, wrapper string")
+        # one key of both, or else rows dealt by host would stay together for the join's sake
+        merged = dealt.groupBy(F.struct("host", "part").alias("group")).applyInArrow(merge, "host string, wrapper string")
         found = materialize(merged, "wrappers")
 
 

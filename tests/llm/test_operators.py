@@ -215,6 +215,19 @@ def article_texts(pages):
     return [wrappers.main_text(page, wrappers.find_layout(wrapper)) for page in pages]
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "no-header", "post", "x"])
+def test_articles_without_a_tag_of_their_own_are_whole(name):
+    texts = made_up_texts(40, 4, longest=30)
+    pages, expected = [], []
+    for i in range(0, 40, 8):
+        title, one, two, *cells = texts[i : i + 8]
+        table = f"<table><tr><td>{cells[0]}<td>{cells[1]}</tr><tr><td>{cells[2]}<td>{cells[3]}</tr></table><ul><li>{cells[4]}<li>x</ul>"
+        head = f"<div class='article-header'><h1>{title}</h1></div>"
+        pages.append(f"<body><nav>Menu</nav><div class='{name}'>{head}<p>{one}<p>{two}{table}<div class='hint'>Write to us</div></div><p>All rights reserved</p></body>")
+        expected.append(" ".join([title, one, two, *cells, "x"]))
+    assert article_texts(pages) == expected
+
+
 def test_a_small_article_tag_is_not_the_text():
     pages = [f"<div><p>{t} {t} {t}</p><article>teaser {i}</article></div>" for i, t in enumerate(made_up_texts(5, 6))]
     assert all(text.startswith(page[8:20]) for text, page in zip(article_texts(pages), pages))
