@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import decontamination, languages, licenses, near_duplicates, neighbours, packing, quality, suffix_tree, warc, wrappers
+from starling.llm import decontamination, languages, licenses, near_duplicates, neighbours, packing, quality, suffix_tree, toxicity, variants, warc, wrappers
 
 #: From this probability on, a text counts as good.
 GOOD_FROM = 0.3
+#: From this probability on, a text counts as toxic.
+TOXIC_FROM = 0.7
 
 
 #: Bytes of a batch that goes to Python. By rows alone, a batch of long texts could fill a worker's memory.
@@ -102,3 +104,28 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share at least four fifths of their runs of four words."""
     return near_duplicates.near_duplicate_groups(table(spark, source_dir, "documents"), words=4)
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The probability of each document being toxic, learned from the labelled ones."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text", held_out(3, 1).alias("held_out"))
+    labels = table(spark, source_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.fit_toxicity(docs.where("not held_out"), labels)
+    found = docs.select("doc_id", "held_out", toxicity.find_passages(model, F.col("text")).alias("found"))
+    scored = found.select("doc_id", "held_out", toxicity.toxicity_score(model, F.col("found")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The corpus's longer words with the more usual spelling each may be a variant of.
+
+    One in 31 of a document's words loses a character first, as if mistyped.
+    """
+    docs = table(spark, source_dir, "documents")
+    runs = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(variants.LETTERS), 0)).alias("word"))
+    runs = runs.select("doc_id", variants.small_letters(F.col("word")).alias("word"))
+    runs = runs.withColumn("hash", F.crc32(F.concat(F.col("doc_id").cast("string"), F.lit(":"), "word")))
+    lost = (F.col("hash") % F.length("word")).cast("int")
+    mistyped = F.concat(F.col("word").substr(F.lit(1), lost), F.col("word").substr(lost + 2, F.length("word")))
+    runs = runs.select(F.when(F.col("hash") % 31 == 0, mistyped).otherwise(F.col("word")).alias("word"))
+    return variants.group_variants(variants.count_words(runs))

@@ -164,3 +164,16 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     for i in range(min(size, n)):
         out[: n - i] += words.hashes[i:] * factors[i]
     return mixed(out), whole
+
+
+def beginnings(words: Words, sizes: tuple[int, ...]) -> np.ndarray:
+    """For each of the ascending ``sizes``, the hash of every word's first bytes, or 0 where it has fewer."""
+    out = np.zeros((len(sizes), len(words.starts)), np.uint64)
+    sums = np.zeros(len(words.starts), np.uint64)
+    length, powers = words.ends - words.starts, _powers(sizes[-1])[0]
+    for i in range(sizes[-1]):
+        has = np.flatnonzero(length > i)
+        sums[has] += _VALUES[words.data[words.starts[has] + i]] * powers[i]
+        if i + 1 in sizes:
+            out[sizes.index(i + 1), has] = mixed(sums[has])
+    return out
