@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import decontamination, languages, licenses, near_duplicates, neighbours, packing, quality, suffix_tree, toxicity, variants, warc, wrappers
+from starling.llm import alignment, decontamination, languages, licenses, near_duplicates, neighbours, packing, quality, suffix_tree, toxicity, variants, warc, wrappers
 
 #: From this probability on, a text counts as good.
 GOOD_FROM = 0.3
@@ -106,6 +106,16 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(table(spark, source_dir, "documents"), words=4)
 
 
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in each document, and how usual these matches are in the corpus."""
+    docs = table(spark, source_dir, "documents")
+    pairs = alignment.count_pairs(docs)
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = alignment.align_texts(docs, pairs).withColumn("groups_sha256", groups).drop("groups")
+    found = alignment.add_rare_pairs(aligned, pairs)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The probability of each document being toxic, learned from the labelled ones."""
     docs = table(spark, source_dir, "documents").select("doc_id", "text", held_out(3, 1).alias("held_out"))

@@ -105,7 +105,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(column, texts) for column in zip(*rows)] if rows else [pa.array([], texts)] * 2, ["pivots", "prefix"])
 
     found = words.select("word", parts.asNondeterministic()("word").alias("parts"))
-    keyed = lambda side, name: found.select(F.explode(F.transform(f"parts.{side}", F.xxhash64)).alias("part"), F.col("word").alias(name))
+    keyed = lambda side, name: found.select(F.explode(F.transform(f"parts.{side}", lambda part: F.xxhash64(part))).alias("part"), F.col("word").alias(name))
     pairs = keyed("pivots", "a").join(keyed("prefix", "b"), "part").where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1))
     both = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair"))
     return both.select(F.col("pair.a").alias("word"), F.col("pair.b").alias("near")).distinct()
