@@ -185,22 +185,6 @@ def conform_calendar(raw: DataFrame) -> DataFrame:
     )
 
 
-def conform_dimensions(raw: dict[str, DataFrame], as_of: dt.date = AS_OF, seed: int = SEED) -> dict[str, DataFrame]:
-    """All seven conformed dimensions from the staged tables (by staged name)."""
-    from starling.sources.documents import flatten_department_docs
-
-    departments = flatten_department_docs(raw["department_docs"])
-    return {
-        "dim_department": conform_departments(departments, raw["staff_raw"]),
-        "dim_student": conform_students(raw["student_raw"], as_of, seed),
-        "dim_employee": conform_employees(raw["staff_raw"], departments, as_of, seed),
-        "dim_course": conform_courses(raw["course_raw"], seed),
-        "dim_account": conform_accounts(raw["account_raw"]),
-        "dim_vendor": conform_vendors(raw["vendor_raw"]),
-        "dim_date": conform_calendar(raw["calendar_raw"]),
-    }
-
-
 def one_department_per_id(departments: DataFrame) -> DataFrame:
     """One row per department id: the smallest stripped name and budget among its documents."""
     return departments.groupBy("department_id").agg(

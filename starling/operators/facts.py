@@ -65,7 +65,7 @@ def splittable(dimension: DataFrame) -> DataFrame:
 
 
 def academic_fact_rows(
-    enrolments: DataFrame, students: DataFrame, courses: DataFrame, calendar: DataFrame
+    enrolments: DataFrame, students: DataFrame, courses: DataFrame, calendar: DataFrame, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Academic facts (without record ids) from the enrolment feed.
 
@@ -75,11 +75,14 @@ def academic_fact_rows(
     the course and student joins are left to the planner, which broadcasts a
     side only when its measured size is under the broadcast threshold and
     otherwise sort-merge joins, splitting a hot key (see ``splittable``).
+    ``keep`` names feed columns to pass on with the facts.
     """
-    return academic_rules(latest_enrolments(enrolments), students, courses, calendar)
+    return academic_rules(latest_enrolments(enrolments), students, courses, calendar, keep)
 
 
-def academic_rules(current: DataFrame, students: DataFrame, courses: DataFrame, calendar: DataFrame) -> DataFrame:
+def academic_rules(
+    current: DataFrame, students: DataFrame, courses: DataFrame, calendar: DataFrame, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Academic facts for enrolment rows that are already one version per id."""
     days = one_day_per_key(calendar).select("date_key")
     joined = (
@@ -106,6 +109,7 @@ def academic_rules(current: DataFrame, students: DataFrame, courses: DataFrame,
         F.round(clamped, 1).cast("decimal(5,2)").alias("grade"),
         F.round(attendance, 1).cast("decimal(5,2)").alias("attendance_percent"),
         fee.cast("decimal(10,2)").alias("fee_paid"),
+        *keep,
     )
 
 
@@ -131,7 +135,11 @@ def hr_fact_rows(reviews: DataFrame, employees: DataFrame, as_of: dt.date = AS_O
     # Re-sent rows are copies, so the date window can run before the
     # deduplication and reach the Parquet scan as a pushed filter.
     recent = review_window(reviews, as_of)
-    chosen = one_per_key(reviews if recent.isEmpty() else recent, ["review_id"])
+    return hr_rules(one_per_key(reviews if recent.isEmpty() else recent, ["review_id"]), employees)
+
+
+def hr_rules(chosen: DataFrame, employees: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """HR facts (keyed by review_id) for reviews already chosen; ``keep`` names feed columns to pass on."""
     staff = employees.select(
         "employee_id",
         F.col("department_id").alias("_emp_department"),
@@ -157,6 +165,7 @@ def hr_fact_rows(reviews: DataFrame, employees: DataFrame, as_of: dt.date = AS_O
         "overtime_hours",
         "leave_days_taken",
         F.round(rating, 1).cast("decimal(3,2)").alias("performance_rating"),
+        *keep,
     )
 
 
@@ -166,7 +175,12 @@ def finance_window(ledger: DataFrame) -> DataFrame:
 
 
 def finance_rules(
-    postings: DataFrame, accounts: DataFrame, departments: DataFrame, vendors: DataFrame, amount_type: str = "decimal(15,2)"
+    postings: DataFrame,
+    accounts: DataFrame,
+    departments: DataFrame,
+    vendors: DataFrame,
+    amount_type: str = "decimal(15,2)",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Finance facts (keyed by posting_id) for postings already chosen.
 
@@ -175,6 +189,7 @@ def finance_rules(
     department list are small fixed tables and are broadcast; the vendor
     master grows with the data, so its join strategy is left to the planner.
     A wider ``amount_type`` keeps uplifted amounts that the stored type can't hold.
+    ``keep`` names feed columns to pass on with the facts.
     """
     depts = one_department_per_id(departments).select(
         "department_id", F.col("department_name").alias("_department_name")
@@ -204,6 +219,7 @@ def finance_rules(
         F.round(F.col("base_amount") * factor, 2).cast(amount_type).alias("amount"),
         description.alias("description"),
         F.concat(F.lit("REF"), F.col("ref_no").cast("string")).alias("reference_number"),
+        *keep,
     )
 
 

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starling.functions.draws import uniform
+
 # Primary key of each warehouse table.
 PRIMARY_KEYS = {
     "dim_student": "student_id",
@@ -57,15 +59,14 @@ def repair_fk_sentinel(df: DataFrame, col: str, parent: DataFrame, parent_col: s
 
 def repair_fk_reassign(df: DataFrame, col: str, parent: DataFrame, parent_col: str, key: str, seed: int, purpose: str) -> DataFrame:
     """A foreign key that is null or has no parent row becomes a parent key
-    drawn uniformly (hashed from ``seed``, ``purpose`` and the row's ``key``)."""
-    from starling.operators.pool import assign_from_numbered, number_pool
-
-    numbered, size = number_pool(parent, parent_col)
-    known = numbered.select(F.col(parent_col).alias("_k"), F.lit(True).alias("_has_parent"))
-    checked = df.join(known, F.col(col) == F.col("_k"), "left").drop("_k")
-    drawn = assign_from_numbered(checked, numbered, size, parent_col, "_drawn", seed, purpose, [key])
-    fixed = F.when(F.col("_has_parent"), F.col(col)).otherwise(F.col("_drawn")).cast(df.schema[col].dataType)
-    return drawn.select(*[fixed.alias(c) if c == col else F.col(c) for c in df.columns])
+    drawn uniformly (hashed from ``seed``, ``purpose`` and the row's ``key``).
+
+    For parents that are short lists by nature, such as departments: their keys become one
+    array in a scalar subquery, which runs only if a result needs ``col``.
+    """
+    keys = parent.agg(F.sort_array(F.collect_set(F.col(parent_col).cast(df.schema[col].dataType))).alias("keys")).scalar()
+    drawn = F.try_element_at(keys, (F.floor(uniform(seed, purpose, key) * F.size(keys)) + 1).cast("int"))
+    return df.withColumn(col, F.when(F.array_contains(keys, F.col(col)), F.col(col)).otherwise(drawn))
 
 
 VIOLATION_SCHEMA = "table_name string, rule string, column_name string, violations bigint"

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hmac
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,13 +61,16 @@ def student_transcripts(facts: DataFrame, students: DataFrame, courses: DataFram
 
 
 def keyed_pseudonym(c: str, key: bytes) -> Column:
-    """HMAC-SHA-256 of a value's text: steady under one key, and not to be traced back without it."""
-    if len(key) > 64:
-        raise ValueError("the key may hold at most 64 bytes")
-    padded = key.ljust(64, b"\0")
-    inner, outer = (F.lit(bytearray(b ^ pad for b in padded)) for pad in (0x36, 0x5C))
-    message = F.col(c).cast("string").cast("binary")
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message), 256))), 256)
+    """HMAC-SHA-256 of a value's text: steady under one key, and not to be traced back without it.
+
+    The key travels inside the function, as query plans and event logs would show a literal.
+    """
+
+    @F.arrow_udf("string")
+    def pseudonym(values: pa.Array) -> pa.Array:
+        return pa.array([v and hmac.new(key, v.encode(), "sha256").hexdigest() for v in values.to_pylist()], pa.string())
+
+    return pseudonym(F.col(c).cast("string"))
 
 
 def research_extract(

@@ -6,8 +6,8 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starling.operators import reach, students
 from starling.operators import reports as R
-from starling.operators import students
 from starling.operators.facts import latest_enrolments
 from starling.operators.rows import materialize
 from starling.plans.warehouse import Warehouse
@@ -151,3 +151,11 @@ def early_failure_warning(spark: SparkSession, source_dir: str) -> DataFrame:
     """The chance of failing for each enrolment of the latest term, learned from earlier terms."""
     wh = Warehouse(spark, source_dir)
     return students.early_failure_warning(wh.fact_academics, wh.dim_student, wh.dim_course, wh.dim_date_unique)
+
+
+def student_reach(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Different students each department reached over any span of terms, from summaries stored in ``folder``."""
+    wh = Warehouse(spark, source_dir)
+    folder = folder or run_folder(spark, "term_summaries")
+    reach.store_terms(reach.summarize_terms(wh.academic_rows, wh.dim_course, wh.dim_date_unique), folder)
+    return reach.student_reach(reach.stored_terms(spark, folder))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from starling.plans import academic, analytics, dimensions, extracts, facts, finance, people, quality, refresh
+from starling.plans import academic, analytics, dimensions, extracts, facts, finance, increments, people, quality, refresh
 from starling.streaming import jobs as streams
 
-_MODULES = [dimensions, extracts, facts, quality, refresh, academic, people, finance, analytics, streams]
+_MODULES = [dimensions, extracts, facts, increments, quality, refresh, academic, people, finance, analytics, streams]
 
 
 def jobs() -> dict:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starling.operators import conform as C
 from starling.operators import facts as FX
 from starling.operators.rows import materialize
-from starling.sources.documents import flatten_department_docs
+from starling.sources.documents import flatten_department_docs, select_fields
 from starling.sources.staging import read_staged
 
 
@@ -64,7 +64,8 @@ class Warehouse:
 
     @cached_property
     def dim_employee(self) -> DataFrame:
-        return C.conform_employees(self.raw("staff_raw"), self.department_docs_flat, self.as_of, self.seed)
+        departments = select_fields(self.raw("department_docs"), [("department_id", "bigint")])
+        return C.conform_employees(self.raw("staff_raw"), departments, self.as_of, self.seed)
 
     @cached_property
     def dim_course(self) -> DataFrame:

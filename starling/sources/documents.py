@@ -51,6 +51,11 @@ def flatten_documents(
     if strict and extra:
         raise ValueError(f"documents carry undeclared keys: {extra}")
     columns = declared + [(k, "string") for k in extra]
+    return select_fields(docs, columns, doc_col)
+
+
+def select_fields(docs: DataFrame, fields: list[tuple[str, str]], doc_col: str = "doc") -> DataFrame:
+    """One row per document with these (name, type) fields, found without looking at the documents first."""
     # Values as raw JSON text: numbers keep their exact digits until cast.
     values = F.from_json(F.col(doc_col), "map<string,string>")
     whole = {"bigint", "int"}  # stores may write a whole number as 36.0
@@ -59,7 +64,7 @@ def flatten_documents(
         text = F.try_element_at(values, F.lit(name))
         return (text.cast("decimal(38,6)") if dtype in whole else text).cast(dtype).alias(name)
 
-    return docs.select(*[field(name, dtype) for name, dtype in columns])
+    return docs.select(*[field(name, dtype) for name, dtype in fields])
 
 
 def flatten_department_docs(docs: DataFrame) -> DataFrame:

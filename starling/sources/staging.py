@@ -37,6 +37,7 @@ RAW_SCHEMAS = {
         "enrolment_id bigint, student_id bigint, course_id bigint, employee_id bigint, date_key int, "
         "base_grade decimal(7,3), attendance_delta decimal(7,3), discounted boolean, loaded_at timestamp"
     ),
+    "review_authors": "review_id bigint, reviewer_id bigint",
     "enrolment_status": "enrolment_id bigint, status string, changed_at timestamp",
     "reviews": (
         "review_id bigint, employee_id bigint, date_key int, base_rating decimal(5,3), overtime_hours decimal(5,2), "

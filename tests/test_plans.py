@@ -4,6 +4,7 @@ import pytest
 
 from starling.plans.catalog import jobs
 from starling.plans.warehouse import Warehouse
+from starling.plans import people
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "AggregateInPandas", "WindowInPandas")
@@ -36,3 +37,14 @@ def test_report_scans_read_only_needed_columns(spark):
     plan = physical_plan(jobs()["grade_by_semester"](spark, data_dir("sf0.001")))
     enrolment_scan = [line for line in plan.splitlines() if "enrolments.parquet" in line][0]
     assert "attendance_delta" not in enrolment_scan and "discounted" not in enrolment_scan
+
+
+def test_title_reports_start_no_job_for_departments(spark):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("planning", "planning")
+    try:
+        report = people.headcount_by_employment_type(spark, data_dir("sf0.001"))
+        assert not tracker.getJobIdsForGroup("planning")
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    assert "ubquery" not in physical_plan(report)

@@ -72,6 +72,15 @@ def test_small_groups_are_withheld(spark):
     assert {(name[r.pseudonym], r.program, r.gender, r.age_band) for r in publish(2)} == {(i, "P", "female", "16-20") for i in range(3)} | {(i, None, None, "56-60") for i in (4, 5)}
 
 
+def test_the_key_of_an_extract_is_in_no_plan(spark, capsys):
+    key = b"made up for this test"
+    spark.range(3).select(students.keyed_pseudonym("id", key)).explain("extended")
+    shown = capsys.readouterr().out
+    assert "Physical Plan" in shown
+    padded = [bytes(b ^ pad for b in key.ljust(64, b"\0")) for pad in (0, 0x36, 0x5C)]
+    assert not any(text in shown.lower() for k in (key, *padded) for text in (k[:8].hex(), k[:8].decode("latin1").lower()))
+
+
 def test_warnings_learn_from_earlier_terms_only(spark):
     rows = [(i, i % 50, 1 + i % 2, 1 + i % 3, 40 if i % 10 == 1 else 70) for i in range(600)]
     rows += [(1000 + i, i, 1 + i % 2, 4, 30) for i in range(60)] + [(2000, 1, 1, 4, None)]
