@@ -5,10 +5,12 @@ pieces, its first piece taking the remainder. What matters for packing is only h
 of each length there are: a table of at most ``capacity`` numbers. Over it the driver solves
 the configuration linear program, whose columns are all ways to fill one sequence:
 
-1. Multiplicative weights give each length a price, which rises while that length lags behind.
-2. Knapsack dynamic programming finds the fills with the highest price.
-3. They are used until the lag is made up, in whole sequences, and the prices are adjusted.
-4. What rounding leaves over is packed by taking the longest piece that still fits.
+1. Each length has a price. Knapsack dynamic programming finds the dearest fills, and every length
+   gets the dearest one that holds it, for its share of the pieces.
+2. Multiplicative weights lower the price of lengths that get used more than they occur and
+   raise the others', until the fills use all lengths as they occur. The mean prices are kept.
+3. Rounding: the longest piece left gets the dearest fill that the pieces left allow, as often
+   as they last. So the program's prices place every piece.
 
 The plan says which pieces of each length, counted from 0, go where. Pieces are numbered within
 their length on the executors, so the placing is a join-free lookup, whatever the corpus size.
@@ -18,10 +20,7 @@ Null and empty texts are one end mark. Columns besides id and text are ignored.
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 from zlib import crc32
 
@@ -31,28 +30,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starling.llm.tokens import RANKS, SPECIAL, encode, vocabulary_file
 from starling.operators.rows import materialize
 
 CAPACITY = 1024
 END = 2
-RANKS = "byte_bpe_50k.tiktoken"
-#: How texts are split before byte pairs are merged; it belongs to the vocabulary.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Marks that are one token wherever they stand in a text; they belong to the vocabulary, too.
-SPECIAL = {"<|endoftext|>": 50256}
-ROUNDS = 200
-#: Parts of the pieces that the linear program may place before the rest is packed longest first.
-SHARES = (0.75, 0.5, 0.25)
-
-
-@cache
-def load_encoding(ranks_file: str):
-    """The byte-pair encoding in a file of base64 tokens and their ranks."""
-    import tiktoken
-
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+ROUNDS = 150
+RATE = 0.1
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -67,12 +51,12 @@ def pieces(docs: DataFrame, doc_id: str, text: str, capacity: int, end: int, ran
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
+        ranks = vocabulary_file(ranks_file, RANKS)
         part, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             owners, rows = [], []
             for i, value in enumerate(batch.column("text")):
-                ids = np.array([*encoding.encode(value.as_py() or "", allowed_special="all"), end], "<u4")
+                ids = np.append(encode(value.as_py() or "", ranks, tuple(SPECIAL)), end).astype("<u4")
                 for k, (start, length) in enumerate(cut(len(ids), capacity)):
                     owners.append(i)
                     rows.append((k, start, length, crc32(ids[start : start + length].tobytes()), part, seen[length]))
@@ -84,90 +68,73 @@ def pieces(docs: DataFrame, doc_id: str, text: str, capacity: int, end: int, ran
     return docs.mapInArrow(tokenize, f"doc_id {kind}, piece bigint, start bigint, length bigint, ids_crc32 bigint, part bigint, place bigint")
 
 
-def best_choices(price: np.ndarray, capacity: int) -> np.ndarray:
-    """For each room, the first length of its fill with the highest total price (0: leave it empty).
+def dearest_fills(price: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each room, the highest total price of a fill and the first length of that fill (0: leave it empty).
 
-    Take a length, subtract it from the room and look again: that is the whole fill.
+    Take a length, subtract it from the room and look again: that is the whole fill. On ties it is the longest.
     """
     lengths = np.flatnonzero(price > 0)
     value, choice = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    for room in range(1, capacity + 1):
+    for room in range(int(lengths[0]) if len(lengths) else capacity + 1, capacity + 1):
         fits = lengths[: np.searchsorted(lengths, room, "right")]
-        if len(fits):
-            total = price[fits] + value[room - fits]
-            k = int(total.argmax())
-            value[room], choice[room] = total[k], fits[k]
-    return choice
-
-
-def longest_first(left: np.ndarray, capacity: int) -> np.ndarray:
-    """A fill that takes, again and again, the longest piece left that fits."""
-    fill, room, left = [], capacity, left.copy()
-    while (fits := np.flatnonzero(left[: room + 1])).size:
-        length = int(fits[-1])
-        take = min(int(left[length]), room // length)
-        fill += [length] * take
-        left[length] -= take
-        room -= take * length
-    return np.array(fill, np.int64)
-
-
-class Stock:
-    """Pieces left of each length, and the fills that took the others."""
-
-    def __init__(self, counts: np.ndarray):
-        self.left = counts.astype(np.int64).copy()
-        self.fills: list[tuple[np.ndarray, int]] = []
-
-    def use(self, fill: np.ndarray, most: int | None = None) -> None:
-        """Fill sequences this way until a length runs short, ``most`` times at most."""
-        lengths, each = np.unique(fill, return_counts=True)
-        times = int((self.left[lengths] // each).min())
-        times = times if most is None else min(times, most)
-        if times > 0:
-            self.left[lengths] -= times * each
-            self.fills.append((fill, times))
-
-    @property
-    def sequences(self) -> int:
-        return sum(times for _, times in self.fills)
+        total = price[fits] + value[room - fits]
+        k = len(total) - 1 - int(total[::-1].argmax())
+        value[room], choice[room] = total[k], fits[k]
+    return value, choice
 
 
-def solve(counts: np.ndarray, capacity: int, share: float, rounds: int = ROUNDS, at_once: int = 20, rate: float = 0.03) -> Stock:
-    """Pack ``share`` of all pieces by the linear program and the rest longest first.
-
-    After each round every length should have given the same part of its pieces. Those that lag
-    gain price, and the ``at_once`` that lag most each get the dearest fill that holds them.
-    """
-    stock = Stock(counts)
-    if counts[capacity]:
-        stock.use(np.array([capacity]))
-    first, sizes = stock.left.copy(), np.arange(capacity + 1)
-    some, price = np.flatnonzero(first), np.ones(capacity + 1)
+def learn_prices(counts: np.ndarray, capacity: int, rounds: int = ROUNDS, rate: float = RATE) -> np.ndarray:
+    """What a piece of each length is worth, as a part of a sequence."""
+    some, sizes = np.flatnonzero(counts), np.arange(capacity + 1)
+    share = counts / max(1, counts.sum())
+    weight, mean = (counts > 0).astype(float), np.zeros(capacity + 1)
     for k in range(rounds if len(some) else 0):
-        due = share * (k + 1) / rounds
-        lag = np.zeros(capacity + 1)
-        lag[some] = due - 1 + stock.left[some] / first[some]
-        price *= np.exp(rate * lag)
-        choice = best_choices(np.where(stock.left > 0, sizes * price, 0), capacity)
-        for length in np.argsort(-lag, kind="stable")[:at_once].tolist():
-            if (times := int(lag[length] * first[length])) > 0:
-                fill, room = [length], capacity - length
-                while choice[room]:
-                    fill.append(int(choice[room]))
-                    room -= fill[-1]
-                stock.use(np.array(fill), times)
-    while stock.left.any():
-        stock.use(longest_first(stock.left, capacity))
-    return stock
-
-
-def plan_fills(counts: np.ndarray, capacity: int = CAPACITY, shares: tuple[float, ...] = SHARES) -> list[tuple[np.ndarray, int]]:
-    """Fills and how often each is used, together taking ``counts[l]`` pieces of each length ``l``.
-
-    The program's solution is rounded at several points; the rounding with the fewest sequences is taken.
-    """
-    return min((solve(counts, capacity, share) for share in shares), key=lambda stock: stock.sequences).fills
+        value, choice = dearest_fills(sizes * weight, capacity)
+        used = share.copy()
+        for length in some.tolist():
+            room = capacity - length
+            while choice[room]:
+                used[choice[room]] += share[length]
+                room -= choice[room]
+        surplus = np.log(np.maximum(used[some] / used.sum() / share[some], 1e-3))
+        weight[some] *= np.exp(-rate / np.sqrt(k + 1) * np.clip(surplus, -2, 2))
+        weight *= capacity / value[capacity]
+        mean += weight
+    return sizes * mean / capacity / max(1, rounds)
+
+
+def dearest_left(first: int, price: np.ndarray, value: np.ndarray, left: np.ndarray, capacity: int) -> list[int]:
+    """The dearest fill that begins with ``first`` and takes no more pieces of a length than are left."""
+    fill, room = [first], capacity - first
+    while room:
+        fits = np.flatnonzero(left[: room + 1])
+        total = price[fits] + value[room - fits]
+        for length in set(fill):  # those that this fill has used up
+            if length <= room and left[length] <= fill.count(length):
+                total[fits == length] = -1
+        if not len(total) or total.max() < 0:
+            break
+        fill.append(int(fits[len(total) - 1 - int(total[::-1].argmax())]))
+        room -= fill[-1]
+    return fill
+
+
+def plan_fills(counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[np.ndarray, int]]:
+    """Fills and how often each is used, together taking ``counts[l]`` pieces of each length ``l``."""
+    left, fills = counts.astype(np.int64).copy(), []
+    price = learn_prices(np.append(left[:capacity], 0), capacity)
+    value = None
+    while left.any():
+        longest = int(np.flatnonzero(left)[-1])
+        fill = dearest_left(longest, price, value, left, capacity) if value is not None else []
+        if not fill or price[fill[1:]].sum() < value[capacity - longest] - 1e-9:  # prices of lengths that have run out
+            value, _ = dearest_fills(np.where(left > 0, price, 0), capacity)
+            fill = dearest_left(longest, price, value, left, capacity)
+        lengths, each = np.unique(fill, return_counts=True)
+        times = int((left[lengths] // each).min())
+        left[lengths] -= times * each
+        fills.append((np.array(fill), times))
+    return fills
 
 
 class Places(NamedTuple):

@@ -1,6 +1,7 @@
 """The corpus jobs over small tables, against plain versions of their rules."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -10,8 +11,9 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from starling.llm import alignment, jobs, tokens, variants
+from starling.llm import alignment, jobs, packing, tokens, variants
 from starling.llm.toxicity import passages
+from tests.conftest import data_dir
 
 #: Null, empty and blank texts, a text with the mark for spaces, one with marks of the vocabularies, and letters of several bytes.
 ODD = [None, "", " ", "  \n\n ", "a▁b", "<s> </s> <0x0A> <|endoftext|>", "Ünïcödé 漢字 🙂🙂", "word", "word"]
@@ -200,3 +202,40 @@ def test_new_jobs_take_empty_tables(spark, scratch_dir):
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(os.path.join(scratch_dir, "labels.parquet"))
     for job in (jobs.aligned_tokens, jobs.spelling_variants, jobs.toxic_documents):
         assert job(spark, scratch_dir).collect() == []
+
+
+def longest_first(counts, capacity=1024):
+    """Sequences needed if each takes, again and again, the longest piece left that fits."""
+    left, sequences = counts.copy(), 0
+    while left.any():
+        fill, room, free = [], capacity, left.copy()
+        while (fits := np.flatnonzero(free[: room + 1])).size:
+            fill.append(int(fits[-1]))
+            free[fill[-1]] -= 1
+            room -= fill[-1]
+        lengths, each = np.unique(fill, return_counts=True)
+        times = int((left[lengths] // each).min())
+        left[lengths] -= times * each
+        sequences += times
+    return sequences
+
+
+def test_planned_fills_need_no_more_sequences_than_longest_first(spark):
+    docs = jobs.table(spark, data_dir("sf0.01"), "documents")
+    counts = np.zeros(1025, np.int64)
+    for r in packing.pieces(docs, "doc_id", "text", 1024, 2, None).groupBy("length").count().collect():
+        counts[r.length] = r["count"]
+    for times in (1, 25, 100):
+        fills = packing.plan_fills(counts * times)
+        placed = np.zeros(1025, np.int64)
+        for fill, n in fills:
+            assert fill.sum() <= 1024
+            np.add.at(placed, fill, n)
+        assert np.array_equal(placed, counts * times)
+        least = math.ceil((counts * times) @ np.arange(1025) / 1024)
+        assert least <= sum(n for _, n in fills) <= min(longest_first(counts * times), 1.002 * least)
+
+
+def test_prices_beat_longest_first_where_few_fills_are_full():
+    counts = np.bincount([500, 400, 124, 300], [50, 77, 13, 200], 1025).astype(np.int64)
+    assert sum(n for _, n in packing.plan_fills(counts)) < 0.93 * longest_first(counts)

@@ -113,7 +113,7 @@ def test_packed_pieces_cover_all_tokens_without_gaps(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [*ODD, *made_up_texts(60), "long text " * 700, "<|endoftext|>", "a<|endoftext|>b <|endoftext|> c"]
+    texts = [*ODD, *made_up_texts(60), "long text " * 700, "<|endoftext|>", "a<|endoftext|>b <|endoftext|> c", " " * 1_100_000 + "x"]
     found = packing.pack_documents(frame(spark, texts)).collect()
     for i, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
