@@ -5,7 +5,8 @@ looked up in them, and each hit is compared word by word with the n-gram it stan
 
 The broadcast is bounded: a benchmark is taken in blocks of at most ``BLOCK_CHARS``
 characters, each of which makes one pass over the documents. The usual benchmark is one
-block and needs no shuffle; with more, the passes' hits are put together by document id.
+block and needs no shuffle; with more, the passes' hits are put together by a key that each
+row gets first, so ids may repeat or be null.
 
 Null and empty texts have no words, no hits and count as clean. Repeated items, and items
 that share passages, are each reported. Columns besides the named ones are ignored.
@@ -14,6 +15,7 @@ that share passages, are each reported. Columns besides the named ones are ignor
 from __future__ import annotations
 
 import math
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starling.llm.words import ALPHANUMERIC, in_parts, split_words, windows
+from starling.operators.rows import materialize
 
 WINDOW = 13
-BLOCK_CHARS = 20_000_000
+#: A block's n-grams take about 160 bytes a character on the driver and 16 in each worker.
+BLOCK_CHARS = 2_000_000
 #: A document is contaminated if at least one in so many of its words is a benchmark word.
 ONE_IN = 20
 HITS = "struct<n_words: bigint, spans: array<struct<first: bigint, last: bigint>>, items: array<string>>"
@@ -147,20 +151,19 @@ def contamination(
 ) -> DataFrame:
     """Per document: id, n_words, n_hit, spans (words, end excluded), items, contaminated."""
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    passes = [
-        find_passages(docs, block, window=window).select("doc_id", "hits")
-        for block in benchmark_blocks(benchmark, item_id, text, block_chars)
-    ]
-    found = passes[0]
-    if len(passes) > 1:
-        for other in passes[1:]:
-            found = found.unionByName(other)
+    blocks = benchmark_blocks(benchmark, item_id, text, block_chars)
+    if len(blocks) == 1:
+        found = find_passages(docs, blocks[0], window=window)
+    else:
+        docs = materialize(docs.withColumn("row", F.monotonically_increasing_id()), "keyed")
+        passes = [find_passages(docs, block, window=window).select("row", "doc_id", "hits") for block in blocks]
 
         @F.arrow_udf("array<struct<first: bigint, last: bigint>>")
         def merge(spans: pa.Array) -> pa.Array:
             return pa.array([merged([(s["first"], s["last"]) for s in x]) for x in spans.to_pylist()], spans.type)
 
-        found = found.groupBy("doc_id").agg(
+        found = reduce(DataFrame.unionByName, passes).groupBy("row").agg(
+            F.first("doc_id").alias("doc_id"),
             F.max("hits.n_words").alias("n_words"),
             F.flatten(F.collect_list("hits.spans")).alias("spans"),
             F.array_distinct(F.flatten(F.collect_list("hits.items"))).alias("items"),

@@ -7,10 +7,12 @@ lacks becomes optional, one that occurs several times becomes repeated. A slot k
 long as all pages agree on it. Where they don't, the text varies, and the article is the element
 that holds nearly all varying text. So the wrapper tells what belongs to a host's articles, also
 for pages that are too short or too broken to show it. Names of tags and classes are hints: they
-leave out small parts, never one with most of the varying text.
+leave out small parts, never one with most of the varying text. Texts that all pages share go only
+if the box around them holds nothing else: a notice, not a subheading or a closing line.
 
 Pages are aligned in groups of at most ``GROUP`` and level by level, so a host with most of the
-pages costs no more in one task than any other.
+pages costs no more in one task than any other. A wrapper keeps its ``PARTS`` parts with most text.
+Pages lose nothing by that: what their wrapper doesn't know is judged by its names alone.
 
 Null and empty pages have no text. Pages without an address or host share one wrapper. Broken
 markup is read as far as it goes: unclosed elements end with their parents, and an unfinished
@@ -51,6 +53,10 @@ AGREED = 3
 NEARLY = 0.9
 #: Headings that an article must not lose.
 TITLES = frozenset(("h1", "h2"))
+#: Parts of a wrapper, at most (nearly).
+PARTS = 2000
+#: Elements that are text themselves, not boxes around it.
+PLAIN = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd th td tr thead tbody tfoot caption figcaption blockquote pre hgroup address summary".split())
 #: Elements that seldom belong to an article.
 ASIDE = frozenset("nav footer aside form button select dialog menu iframe object".split())
 ARTICLE = frozenset(("article", "main"))
@@ -183,12 +189,34 @@ def align(left: list, right: list, pages: Callable[[int, int], int] = plus) -> l
     return out
 
 
+def weigh_parts(part: list, weights: list[int]) -> int:
+    """Characters in a part. Those of all parts in it are added to ``weights``."""
+    weight = part[3][1] if part[0] == "#" else sum(weigh_parts(p, weights) for p in part[3])
+    weights.append(weight)
+    return weight
+
+
+def trim(wrapper: list, most: int = PARTS) -> list:
+    """The wrapper without its lightest parts, if it has more than ``most``; a part never outlives the one around it."""
+    weights: list[int] = []
+    weigh_parts(wrapper, weights)
+    if len(weights) <= most:
+        return wrapper
+    least = sorted(weights, reverse=True)[most]
+
+    def keep(part: list) -> list:
+        return part if part[0] == "#" else [*part[:3], [keep(p) for p in part[3] if weigh_parts(p, []) > least]]
+
+    return keep(wrapper)
+
+
 class Layout(NamedTuple):
     """What a host's pages are made of; elements are given by their paths of kinds from the root on."""
 
     articles: frozenset[str]
     aside: frozenset[str]
     constant: frozenset[tuple[str, str]]  # element and digest of a text that all pages have there
+    known: frozenset[str]  # all elements
 
 
 def find_layout(wrapper: list) -> Layout:
@@ -235,7 +263,9 @@ def find_layout(wrapper: list) -> Layout:
     else:
         own = [s for s in own if not agreed(s[1])]
     chars, titles = weigh(own)
-    found = Layout(frozenset(), aside, frozenset((around[-1], slot[0]) for around, slot in constant))
+    box = lambda around: next((path for path in reversed(around) if tag(path) not in PLAIN), "")
+    alone = frozenset((around[-1], slot[0]) for around, slot in constant if not chars[box(around)])
+    found = Layout(frozenset(), aside, alone, frozenset(path for around, _ in slots for path in around))
 
     named = {next((path for path in around if tag(path) in ARTICLE), "") for around, _ in own} - {""}
     if named and 2 * sum(chars[path] for path in named) >= chars[""]:
@@ -253,15 +283,16 @@ def layout_of(wrapper: str) -> Layout:
 def main_text(html: str, layout: Layout) -> str:
     """The text of the host's article elements, without what stands beside it or is the same on all pages."""
     path, skipped, inside = [""], 0, int("" in layout.articles)
+    out = lambda path, kind: path in layout.aside or (path not in layout.known and beside(kind))
     article: list[str] = []
     everywhere: list[str] = []
     for event, value in runs(html):
         if event == "open":
             path.append(f"{path[-1]}/{value}")
-            skipped += path[-1] in layout.aside
+            skipped += out(path[-1], value)
             inside += path[-1] in layout.articles
         elif event == "close":
-            skipped -= path[-1] in layout.aside
+            skipped -= out(path[-1], value)
             inside -= path[-1] in layout.articles
             path.pop()
         elif not skipped and not (layout.constant and (path[-1], digest(value)) in layout.constant):
@@ -280,13 +311,13 @@ def learn_wrappers(pages: DataFrame, group: int = GROUP) -> DataFrame:
 
     @F.arrow_udf("string")
     def shaped(html: pa.Array) -> pa.Array:
-        return pa.array([json.dumps(shape(x.as_py() or "")) for x in html])
+        return pa.array([json.dumps(trim(shape(x.as_py() or ""))) for x in html])
 
     def merge(key: tuple, shapes: pa.Table) -> pa.Table:
         merged = None
         for text in sorted(shapes.column("wrapper").to_pylist()):
             one = json.loads(text)
-            merged = one if merged is None else [one[0], 1, 1, align(merged[3], one[3])]
+            merged = one if merged is None else trim([one[0], 1, 1, align(merged[3], one[3])])
         return pa.table({"host": [key[0].as_py()["host"]], "wrapper": [json.dumps(merged)]})
 
     found = materialize(pages.select("host", shaped("html").alias("wrapper")).distinct(), "shapes")

@@ -66,6 +66,16 @@ def test_benchmark_words_are_those_in_any_window(spark, block_chars):
         assert (r.n_words, r.n_hit, set(r["items"]), r.contaminated) == (len(own), len(hit), seen, bool(hit) and 20 * len(hit) >= len(own))
 
 
+@pytest.mark.parametrize("block_chars", [10**6, 50])
+def test_rows_that_share_an_id_are_judged_one_by_one(spark, block_chars):
+    passage = " ".join(f"w{i}" for i in range(20))
+    benchmark = spark.createDataFrame([(i, f"{passage} {i}") for i in range(6)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, passage), (1, "clean"), (None, passage), (None, "clean"), (None, None)], "doc_id long, text string")
+    found = decontamination.contamination(docs, benchmark, block_chars=block_chars).collect()
+    expected = [(None, 0, False), (None, 1, False), (None, 20, True), (1, 1, False), (1, 20, True)]
+    assert sorted(((r.doc_id, r.n_words, r.contaminated) for r in found), key=lambda r: (r[0] or 0, r[1])) == expected
+
+
 def test_passages_are_cut_out_of_texts(spark):
     docs = spark.createDataFrame([("A, b c. D!", [(1, 3)]), (None, []), ("é", [])], "text string, spans array<struct<first: long, last: long>>")
     assert [r.text for r in decontamination.without_passages(docs).collect()] == ["A, . D!", None, "é"]
@@ -228,6 +238,36 @@ def test_articles_without_a_tag_of_their_own_are_whole(name):
     assert article_texts(pages) == expected
 
 
+@pytest.mark.parametrize("n", [1, 2, 3, 50])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_what_all_articles_share_stays_in_them(n, tag):
+    pages, expected = [], []
+    for title, one, two, cell in zip(*[iter(made_up_texts(4 * n, 8, longest=30))] * 4):
+        table = f"<table><thead><tr><th>Name<th>Value</thead><tr><td>{cell}<td>1</table>"
+        text = f"<h1>{title}</h1><h2>Method</h2><p>{one}</p><h2>Results</h2>{table}<dl><dt>Note<dd>{two}</dl><p>Thank you for reading"
+        menu = "<ul class=menu><li>Home<li>News</ul><nav>More</nav>"
+        pages.append(f"<body>{menu}<{tag}>{text}<div class=notice>We use cookies</div></{tag}><footer>Imprint</footer></body>")
+        expected.append(f"{title} Method {one} Results Name Value {cell} 1 Note {two} Thank you for reading")
+    assert article_texts(pages) == expected
+
+
+def test_wrappers_of_unlike_pages_stay_small_and_lose_no_text():
+    rng, pages, expected = random.Random(7), [], []
+    for text in made_up_texts(150, 9):
+        words, html = text.split(), ""
+        for word in words:
+            kind = rng.choice(["div", "section", "h2"])
+            html += f"<{kind} class='{''.join(rng.choices('abcdefgh', k=6))}'>{word}</{kind}>"
+        pages.append(f"<nav>Menu</nav><article>{html}<div class=sidebar>Buy</div></article>")
+        expected.append(" ".join(words))
+    wrapper = ["", 1, 1, []]
+    for page in pages:
+        wrapper = wrappers.trim(["", 1, 1, wrappers.align(wrapper[3], wrappers.shape(page)[3])])
+        assert len(str(wrapper)) < 200_000
+    layout = wrappers.find_layout(wrapper)
+    assert [wrappers.main_text(page, layout) for page in pages] == expected
+
+
 def test_a_small_article_tag_is_not_the_text():
     pages = [f"<div><p>{t} {t} {t}</p><article>teaser {i}</article></div>" for i, t in enumerate(made_up_texts(5, 6))]
     assert all(text.startswith(page[8:20]) for text, page in zip(article_texts(pages), pages))
