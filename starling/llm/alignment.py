@@ -262,7 +262,7 @@ def align_texts(
     best = np.zeros(len(load(files)[1].tokens), np.int64)
     for row in pairs.groupBy("second").agg(F.max("n").alias("n")).collect():  # one row for each id at most
         best[row.second] = row.n
-    keys, n = most_frequent(pairs, FREQUENT)
+    keys, n = most_frequent(pairs, FREQUENT, "n")
     made = PerfectHash.of(keys)
     order = np.argsort(made.numbers(keys))
     counts = docs.sparkSession.sparkContext.broadcast(Counts(made, keys[order].view(np.int64), n[order], best))

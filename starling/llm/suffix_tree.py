@@ -3,42 +3,54 @@
 The model predicts each token (a word, or a text's end) from the longest context it knows:
 
 - The root has every training word with add-one smoothing, and room for one unknown word.
-- A context of one or two words has a state of its own if the tokens seen after it differ from
+- A context of up to ``DEPTH`` words has a state of its own if the tokens seen after it differ from
   what its shorter suffix predicts by more than chance explains (a likelihood-ratio test).
-- A state holds the tokens that often follow it, smoothed towards the suffix; all other tokens
-  share what is left in proportion to their probability under the suffix. So each state's
+- A state holds the tokens that follow it more than once, smoothed towards the suffix; all other
+  tokens share what is left in proportion to their probability under the suffix. So each state's
   probabilities sum to one.
 
-Contexts are made of words with at least ``WORD_SHARE`` of all tokens, and continuations need
-``PAIR_SHARE``, so at any corpus size the tree has at most 1 / ``PAIR_SHARE`` entries a level and
-can be broadcast. The vocabulary does grow with the corpus: its ``DICTIONARY`` most frequent
-words are broadcast too, and the texts' other words meet their counts in a join.
+A text's log probability is a sum: the root's share for each token, plus what each state on the way
+to the longest one adds. Those numbers form a table of entries that grows with the corpus: a context
+needs ``CONTEXT_LEAST`` occurrences, however large the corpus is. The ``FREQUENT`` entries that occur
+most are broadcast; the others are joined to the texts' keys. Filters of a fixed size leave out most
+keys without an entry, so that few are shuffled in vain; they never lose one that has an entry.
 
-Null and empty texts consist of their end. Ids may be null or repeat. Words are told apart by
-64-bit hashes.
+Null and empty texts consist of their end. Ids may be null or repeat. Words and contexts are told
+apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.words import SPACED, in_parts, parts, split_words
+from starling.llm.counts import most_frequent
+from starling.llm.words import SPACED, in_parts, mixed, parts, split_words
 from starling.operators.rows import materialize
 
-DICTIONARY = 1 << 18
-WORD_SHARE = 2e-5
-PAIR_SHARE = 2e-6
+DEPTH = 3
+FREQUENT = 1 << 20
+#: Occurrences that a context needs, and a token after it.
+CONTEXT_LEAST, STEP_LEAST = 20, 2
 #: Standard deviations by which a state's likelihood ratio must exceed its expectation.
 SURPRISE = 4
 #: Observations that the prediction of the suffix counts as.
 PRIOR = 5
+FILTER_BITS = 27
+#: Keys that a task holds before it passes them on.
+HELD = 1 << 20
 _END = np.uint64(0xE2D)
+_FACTOR = np.uint64(0xD6E8FEB86659FD93)
+#: Tells a state's key from that of the same words as a step.
+_STATE = 0x5DEECE66D
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,190 +59,210 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.bounds[1:], _END), words.bounds + np.arange(len(words.bounds))
 
 
-class Level(NamedTuple):
-    """The states of one context length, ascending by context, with their frequent next tokens."""
+class Steps(NamedTuple):
+    """Every token that has a context of one length, as keys of runs of tokens."""
 
-    contexts: np.ndarray
-    rest: np.ndarray  # log10 of the factor on the suffix's probability for all other tokens
-    steps: np.ndarray  # context * words + next token, ascending
-    logs: np.ndarray  # log10 of each step's probability
+    key: np.ndarray  # context and token
+    context: np.ndarray
+    suffix: np.ndarray  # the same without the first word
 
 
-class Tree(NamedTuple):
-    words: np.ndarray  # hashes of the dictionary, ascending
-    logs: np.ndarray  # log10 of (count + 1)
-    frequent: np.ndarray  # each word's number among those that make contexts, or -1
-    size: int  # of those
-    total: int  # training tokens
-    space: int  # training tokens + distinct ones + 1
-    levels: tuple[Level, ...] = ()
-
-    def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        """Places in the dictionary, -1 for words that aren't in it."""
-        if not len(self.words):
-            return np.full(len(hashes), -1)
-        place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[place] == hashes, place, -1)
+def steps(hashed: np.ndarray, bounds: np.ndarray, depth: int) -> list[Steps]:
+    """The steps of contexts of 1 to ``depth`` words."""
+    place = np.arange(len(hashed)) - np.repeat(bounds[:-1], np.diff(bounds))
+    found, shorter = [], hashed
+    for length in range(1, depth + 1):
+        at = np.flatnonzero(place >= length)
+        key = np.zeros(len(hashed), np.uint64)
+        key[at] = mixed(shorter[at - 1] * _FACTOR + hashed[at])
+        found.append(Steps(key[at], shorter[at - 1], shorter[at]))
+        shorter = key
+    return found
 
 
-def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Places of ``wanted`` in the ascending ``keys``, or -1."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[place] == wanted, place, -1)
+class Filter(NamedTuple):
+    """Says no only for keys that a table doesn't hold."""
 
+    bits: np.ndarray
 
-def contexts(tree: Tree, place: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each level: where a context may apply, its number there, and the next token's number (or -1).
+    @staticmethod
+    def of(keys: DataFrame) -> Filter:
+        """Takes key. At most 2**(``FILTER_BITS`` - 6) numbers reach the driver, whatever the table's size."""
+        word = F.shiftright(F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)), 6).cast("int")
+        found = keys.groupBy(word.alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toArrow()
+        bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+        bits[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+        return Filter(bits)
 
-    A context of one word is that word's number; one of two is its place among the steps of the
-    first level, so a level's contexts are known only once the level before is complete.
-    """
-    number = np.append(np.where(place >= 0, tree.frequent[place], -1), -1) if len(tree.frequent) else np.full(len(place) + 1, -1)
-    number = number[:-1]
-    first = np.zeros(len(number), bool)
-    first[bounds[:-1]] = True
-    at = np.flatnonzero(~first & (np.roll(number, 1) >= 0))
-    context = number[at - 1]
-    yield at, context, number[at]
-    for level in tree.levels:
-        # the step that led to the word before becomes the longer context
-        step = np.full(len(number), -1)
-        known = number[at] >= 0
-        step[at[known]] = find(level.steps, context[known] * tree.size + number[at[known]])
-        at = np.flatnonzero(~first & (np.roll(step, 1) >= 0))
-        context = step[at - 1]
-        yield at, context, number[at]
-
-
-def text_logs(tree: Tree, place: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """log10 of each token's probability in the root and in the tree, leaving out the counts of words beyond the dictionary."""
-    root = np.where(place >= 0, tree.logs[place] if len(tree.logs) else 0, 0) - np.log10(tree.space)
-    logs = root.copy()
-    for level, (at, context, following) in zip(tree.levels, contexts(tree, place, bounds)):
-        state = find(level.contexts, context)
-        at, context, following, state = (x[state >= 0] for x in (at, context, following, state))
-        step = np.where(following >= 0, find(level.steps, context * tree.size + following), -1)
-        logs[at] = np.where(step >= 0, level.logs[step] if len(level.logs) else 0, level.rest[state] + logs[at])
-    return root, logs
-
-
-def grow(tree: Tree, context: np.ndarray, following: np.ndarray, n: np.ndarray, occurs: np.ndarray, suffix: np.ndarray) -> Level:
-    """The next level. Steps ascend by (context, following); ``suffix`` is what the shorter context gives each,
-    and ``occurs`` how often each step's context occurs."""
-    share = (n + PRIOR * suffix) / (occurs + PRIOR)
-    starts = np.flatnonzero(np.diff(context, prepend=-1))
-    if not len(starts):
-        return Level(*(np.zeros(0, np.int64), np.zeros(0)) * 2)
-    sums = lambda x: np.add.reduceat(x, starts)
-    rest = np.maximum(1 - sums(share), 1e-12) / np.maximum(1 - sums(suffix), 1e-12)
-    others = np.maximum(occurs[starts] - sums(n), 0)
-    ratio = 2 * (sums(n * np.log(share / suffix)) + others * np.log(rest))
-    kinds = np.diff(starts, append=len(context))
-    kept = ratio > kinds + SURPRISE * np.sqrt(2 * kinds)
-    # Steps of contexts without a state stay, as longer contexts are made of them; they keep the suffix's probability.
-    own = np.repeat(kept, kinds)
-    return Level(context[starts][kept], np.log10(rest[kept]), context * tree.size + following, np.log10(np.where(own, share, suffix)))
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        word = self.bits[(keys & np.uint64((1 << FILTER_BITS) - 1)) >> np.uint64(6)]
+        return (word >> (keys & np.uint64(63))) & np.uint64(1) != 0
 
 
 def counted(texts: DataFrame, keys: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """How often each key occurs in all texts: key, n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def rows() -> pa.RecordBatch:
+            key, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
+
         for batch in batches:
-            found = [keys(*part) for part in parts(batch.column(0))]
-            key, n = np.unique(np.concatenate(found) if found else np.zeros(0, np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
+            for part in parts(batch.column(0)):
+                held.append(keys(*part))
+                size += len(held[-1])
+                if size > HELD:
+                    yield rows()
+                    held, size = [], 0
+        yield rows()
 
     return texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def dictionary(words: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes (ascending) and counts of the most frequent words, ``most`` at most."""
-    band = F.floor(F.log2("n") * 16)
-    left, least = most, None
-    for row in words.groupBy(band.alias("band")).agg(F.count("*").alias("words")).orderBy(F.desc("band")).collect():
-        if row.words > left:
-            break
-        left, least = left - row.words, row.band
-    found = words.where(band >= least if least is not None else F.lit(False)).toArrow()
-    hashes = found["key"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], found["n"].to_numpy()[order]
-
-
-def learn_tree(texts: DataFrame, words: DataFrame, depth: int = 2) -> Tree:
-    """The tree of the training ``texts`` (one column), whose ``words`` (key, n) are counted already."""
-    spark = texts.sparkSession
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
-    hashes, n = dictionary(words, DICTIONARY)
-    frequent = (n >= WORD_SHARE * total.n) & (n > 1)
-    numbers = np.where(frequent, np.cumsum(frequent) - 1, -1)
-    tree = Tree(hashes, np.log10(n + 1), numbers, int(frequent.sum()), total.n, total.n + total.words + 1)
-    occurs = n[frequent]
-    root = (occurs + 1) / tree.space
-    for k in range(depth):
-        shared = spark.sparkContext.broadcast(tree)
-
-        def steps(texts: pa.Array, shared=shared, k=k) -> np.ndarray:
-            hashed, bounds = tokens(texts)
-            tree = shared.value
-            _, context, following = list(contexts(tree, tree.look_up(hashed), bounds))[k]
-            return (context * tree.size + following)[following >= 0]
-
-        found = counted(texts, steps).where(F.col("n") >= max(2, PAIR_SHARE * total.n)).toArrow()
-        order = np.argsort(found["key"].to_numpy())
-        key, n = found["key"].to_numpy()[order], found["n"].to_numpy()[order]
-        context, following = np.divmod(key, max(tree.size, 1))
-        suffix = root[following]
-        if k:  # the context's last word, and what may follow that
-            last = tree.levels[0].steps[context] % tree.size
-            step, state = find(tree.levels[0].steps, last * tree.size + following), find(tree.levels[0].contexts, last)
-            rest = np.where(state >= 0, 10 ** tree.levels[0].rest[state] if len(tree.levels[0].rest) else 1, 1)
-            suffix = np.where(step >= 0, 10 ** tree.levels[0].logs[step], rest * suffix)
-        tree = tree._replace(levels=(*tree.levels, grow(tree, context, following, n, occurs[context], suffix)))
-        occurs = n
-    return tree
-
-
-def score_texts(docs: DataFrame, training: Column, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def described(texts: DataFrame, length: int, contexts: Broadcast, wanted: Broadcast) -> DataFrame:
+    """Context and suffix of each wanted step: key, context, suffix."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for (part,) in parts(batch.column(0)):
+                own = steps(*tokens(part), length)[-1]
+                kept = contexts.value.may_hold(own.context) & wanted.value.may_hold(own.key)
+                _, first = np.unique(own.key[kept], return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(x[kept][first].view(np.int64)) for x in own], ["key", "context", "suffix"])
+
+    found = texts.mapInArrow(describe, "key bigint, context bigint, suffix bigint")
+    return found.groupBy("key").agg(F.first("context").alias("context"), F.first("suffix").alias("suffix"))
+
+
+def grow(texts: DataFrame, shorter: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """The steps of contexts of ``length`` words (key, n, p) and the entries of their states (key, n, more).
+
+    ``shorter`` holds the steps of contexts with one word less: key, n and p, their probability.
+    """
+    share = texts.sparkSession.sparkContext.broadcast
+    known = shorter.where(F.col("n") >= CONTEXT_LEAST)
+    contexts = share(Filter.of(known))
+
+    def after_contexts(part: pa.Array) -> np.ndarray:
+        own = steps(*tokens(part), length)[-1]
+        return own.key[contexts.value.may_hold(own.context)]
+
+    often = materialize(counted(texts, after_contexts).where(F.col("n") >= STEP_LEAST), "steps")
+    found = (
+        described(texts, length, contexts, share(Filter.of(often)))
+        .join(often, "key")
+        .join(known.select(F.col("key").alias("context"), F.col("n").alias("occurs")), "context")
+        .join(shorter.select(F.col("key").alias("suffix"), F.col("p").alias("below")), "suffix")
+    )
+    p = (F.col("n") + PRIOR * F.col("below")) / (F.col("occurs") + PRIOR)
+    found = materialize(found.select("key", "context", "n", "occurs", "below", p.alias("p")), "steps")
+    left = lambda c: F.greatest(1 - F.sum(c), F.lit(1e-12))
+    states = found.groupBy("context").agg(
+        F.max("occurs").alias("occurs"),
+        F.count("*").alias("kinds"),
+        F.sum(F.col("n") * F.log(F.col("p") / F.col("below"))).alias("gain"),
+        F.greatest(F.max("occurs") - F.sum("n"), F.lit(0)).alias("others"),
+        (left("p") / left("below")).alias("rest"),
+    )
+    ratio = 2 * (F.col("gain") + F.col("others") * F.log("rest"))
+    states = states.where(ratio > F.col("kinds") + SURPRISE * F.sqrt(2 * F.col("kinds"))).select("context", "occurs", "rest")
+    # Steps of contexts without a state stay, as longer contexts are made of them; they keep the suffix's probability.
+    judged = materialize(found.join(states.select("context", "rest"), "context", "left"), "judged")
+    own = judged.where("rest is not null").select("key", "n", F.log10(F.col("p") / F.col("below") / F.col("rest")).alias("more"))
+    rest = states.select(F.col("context").bitwiseXOR(F.lit(_STATE)).alias("key"), F.col("occurs").alias("n"), F.log10("rest").alias("more"))
+    return judged.select("key", "n", F.when(F.col("rest").isNull(), F.col("below")).otherwise(F.col("p")).alias("p")), own.unionByName(rest)
+
+
+class Tree(NamedTuple):
+    total: int  # training tokens
+    space: int  # training tokens + distinct ones + 1
+    entries: DataFrame  # key, n, base (log10 of a word's count + 1, else 0), more (log10 of what a state adds)
+
+
+def learn_tree(texts: DataFrame, depth: int = DEPTH) -> Tree:
+    """The tree of the training ``texts`` (one column)."""
+    words = materialize(counted(texts, lambda part: tokens(part)[0]), "words")
+    size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
+    space = size.n + size.words + 1
+    entries = [words.select("key", "n", F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).alias("more"))]
+    shorter = words.select("key", "n", ((F.col("n") + 1) / F.lit(float(space))).alias("p"))
+    for length in range(1, depth + 1):
+        shorter, own = grow(texts, shorter, length)
+        entries.append(own.select("key", "n", F.lit(0.0).alias("base"), "more"))
+    return Tree(size.n, space, materialize(reduce(DataFrame.unionByName, entries), "entries"))
+
+
+class Frequent(NamedTuple):
+    """The entries that are broadcast, ascending by key, and a filter for all others."""
+
+    keys: np.ndarray
+    base: np.ndarray
+    more: np.ndarray
+    filter: Filter
+
+
+def text_keys(hashed: np.ndarray, bounds: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All keys whose entries add to a text's score, with the places of their tokens."""
+    place = np.arange(len(hashed)) - np.repeat(bounds[:-1], np.diff(bounds))
+    yield hashed, np.arange(len(hashed))
+    for length, own in enumerate(steps(hashed, bounds, depth), 1):
+        at = np.flatnonzero(place >= length)
+        yield own.key, at
+        yield own.context ^ np.uint64(_STATE), at
+
+
+def score_texts(docs: DataFrame, training: Column, *, doc_id: str = "doc_id", text: str = "text", depth: int = DEPTH) -> DataFrame:
     """Per document: doc_id, training, n_tokens, n_known, train_tokens, base_score (root only), score; log10 both.
 
     The model learns from the rows for which ``training`` holds.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text).alias("text"))
-    learned = docs.where("training").select("text")
-    words = materialize(counted(learned, lambda texts: tokens(texts)[0]), "words")
-    tree = docs.sparkSession.sparkContext.broadcast(learn_tree(learned, words))
+    tree = learn_tree(docs.where("training").select("text"), depth)
+    keys, base, more = most_frequent(tree.entries, FREQUENT, "base", "more")
+    shared = docs.sparkSession.sparkContext.broadcast(Frequent(keys, base.astype(np.float32), more.astype(np.float32), Filter.of(tree.entries)))
 
-    @F.arrow_udf("struct<n_tokens: bigint, base: double, score: double, rare: array<bigint>>")
+    @F.arrow_udf("struct<n_tokens: bigint, known: bigint, base: double, more: double, rare: array<bigint>>")
     @in_parts
     def score(texts: pa.Array) -> pa.Array:
         hashed, bounds = tokens(texts)
-        place = tree.value.look_up(hashed)
-        root, logs = text_logs(tree.value, place, bounds)
-        rare = np.concatenate([[0], np.cumsum(place < 0)])[bounds]
-        lists = pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(hashed[place < 0].view(np.int64)))
-        sums = [np.add.reduceat(x, bounds[:-1]) if len(texts) else x for x in (root, logs)]
-        return pa.StructArray.from_arrays([pa.array(np.diff(bounds)), *map(pa.array, sums), lists], ["n_tokens", "base", "score", "rare"])
+        model, sums, rare, owners = shared.value, np.zeros((3, len(hashed))), [], []
+        for keys, at in text_keys(hashed, bounds, depth):
+            maybe = np.flatnonzero(model.filter.may_hold(keys))
+            keys, at = keys[maybe], at[maybe]
+            place = np.minimum(np.searchsorted(model.keys, keys), len(model.keys) - 1) if len(model.keys) else np.zeros(len(keys), np.int64)
+            here = model.keys[place] == keys if len(model.keys) else np.zeros(len(keys), bool)
+            sums[0, at[here]] += model.base[place[here]] > 0
+            sums[1, at[here]] += model.base[place[here]]
+            sums[2, at[here]] += model.more[place[here]]
+            rare.append(keys[~here])
+            owners.append(at[~here])
+        owner = np.concatenate(owners)
+        order = np.argsort(owner, kind="stable")
+        lists = pa.ListArray.from_arrays(
+            pa.array(np.searchsorted(owner[order], bounds), pa.int32()), pa.array(np.concatenate(rare)[order].view(np.int64))
+        )
+        totals = np.add.reduceat(sums, bounds[:-1], axis=1) if len(texts) else sums
+        columns = [pa.array(np.diff(bounds)), pa.array(totals[0].astype(np.int64)), pa.array(totals[1]), pa.array(totals[2]), lists]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "known", "base", "more", "rare"])
 
     scored = docs.select("doc_id", "training", score.asNondeterministic()("text").alias("s"))
     scored = materialize(scored.select("doc_id", "training", "s.*", F.monotonically_increasing_id().alias("row")), "scores")
-    # Words beyond the dictionary: a count adds the same to both scores; a word without one is unknown and adds nothing.
     rare = (
         scored.select("row", F.explode("rare").alias("key"))
-        .join(words, "key")
+        .join(tree.entries.select("key", F.col("base").alias("_base"), F.col("more").alias("_more")), "key")
         .groupBy("row")
-        .agg(F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count("*").alias("known"))
+        .agg(F.sum("_base").alias("_base"), F.sum("_more").alias("_more"), F.count_if(F.col("_base") > 0).alias("_known"))
     )
-    more = F.coalesce("more", F.lit(0.0))
+    both = lambda c: F.col(c) + F.coalesce(f"_{c}", F.lit(0))
+    root = both("base") - F.col("n_tokens") * F.lit(math.log10(tree.space))
     return scored.join(rare, "row", "left").select(
         "doc_id",
         "training",
         "n_tokens",
-        (F.col("n_tokens") - F.size("rare") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(tree.value.total).cast("bigint").alias("train_tokens"),
-        (F.col("base") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"),
+        both("known").alias("n_known"),
+        F.lit(tree.total).cast("bigint").alias("train_tokens"),
+        root.alias("base_score"),
+        (root + both("more")).alias("score"),
     )

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -98,25 +99,59 @@ def test_neighbours_are_nearly_those_of_a_full_search(spark):
     assert hits >= 0.9 * 600 and len(found) == 600
 
 
-def test_scores_match_counts_and_states_sum_to_one(spark):
-    texts = [*ODD, *made_up_texts(80), *["the cat sat on the mat"] * 30]
+def plain_suffix_tree(texts, depth):
+    """A function that gives the log10 probability of a text's tokens, by the same rules without hashes or tables."""
+    count = Counter(tuple(own[i - k : i + 1]) for own in texts for i in range(len(own)) for k in range(min(i, depth) + 1))
+    total, kinds = sum(n for g, n in count.items() if len(g) == 1), sum(len(g) == 1 for g in count)
+    states = {}
+
+    def p(context, token):
+        if not context:
+            return (count[(token,)] + 1) / (total + kinds + 1)
+        if context not in states:
+            return p(context[1:], token)
+        following, rest = states[context]
+        return following[token] if token in following else rest * p(context[1:], token)
+
+    for k in range(1, depth + 1):
+        following = {}
+        for gram, n in count.items():
+            if len(gram) == k + 1 and n >= suffix_tree.STEP_LEAST and count[gram[:-1]] >= suffix_tree.CONTEXT_LEAST:
+                following.setdefault(gram[:-1], {})[gram[-1]] = n
+        found = {}
+        for context, own in following.items():
+            occurs, below = count[context], {t: p(context[1:], t) for t in own}
+            share = {t: (n + suffix_tree.PRIOR * below[t]) / (occurs + suffix_tree.PRIOR) for t, n in own.items()}
+            rest = max(1 - sum(share.values()), 1e-12) / max(1 - sum(below.values()), 1e-12)
+            ratio = 2 * (sum(n * math.log(share[t] / below[t]) for t, n in own.items()) + (occurs - sum(own.values())) * math.log(rest))
+            if ratio > len(own) + suffix_tree.SURPRISE * math.sqrt(2 * len(own)):
+                found[context] = share, rest
+        states |= found
+    return lambda own: sum(math.log10(p(tuple(own[max(0, i - depth) : i]), t)) for i, t in enumerate(own)), states, p
+
+
+@pytest.mark.parametrize("frequent", [suffix_tree.FREQUENT, 30])
+def test_scores_equal_those_of_a_plain_suffix_tree(spark, monkeypatch, frequent):
+    monkeypatch.setattr(suffix_tree, "FREQUENT", frequent)
+    texts = [*ODD, *made_up_texts(80), *["the cat sat on the mat and the dog sat on the log"] * 40, *["a dog sat by the cat"] * 30]
     found = {r.doc_id: r for r in suffix_tree.score_texts(frame(spark, texts), F.col("doc_id") % 7 != 2).collect()}
     tokens = [[*words(t), None] for t in texts]
-    seen = [t for i, own in enumerate(tokens) if i % 7 != 2 for t in own]
+    seen = [own for i, own in enumerate(tokens) if i % 7 != 2]
+    score, states, p = plain_suffix_tree(seen, suffix_tree.DEPTH)
+    count = Counter(t for own in seen for t in own)
     for i, own in enumerate(tokens):
-        base = sum(math.log10((seen.count(t) + 1) / (len(seen) + len(set(seen)) + 1)) for t in own)
-        assert found[i].base_score == pytest.approx(base) and found[i].n_known == sum(t in set(seen) for t in own)
-    assert found[len(texts) - 1].score > found[len(texts) - 1].base_score
-
-    learned = spark.createDataFrame([(t,) for i, t in enumerate(texts) if i % 7 != 2], "text string")
-    tree = suffix_tree.learn_tree(learned, suffix_tree.counted(learned, lambda t: suffix_tree.tokens(t)[0]))
-    root = 10**tree.logs / tree.space
-    level = tree.levels[0]
-    assert len(level.contexts)
-    for context, rest in zip(level.contexts, level.rest):
-        own = level.steps // tree.size == context
-        following = root[tree.frequent >= 0][level.steps[own] % tree.size]
-        assert (10 ** level.logs[own]).sum() + 10**rest * (1 - following.sum()) == pytest.approx(1)
+        base = sum(math.log10((count[t] + 1) / (count.total() + len(count) + 1)) for t in own)
+        assert found[i].base_score == pytest.approx(base, rel=1e-5) and found[i].score == pytest.approx(score(own), rel=1e-5)
+        assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(own), sum(t in count for t in own), count.total())
+    assert {len(context) for context in states} == {1, 2, 3}
+    for context in states:  # the last term is the unknown word
+        assert sum(p(context, t) for t in [*count, "unknown"]) == pytest.approx(1)
+
+
+def test_a_larger_corpus_keeps_its_contexts(spark):
+    texts = [*made_up_texts(60, vocabulary=15), *["the cat sat on the mat"] * 30]
+    keys = lambda times: {r.key for r in suffix_tree.learn_tree(spark.createDataFrame([(t,) for t in texts * times], "text string")).entries.collect()}
+    assert keys(1) <= keys(10)
 
 
 def test_packed_pieces_cover_all_tokens_without_gaps(spark):
