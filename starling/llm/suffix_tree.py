@@ -45,6 +45,7 @@ SURPRISE = 4
 #: Observations that the prediction of the suffix counts as.
 PRIOR = 5
 FILTER_BITS = 27
+BUCKET_BITS = 20
 #: Keys that a task holds before it passes them on.
 HELD = 1 << 20
 _END = np.uint64(0xE2D)
@@ -87,15 +88,16 @@ class Filter(NamedTuple):
 
     @staticmethod
     def of(keys: DataFrame) -> Filter:
-        """Takes key. At most 2**(``FILTER_BITS`` - 6) numbers reach the driver, whatever the table's size."""
-        word = F.shiftright(F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)), 6).cast("int")
+        """Takes key. About 16 bits a key, but no more than 2**``FILTER_BITS``, whatever the table's size."""
+        size = 1 << min(FILTER_BITS, max(6, (16 * keys.count()).bit_length()))
+        word = F.shiftright(F.col("key").bitwiseAND(F.lit(size - 1)), 6).cast("int")
         found = keys.groupBy(word.alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toArrow()
-        bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+        bits = np.zeros(size // 64, np.uint64)
         bits[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
         return Filter(bits)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        word = self.bits[(keys & np.uint64((1 << FILTER_BITS) - 1)) >> np.uint64(6)]
+        word = self.bits[(keys & np.uint64(64 * len(self.bits) - 1)) >> np.uint64(6)]
         return (word >> (keys & np.uint64(63))) & np.uint64(1) != 0
 
 
@@ -125,12 +127,20 @@ def described(texts: DataFrame, length: int, contexts: Broadcast, wanted: Broadc
     """Context and suffix of each wanted step: key, context, suffix."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((3, 0), np.uint64)
         for batch in batches:
             for (part,) in parts(batch.column(0)):
                 own = steps(*tokens(part), length)[-1]
-                kept = contexts.value.may_hold(own.context) & wanted.value.may_hold(own.key)
-                _, first = np.unique(own.key[kept], return_index=True)
-                yield pa.RecordBatch.from_arrays([pa.array(x[kept][first].view(np.int64)) for x in own], ["key", "context", "suffix"])
+                own = np.stack(own)[:, contexts.value.may_hold(own.context) & wanted.value.may_hold(own.key)]
+                held = np.concatenate([held, own], 1)
+                held = held[:, np.unique(held[0], return_index=True)[1]]
+                if held.shape[1] > HELD:
+                    yield rows(held)
+                    held = held[:, :0]
+        yield rows(held)
+
+    def rows(held: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in held], ["key", "context", "suffix"])
 
     found = texts.mapInArrow(describe, "key bigint, context bigint, suffix bigint")
     return found.groupBy("key").agg(F.first("context").alias("context"), F.first("suffix").alias("suffix"))
@@ -150,14 +160,17 @@ def grow(texts: DataFrame, shorter: DataFrame, length: int) -> tuple[DataFrame,
         return own.key[contexts.value.may_hold(own.context)]
 
     often = materialize(counted(texts, after_contexts).where(F.col("n") >= STEP_LEAST), "steps")
+    wanted = share(Filter.of(often))
     found = (
-        described(texts, length, contexts, share(Filter.of(often)))
+        described(texts, length, contexts, wanted)
         .join(often, "key")
         .join(known.select(F.col("key").alias("context"), F.col("n").alias("occurs")), "context")
-        .join(shorter.select(F.col("key").alias("suffix"), F.col("p").alias("below")), "suffix")
+        .join(shorter.where(F.col("n") >= STEP_LEAST).select(F.col("key").alias("suffix"), F.col("p").alias("below")), "suffix")
     )
     p = (F.col("n") + PRIOR * F.col("below")) / (F.col("occurs") + PRIOR)
-    found = materialize(found.select("key", "context", "n", "occurs", "below", p.alias("p")), "steps")
+    found = materialize(found.select("key", "context", "n", "occurs", "below"), "steps").withColumn("p", p)
+    for used in (contexts, wanted):  # what needed them is written
+        used.destroy()
     left = lambda c: F.greatest(1 - F.sum(c), F.lit(1e-12))
     states = found.groupBy("context").agg(
         F.max("occurs").alias("occurs"),
@@ -169,10 +182,13 @@ def grow(texts: DataFrame, shorter: DataFrame, length: int) -> tuple[DataFrame,
     ratio = 2 * (F.col("gain") + F.col("others") * F.log("rest"))
     states = states.where(ratio > F.col("kinds") + SURPRISE * F.sqrt(2 * F.col("kinds"))).select("context", "occurs", "rest")
     # Steps of contexts without a state stay, as longer contexts are made of them; they keep the suffix's probability.
-    judged = materialize(found.join(states.select("context", "rest"), "context", "left"), "judged")
-    own = judged.where("rest is not null").select("key", "n", F.log10(F.col("p") / F.col("below") / F.col("rest")).alias("more"))
+    more = F.log10(F.col("p") / F.col("below") / F.col("rest"))
+    judged = found.join(states.select("context", "rest"), "context", "left").select(
+        "key", "n", F.when(F.col("rest").isNull(), F.col("below")).otherwise(F.col("p")).alias("p"), more.alias("more")
+    )
+    judged = materialize(judged, "judged")
     rest = states.select(F.col("context").bitwiseXOR(F.lit(_STATE)).alias("key"), F.col("occurs").alias("n"), F.log10("rest").alias("more"))
-    return judged.select("key", "n", F.when(F.col("rest").isNull(), F.col("below")).otherwise(F.col("p")).alias("p")), own.unionByName(rest)
+    return judged.select("key", "n", "p"), judged.where("more is not null").select("key", "n", "more").unionByName(rest)
 
 
 class Tree(NamedTuple):
@@ -198,10 +214,23 @@ class Frequent(NamedTuple):
     """The entries that are broadcast, ascending by key, and a filter for all others."""
 
     keys: np.ndarray
+    starts: np.ndarray  # where the keys with each beginning of ``BUCKET_BITS`` start; hashes spread evenly over them
     base: np.ndarray
     more: np.ndarray
     filter: Filter
 
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Places of ``keys``, or -1."""
+        bucket = (keys >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+        place, end = self.starts[bucket], self.starts[bucket + 1]
+        found, left = np.full(len(keys), -1), np.arange(len(keys))
+        while len(left := left[place[left] < end[left]]):
+            same = self.keys[place[left]] == keys[left]
+            found[left[same]] = place[left[same]]
+            left = left[~same]
+            place[left] += 1
+        return found
+
 
 def text_keys(hashed: np.ndarray, bounds: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All keys whose entries add to a text's score, with the places of their tokens."""
@@ -221,7 +250,8 @@ def score_texts(docs: DataFrame, training: Column, *, doc_id: str = "doc_id", te
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text).alias("text"))
     tree = learn_tree(docs.where("training").select("text"), depth)
     keys, base, more = most_frequent(tree.entries, FREQUENT, "base", "more")
-    shared = docs.sparkSession.sparkContext.broadcast(Frequent(keys, base.astype(np.float32), more.astype(np.float32), Filter.of(tree.entries)))
+    starts = np.append(np.searchsorted(keys, np.arange(1 << BUCKET_BITS, dtype=np.uint64) << np.uint64(64 - BUCKET_BITS)), len(keys))
+    shared = docs.sparkSession.sparkContext.broadcast(Frequent(keys, starts, base.astype(np.float32), more.astype(np.float32), Filter.of(tree.entries)))
 
     @F.arrow_udf("struct<n_tokens: bigint, known: bigint, base: double, more: double, rare: array<bigint>>")
     @in_parts
@@ -231,8 +261,8 @@ def score_texts(docs: DataFrame, training: Column, *, doc_id: str = "doc_id", te
         for keys, at in text_keys(hashed, bounds, depth):
             maybe = np.flatnonzero(model.filter.may_hold(keys))
             keys, at = keys[maybe], at[maybe]
-            place = np.minimum(np.searchsorted(model.keys, keys), len(model.keys) - 1) if len(model.keys) else np.zeros(len(keys), np.int64)
-            here = model.keys[place] == keys if len(model.keys) else np.zeros(len(keys), bool)
+            place = model.find(keys)
+            here = place >= 0
             sums[0, at[here]] += model.base[place[here]] > 0
             sums[1, at[here]] += model.base[place[here]]
             sums[2, at[here]] += model.more[place[here]]
