@@ -8,7 +8,7 @@ probability of the good class, from the two log densities by Mahalanobis distanc
 
 Null and empty texts have the statistics of a text without characters and get a score like
 any other. Rows without a label teach nothing. With only one class (or none) in the labels
-every score is that class's share (0.5).
+every score is 0.5.
 """
 
 from __future__ import annotations
