@@ -64,7 +64,8 @@ def cluster(df: DataFrame, features: list[str], k: int = 3, seed: int = SEED, ma
     """
     parts = max(1, math.ceil(df.count() / ROWS_PER_PART))
     dealt = df.repartition(parts, key).sortWithinPartitions(key)
-    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(dealt)
+    # All starts read the same prepared rows; what a lost executor held of them is prepared again.
+    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(dealt).persist()
     kmeans = KMeans(k=k, maxIter=max_iter, tol=0.0, featuresCol="_features", predictionCol="_label")
     models = [kmeans.copy({kmeans.seed: seed + i}).fit(assembled) for i in range(starts)]
     best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
