@@ -6,7 +6,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starling.operators import reach, students
+from starling.operators import instructors, reach, students
 from starling.operators import reports as R
 from starling.operators.facts import latest_enrolments
 from starling.operators.rows import materialize
@@ -159,3 +159,8 @@ def student_reach(spark: SparkSession, source_dir: str, folder: str | None = Non
     folder = folder or run_folder(spark, "term_summaries")
     reach.store_terms(reach.summarize_terms(wh.academic_rows, wh.dim_course, wh.dim_date_unique), folder)
     return reach.student_reach(reach.stored_terms(spark, folder))
+
+
+def instructor_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much each instructor raises or lowers grades once their students' strength is taken out."""
+    return instructors.instructor_effects(Warehouse(spark, source_dir).academic_rows)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starling.operators import conform as C
 from starling.operators import reports as R
+from starling.operators import spending
 from starling.operators.rows import one_per_key
 from starling.plans.warehouse import Warehouse
 
@@ -71,3 +72,14 @@ def month_close_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and expense per month as known when it was closed, beside today's figures."""
     wh = Warehouse(spark, source_dir)
     return R.month_close_restatement(wh.finance_rows, wh.raw("ledger").select("posting_id", "posted_at"))
+
+
+def split_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vendors paid more than the approval limit within seven days through payments that each stay within it."""
+    wh = Warehouse(spark, source_dir)
+    return spending.split_payments(one_per_key(wh.raw("ledger"), ["posting_id"]), wh.dim_account)
+
+
+def spend_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each department's monthly expense moved to a lasting new level, and by how much."""
+    return spending.spend_level_shifts(Warehouse(spark, source_dir).finance_rows)

@@ -10,7 +10,7 @@ from tests.conftest import data_dir
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "AggregateInPandas", "WindowInPandas")
 MODEL_OR_STREAM = {
     "standardize_features", "student_clustering", "cluster_profile", "pass_prediction", "pass_accuracy",
-    "feature_importance", "score_what_if_students", "finance_anomalies", "anomaly_summary",
+    "feature_importance", "score_what_if_students", "finance_anomalies", "anomaly_summary", "spend_level_shifts",
     "stream_finance_facts", "stream_enrolment_merge", "stream_monthly_revenue_expense", "stream_semester_grades",
 }
 
