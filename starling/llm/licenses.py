@@ -8,6 +8,7 @@ which the two texts line up. Pairs on one diagonal are votes for a match that st
 - A notice may be changed or cut a little: votes on diagonals up to ``DRIFT`` apart are put
   together. With enough of them the span is compared with the notice: the match holds if pairs
   that follow one another in both texts cover enough of the notice. Repeated words count once.
+  Short notices must have all of theirs.
 
 Only the templates are broadcast; they are constants of this module or arguments. Null and
 empty texts have no words and no labels. A document is an id with a text: rows that repeat
@@ -30,19 +31,41 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Opening words of common notices, with their labels.
+#: Names with their version or kind, and passages that no other common licence has, with their labels.
 NOTICES = {
-    "licensed under the apache license version 2 0": "apache-2.0",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "this work is licensed under the gnu general public license version 3": "gpl-3.0",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu": "gpl",
+    "gnu general public license version 2": "gpl-2.0",
+    "gnu general public license v2": "gpl-2.0",
+    "gnu general public license version 3": "gpl-3.0",
+    "gnu general public license v3": "gpl-3.0",
+    "gnu lesser general public license": "lgpl",
+    "gnu affero general public license": "agpl",
+    "gnu free documentation license": "gfdl",
+    "apache license version 2 0": "apache-2.0",
+    "subject to the terms and conditions of this license each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license": "apache-2.0",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit",
+    "with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "may be used to endorse or promote products derived from this software without specific prior written permission": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "mozilla public license version 2 0": "mpl",
+    "made available under the terms of the eclipse public license": "epl",
+    "eclipse public license version 2 0": "epl",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "boost software license version 1 0": "bsl",
+    "cc by sa": "cc-by-sa",
+    "cc by nc": "cc-by-nc",
+    "cc by nd": "cc-by-nd",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "cc0 1 0 universal": "cc0",
 }
+#: Notices with fewer word pairs than this must be found whole, as versions differ in one word.
+SHORT = 8
 #: Words that may have been added or lost between two parts of one notice.
 DRIFT = 3
-#: Share of a notice's word pairs that must be found.
+#: Share of a longer notice's word pairs that must be found.
 LEAST_COVER = 0.75
 #: Joins every document to one row that stands for no template, so that none is lost.
 _MARK = 0
@@ -135,7 +158,7 @@ def license_matches(
     along = Window.partitionBy(*document, "template").orderBy("first")
     apart = F.coalesce(F.col("exact") | (F.col("first") - F.lag("first").over(along) > drift), F.lit(True))
     runs = votes.withColumn("run", F.sum(F.when(apart, 1).otherwise(0)).over(along))
-    needed = F.when(F.col("exact"), 1.0).when(F.col("template") < 0, 0.0).otherwise(least_cover)
+    needed = F.when(F.col("template") < 0, 0.0).when(F.col("exact") | (F.col("pairs") < SHORT), 1.0).otherwise(least_cover)
     notice = ~F.col("exact") & (F.col("template") >= 0)
     cover = F.when(F.col("pairs") > 0, F.coalesce("ordered", "votes") / F.col("pairs")).otherwise(0.0)
     return (

@@ -237,6 +237,29 @@ def test_licence_phrases_are_counted_where_their_words_stand_together(spark):
     assert found[len(texts) - 1].labels == "bsd"
 
 
+def test_notices_tell_related_licences_apart(spark):
+    free = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+    expected = {
+        free.format("General Public License") + ", either version 3": "gpl",
+        free.format("Lesser General Public License"): "lgpl",
+        free.format("Affero General Public License"): "agpl",
+        "Released under the GNU General Public License, version 2.": "gpl,gpl-2.0",
+        "Released under the GNU General Public License v3": "gpl,gpl-3.0",
+        "Licensed under the Apache License, Version 2.0 (the 'License')": "apache,apache-2.0",
+        "Licensed under the Apache License, Version 1.1": "apache",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that "
+        "the above copyright notice and this permission notice appear in all copies.": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "This work is under CC BY-SA 4.0": "cc-by,cc-by-sa",
+        "Creative Commons Attribution-NonCommercial 4.0 International": "cc-by-nc",
+        "Creative Commons Attribution 4.0 International, free of charge to any person": "",
+        "Neither the name of the holder nor the names of its contributors may be used to endorse or promote products derived from this "
+        "software without specific prior written permission.": "bsd",
+    }
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(frame(spark, list(expected))).collect()}
+    assert [found[i] for i in sorted(found)] == list(expected.values())
+
+
 def test_repeated_words_of_a_notice_are_no_notice(spark):
     notice = next(text for text, label in licenses.NOTICES.items() if label == "mit").split()
     changed = [*notice[:6], "and", "gladly", *notice[6:]]
