@@ -76,6 +76,11 @@ def encode_record(page: dict, date: str) -> bytes:
     return member.compress(head.encode()) + member.compress(block + b"\r\n\r\n") + member.flush()
 
 
+def file_system(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an address and the path in it. Spark writes S3 addresses as ``s3a://``, Arrow as ``s3://``."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", address))
+
+
 def write_archives(
     pages: DataFrame, folder: str, *, page_id: str = "page_id", url: str = "url", html: str = "html", least_bytes: int = LEAST_BYTES
 ) -> DataFrame:
@@ -84,7 +89,7 @@ def write_archives(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
-        system, root = fs.FileSystem.from_uri(folder)
+        system, root = file_system(folder)
         system.create_dir(root)
         name = f"part-{task.partitionId():05d}-{task.taskAttemptId()}.warc.gz"
         n = 0
@@ -185,7 +190,7 @@ def read_archives(archives: DataFrame, payload: bool = True) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (x.as_py() for batch in batches for x in batch.column("path")):
-            system, name = fs.FileSystem.from_uri(path)
+            system, name = file_system(path)
             rows, held = [], 0
             with system.open_input_stream(name, compression=None) as stream:
                 for record in read_records(stream):

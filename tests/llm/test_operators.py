@@ -224,6 +224,12 @@ def test_a_damaged_record_is_found():
         list(warc.read_records(io.BytesIO(member.compress(plain) + member.flush())))
 
 
+def test_archives_go_where_spark_addresses_point():
+    system, path = warc.file_system("s3a://bucket/crawl/a?region=us-east-1")  # with a region, nothing is looked up
+    assert (system.type_name, path) == ("s3", "bucket/crawl/a")
+    assert warc.file_system("file:///tmp/a")[1] == "/tmp/a" == warc.file_system("/tmp/a")[1]
+
+
 def test_licence_phrases_are_counted_where_their_words_stand_together(spark):
     texts = [*ODD, "MIT License. cc-by, Apache\nLicense apache license", "gnu general license", "under the GNU General Public License", "mit x license"]
     texts.append("Redistribution and use in source and binary forms, with or without any modification, are permitted")

@@ -20,6 +20,7 @@ def test_one_row_of_equal_texts_stays_whatever_their_ids(spark):
 
 def test_benchmark_texts_go_without_those_that_share_their_id(spark, scratch_dir):
     spark.createDataFrame([(1, passage("q"))], "item_id long, text string").write.parquet(os.path.join(scratch_dir, "benchmark.parquet"))
-    docs = spark.createDataFrame([(1, passage("q")), (1, passage("a")), (None, passage("q")), (None, passage("b"))], "doc_id long, text string")
+    rows = [(1, passage("q"), "w"), (1, passage("a"), "x"), (None, passage("q"), "y"), (None, passage("b"), "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row string")  # a column named like the stages' own
     kept = corpus_pipeline.drop_benchmark_texts(spark, docs, scratch_dir)
-    assert sorted(r.text[0] for r in kept.collect()) == ["a", "b"]
+    assert kept.columns == docs.columns and sorted((r.text[0], r["_row"]) for r in kept.collect()) == [("a", "x"), ("b", "z")]
