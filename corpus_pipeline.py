@@ -19,13 +19,14 @@ from starling.operators.rows import materialize
 
 #: A language must be at least this likely. Texts without a letter have no language at all.
 CLEAR_FROM = 0.5
-#: Column for the rows' own keys.
-ROW = "_row"
 
 
-def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key of its own for each row, written once so that no later read changes it."""
-    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed")
+def with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key of its own for each row, written once so that no later read changes it, and the key's name."""
+    row, taken = "_row", {c.lower() for c in docs.columns}
+    while row in taken:
+        row = f"_{row}"
+    return materialize(docs.withColumn(row, F.monotonically_increasing_id()), "keyed"), row
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -45,18 +46,18 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Of documents that nearly equal one another, keep one row: the smallest id's, if any has an id."""
     bound_batches(spark)
-    keyed = with_row_keys(docs)
-    groups = near_duplicates.near_duplicate_groups(keyed, doc_id=ROW).select(F.col("doc_id").alias(ROW), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
-    kept = groups.join(keyed.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first.alias("first"))
-    return keyed.join(kept.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
+    keyed, row = with_row_keys(docs)
+    groups = near_duplicates.near_duplicate_groups(keyed, doc_id=row).select(F.col("doc_id").alias(row), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))
+    kept = groups.join(keyed.select(row, "doc_id"), row).groupBy("component_id").agg(first.alias("first"))
+    return keyed.join(kept.select(f"first.{row}"), row, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that consist of benchmark passages to a notable part."""
-    keyed = with_row_keys(docs)
-    found = decontamination.contamination(keyed, table(spark, source_dir, "benchmark"), doc_id=ROW)
-    return keyed.join(found.where("contaminated").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
+    keyed, row = with_row_keys(docs)
+    found = decontamination.contamination(keyed, table(spark, source_dir, "benchmark"), doc_id=row)
+    return keyed.join(found.where("contaminated").select(F.col("doc_id").alias(row)), row, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
