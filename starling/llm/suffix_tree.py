@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from starling.llm.counts import most_frequent
 from starling.llm.words import SPACED, in_parts, mixed, parts, split_words
@@ -44,12 +45,14 @@ CONTEXT_LEAST, STEP_LEAST = 20, 2
 SURPRISE = 4
 #: Observations that the prediction of the suffix counts as.
 PRIOR = 5
-FILTER_BITS = 27
+FILTER_BITS = 29
 BUCKET_BITS = 20
 #: Keys that a task holds before it passes them on.
 HELD = 1 << 20
 _END = np.uint64(0xE2D)
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
+#: The bits of a context by which its steps are kept together.
+_BEGINNING = np.uint64(0xFFFFFF0000000000)
 #: Tells a state's key from that of the same words as a step.
 _STATE = 0x5DEECE66D
 
@@ -68,6 +71,11 @@ class Steps(NamedTuple):
     suffix: np.ndarray  # the same without the first word
 
 
+def joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Key of the run of tokens that starts as ``context`` and ends as ``suffix``."""
+    return mixed(context * _FACTOR + suffix)
+
+
 def steps(hashed: np.ndarray, bounds: np.ndarray, depth: int) -> list[Steps]:
     """The steps of contexts of 1 to ``depth`` words."""
     place = np.arange(len(hashed)) - np.repeat(bounds[:-1], np.diff(bounds))
@@ -75,7 +83,7 @@ def steps(hashed: np.ndarray, bounds: np.ndarray, depth: int) -> list[Steps]:
     for length in range(1, depth + 1):
         at = np.flatnonzero(place >= length)
         key = np.zeros(len(hashed), np.uint64)
-        key[at] = mixed(shorter[at - 1] * _FACTOR + hashed[at])
+        key[at] = joined(shorter[at - 1], shorter[at])
         found.append(Steps(key[at], shorter[at - 1], shorter[at]))
         shorter = key
     return found
@@ -123,27 +131,35 @@ def counted(texts: DataFrame, keys: Callable[[pa.Array], np.ndarray]) -> DataFra
     return texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def described(texts: DataFrame, length: int, contexts: Broadcast, wanted: Broadcast) -> DataFrame:
-    """Context and suffix of each wanted step: key, context, suffix."""
+def counted_steps(texts: DataFrame, length: int, contexts: Broadcast) -> DataFrame:
+    """How often each step of a context of ``length`` words occurs: context, suffix, n. Leaves out most other contexts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def rows() -> pa.RecordBatch:
+            context, suffix, key = np.concatenate([np.zeros((3, 0), np.uint64), *held], 1)
+            # Steps of one context stay together, so that shuffle files compress well.
+            own = (context & _BEGINNING) | (key >> np.uint64(24))
+            _, at, n = np.unique(own, return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(context[at].view(np.int64)), pa.array(suffix[at].view(np.int64)), pa.array(n)], ["context", "suffix", "n"])
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((3, 0), np.uint64)
         for batch in batches:
             for (part,) in parts(batch.column(0)):
                 own = steps(*tokens(part), length)[-1]
-                own = np.stack(own)[:, contexts.value.may_hold(own.context) & wanted.value.may_hold(own.key)]
-                held = np.concatenate([held, own], 1)
-                held = held[:, np.unique(held[0], return_index=True)[1]]
-                if held.shape[1] > HELD:
-                    yield rows(held)
-                    held = held[:, :0]
-        yield rows(held)
+                held.append(np.stack([own.context, own.suffix, own.key])[:, contexts.value.may_hold(own.context)])
+                size += held[-1].shape[1]
+                if size > HELD:
+                    yield rows()
+                    held, size = [], 0
+        yield rows()
 
-    def rows(held: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in held], ["key", "context", "suffix"])
+    return texts.mapInArrow(count, "context bigint, suffix bigint, n bigint").groupBy("context", "suffix").agg(F.sum("n").alias("n"))
 
-    found = texts.mapInArrow(describe, "key bigint, context bigint, suffix bigint")
-    return found.groupBy("key").agg(F.first("context").alias("context"), F.first("suffix").alias("suffix"))
+
+@F.arrow_udf(LongType())
+def step_key(context: pa.Array, suffix: pa.Array) -> pa.Array:
+    return pa.array(joined(context.to_numpy().view(np.uint64), suffix.to_numpy().view(np.uint64)).view(np.int64))
 
 
 def grow(texts: DataFrame, shorter: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
@@ -151,26 +167,18 @@ def grow(texts: DataFrame, shorter: DataFrame, length: int) -> tuple[DataFrame,
 
     ``shorter`` holds the steps of contexts with one word less: key, n and p, their probability.
     """
-    share = texts.sparkSession.sparkContext.broadcast
     known = shorter.where(F.col("n") >= CONTEXT_LEAST)
-    contexts = share(Filter.of(known))
-
-    def after_contexts(part: pa.Array) -> np.ndarray:
-        own = steps(*tokens(part), length)[-1]
-        return own.key[contexts.value.may_hold(own.context)]
-
-    often = materialize(counted(texts, after_contexts).where(F.col("n") >= STEP_LEAST), "steps")
-    wanted = share(Filter.of(often))
+    contexts = texts.sparkSession.sparkContext.broadcast(Filter.of(known))
     found = (
-        described(texts, length, contexts, wanted)
-        .join(often, "key")
+        counted_steps(texts, length, contexts)
+        .where(F.col("n") >= STEP_LEAST)
         .join(known.select(F.col("key").alias("context"), F.col("n").alias("occurs")), "context")
         .join(shorter.where(F.col("n") >= STEP_LEAST).select(F.col("key").alias("suffix"), F.col("p").alias("below")), "suffix")
     )
     p = (F.col("n") + PRIOR * F.col("below")) / (F.col("occurs") + PRIOR)
-    found = materialize(found.select("key", "context", "n", "occurs", "below"), "steps").withColumn("p", p)
-    for used in (contexts, wanted):  # what needed them is written
-        used.destroy()
+    found = found.select(step_key("context", "suffix").alias("key"), "context", "n", "occurs", "below")
+    found = materialize(found, "steps").withColumn("p", p)
+    contexts.destroy()  # what needed it is written
     left = lambda c: F.greatest(1 - F.sum(c), F.lit(1e-12))
     states = found.groupBy("context").agg(
         F.max("occurs").alias("occurs"),
@@ -181,6 +189,7 @@ def grow(texts: DataFrame, shorter: DataFrame, length: int) -> tuple[DataFrame,
     )
     ratio = 2 * (F.col("gain") + F.col("others") * F.log("rest"))
     states = states.where(ratio > F.col("kinds") + SURPRISE * F.sqrt(2 * F.col("kinds"))).select("context", "occurs", "rest")
+    states = materialize(states, "states")
     # Steps of contexts without a state stay, as longer contexts are made of them; they keep the suffix's probability.
     more = F.log10(F.col("p") / F.col("below") / F.col("rest"))
     judged = found.join(states.select("context", "rest"), "context", "left").select(
@@ -207,7 +216,7 @@ def learn_tree(texts: DataFrame, depth: int = DEPTH) -> Tree:
     for length in range(1, depth + 1):
         shorter, own = grow(texts, shorter, length)
         entries.append(own.select("key", "n", F.lit(0.0).alias("base"), "more"))
-    return Tree(size.n, space, materialize(reduce(DataFrame.unionByName, entries), "entries"))
+    return Tree(size.n, space, reduce(DataFrame.unionByName, entries))
 
 
 class Frequent(NamedTuple):

@@ -1,7 +1,9 @@
 """Dense ids, pool draws, sampling, hierarchy and feed hygiene on rows built here."""
 
 import datetime as dt
+import glob
 import math
+import time
 
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from starling.operators.feeds import duplicate_stats, late_arrivals, merge_lates
 from starling.operators.hierarchy import manager_chains
 from starling.operators.ids import assign_dense_ids
 from starling.operators.pool import assign_from_pool
+from starling.operators.rows import materialize
 from starling.operators.sampling import sample_distinct, sample_per_key
 
 
@@ -85,3 +88,15 @@ def test_merge_latest_is_idempotent(spark):
     later = spark.createDataFrame([(2, "d", t + dt.timedelta(days=1)), (3, "e", t), (1, "old", t)], "id bigint, v string, ts timestamp")
     merged = {r.id: r.v for r in merge_latest(once, later, "id", "ts").collect()}
     assert merged == {1: "b", 2: "d", 3: "e"}
+
+
+def test_a_written_table_leaves_no_shuffle_files(spark):
+    local = spark.sparkContext.getConf().get("spark.local.dir")
+    shuffled = lambda: set(glob.glob(f"{local}/**/shuffle_*", recursive=True))
+    before = shuffled()
+    found = materialize(spark.range(1000).groupBy((F.col("id") % 100).alias("k")).count(), "counts")
+    deadline = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < deadline:  # they are removed in the background
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert found.count() == 100 and found.agg(F.sum("count")).first()[0] == 1000
