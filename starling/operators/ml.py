@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starling.functions.draws import uniform
 from starling.operators.reports import mean
+from starling.operators.rows import materialize
 
 SEED = 42
 CLUSTER_FEATURES = ["grade", "attendance_percent", "fee_paid"]
@@ -55,23 +56,34 @@ def standardize(df: DataFrame, columns: dict[str, str], keep: list[str]) -> Data
     return df.select(*keep, *out)
 
 
-def cluster(df: DataFrame, features: list[str], k: int = 3, seed: int = SEED, max_iter: int = 300, key: str = "record_id", starts: int = 3) -> DataFrame:
+def weighted_points(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Each different row of ``columns`` once, with the number of its copies as ``_weight``.
+
+    Models that are fitted on these see every row, but their work follows the number of different
+    rows. The points are dealt out and sorted by value, so it doesn't matter how ``df`` was split.
+    """
+    points = materialize(df.groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias("_weight")), "points")
+    parts = max(1, math.ceil(points.count() / ROWS_PER_PART))
+    return points.repartition(parts, *columns).sortWithinPartitions(*columns)
+
+
+def cluster(df: DataFrame, features: list[str], k: int = 3, seed: int = SEED, max_iter: int = 300, starts: int = 3) -> DataFrame:
     """K-means with Euclidean distance, run to convergence; adds ``cluster``.
 
-    The labels depend on the rows alone, not on how they were split: rows are dealt out and
-    sorted by ``key`` first, and clusters are numbered by their centres. Of several ``starts``
-    the cheapest solution counts.
+    The labels depend on the rows alone, not on how they were split, and clusters are numbered by
+    their centres. Of several ``starts`` the cheapest solution counts.
     """
-    parts = max(1, math.ceil(df.count() / ROWS_PER_PART))
-    dealt = df.repartition(parts, key).sortWithinPartitions(key)
-    # All starts read the same prepared rows; what a lost executor held of them is prepared again.
-    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(dealt).persist()
-    kmeans = KMeans(k=k, maxIter=max_iter, tol=0.0, featuresCol="_features", predictionCol="_label")
-    models = [kmeans.copy({kmeans.seed: seed + i}).fit(assembled) for i in range(starts)]
+    assembler = VectorAssembler(inputCols=features, outputCol="_features")
+    # All starts read the same prepared points; what a lost executor held of them is prepared again.
+    points = assembler.transform(weighted_points(df, features)).select("_features", "_weight").persist()
+    # Sums over several partitions differ in their last digits; a point that changes its cluster moves centres further.
+    kmeans = KMeans(k=k, maxIter=max_iter, tol=1e-12, featuresCol="_features", predictionCol="_label", weightCol="_weight")
+    models = [kmeans.copy({kmeans.seed: seed + i}).fit(points) for i in range(starts)]
     best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
+    points.unpersist()
     centres = [tuple(c) for c in best.clusterCenters()]
     number = F.array(*[F.lit(sorted(centres).index(c)) for c in centres])
-    labelled = best.transform(assembled).withColumn("cluster", F.element_at(number, F.col("_label") + 1).cast("int"))
+    labelled = best.transform(assembler.transform(df)).withColumn("cluster", F.element_at(number, F.col("_label") + 1).cast("int"))
     return labelled.drop("_features", "_label")
 
 

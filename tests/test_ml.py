@@ -96,3 +96,10 @@ def test_clustering_cost_is_near_the_best_of_ten_starts(spark):
         KMeans(k=3, seed=s, maxIter=300, tol=0.0, featuresCol="f").fit(assembled).summary.trainingCost for s in range(1, 11)
     )
     assert cost <= 1.02 * best
+
+
+def test_models_see_equal_rows_once_with_their_number(spark):
+    df = spark.range(5000).selectExpr("cast(id % 7 as double) a", "cast(id % 2 as double) b").repartition(5)
+    points = ml.weighted_points(df, ["a", "b"]).collect()
+    assert len(points) == len({(p.a, p.b) for p in points}) == 14
+    assert sum(p._weight for p in points) == 5000 and {p._weight for p in points} <= {357.0, 358.0}
