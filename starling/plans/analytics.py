@@ -14,31 +14,29 @@ ANOMALY_FEATURES = ["amount", "transaction_type"]
 WHAT_IF_STUDENTS = [(95.0, 45.0), (60.0, 75.0), (85.0, 65.0)]
 
 
-def _cluster_input(wh: Warehouse) -> DataFrame:
-    rows = ml.student_features(wh.fact_academics, wh.dim_student)
+def _features(wh: Warehouse) -> DataFrame:
+    return materialize(ml.student_features(wh.fact_academics, wh.dim_student), "student_features")
+
+
+def _standardized(rows: DataFrame) -> DataFrame:
     return ml.standardize(rows, ml.Z_COLUMNS, ["record_id", "student_id"])
 
 
 def standardize_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Z-scored grade, attendance and fee of each academic fact joined to its student."""
-    return _cluster_input(Warehouse(spark, source_dir))
-
-
-def _clusters(wh: Warehouse) -> DataFrame:
-    return ml.cluster_students(materialize(_cluster_input(wh), "cluster_input"))
+    return _standardized(_features(Warehouse(spark, source_dir)))
 
 
 def student_clustering(spark: SparkSession, source_dir: str) -> DataFrame:
     """Three k-means clusters of academic facts on standardized grade, attendance and fee."""
-    return _clusters(Warehouse(spark, source_dir)).select("record_id", "student_id", "cluster")
+    rows = _features(Warehouse(spark, source_dir))
+    return ml.cluster_students(_standardized(rows)).select("record_id", "student_id", "cluster")
 
 
 def cluster_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean unscaled grade, attendance and fee per cluster, with a tier by mean grade."""
-    wh = Warehouse(spark, source_dir)
-    labels = _clusters(wh)
-    values = ml.student_features(wh.fact_academics, wh.dim_student).select("record_id", *ml.CLUSTER_FEATURES)
-    return ml.cluster_profile(labels, values)
+    rows = _features(Warehouse(spark, source_dir))
+    return ml.cluster_profile(ml.cluster_students(_standardized(rows)), rows.select("record_id", *ml.CLUSTER_FEATURES))
 
 
 def _split(wh: Warehouse) -> DataFrame:
