@@ -125,11 +125,10 @@ def split_train_test(rows: DataFrame, test_fraction: float = 0.3, seed: int = SE
 
 def fit_pass_model(train: DataFrame, features: list[str] = PASS_FEATURES, trees: int = 100, seed: int = SEED) -> RandomForestClassificationModel:
     """Random forest on the pass label."""
-    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(
-        train.select(*features, F.col("passed").cast("double").alias("_label"))
-    )
+    rows = train.select(*features, F.col("passed").cast("double").alias("_label"))
+    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(weighted_points(rows, rows.columns))
     forest = RandomForestClassifier(
-        numTrees=trees, seed=seed, maxDepth=5, maxBins=64, featuresCol="_features", labelCol="_label"
+        numTrees=trees, seed=seed, maxDepth=5, maxBins=64, featuresCol="_features", labelCol="_label", weightCol="_weight"
     )
     return forest.fit(assembled)
 
