@@ -23,6 +23,16 @@ def mean(c) -> Column:
     return F.try_divide(F.sum(col).cast("double"), F.count(col).cast("double"))
 
 
+def spread(joined: DataFrame) -> DataFrame:
+    """``joined`` dealt out evenly, for groups by the key of its last join.
+
+    Grouping would otherwise take over the join's partitions, and adaptive execution couldn't split
+    those of students or instructors with very many facts. Behind this exchange it can, and each
+    task sums up its own part of them first.
+    """
+    return joined.hint("rebalance")
+
+
 def term_number() -> Column:
     """Terms counted through the years: year * 3 plus 0 for Spring, 1 for Summer, 2 for Fall."""
     season = season_of_month(F.col("month"))
@@ -95,7 +105,7 @@ def grade_histogram(facts: DataFrame, bins: int = 20, lo: float = 0.0, hi: float
 
 def student_scorecard(facts: DataFrame) -> DataFrame:
     """Per student: facts, distinct courses, mean grade and attendance, total fees."""
-    return facts.groupBy("student_id").agg(
+    return spread(facts).groupBy("student_id").agg(
         F.count(F.lit(1)).alias("facts"),
         F.count_distinct("course_id").alias("courses"),
         mean("grade").alias("avg_grade"),

@@ -2,6 +2,7 @@
 
 import pytest
 
+from starling.operators import reports as R
 from starling.plans.catalog import jobs
 from starling.plans.warehouse import Warehouse
 from starling.plans import people
@@ -48,3 +49,14 @@ def test_title_reports_start_no_job_for_departments(spark):
     finally:
         spark.sparkContext.setJobGroup("", "")
     assert "ubquery" not in physical_plan(report)
+
+
+def test_groups_do_not_take_over_the_partitions_of_a_join(spark):
+    facts = spark.range(40).selectExpr(
+        "id % 3 student_id", "id % 5 course_id", "id % 2 employee_id", "cast(id as decimal(5,2)) grade",
+        "cast(id as decimal(5,2)) attendance_percent", "cast(1 as decimal(10,2)) fee_paid",
+    )
+    facts = facts.join(spark.range(3).withColumnRenamed("id", "student_id").hint("merge"), "student_id")
+    for found, rows in ((R.student_scorecard(facts), 3),):
+        assert "REBALANCE" in found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == rows
