@@ -357,7 +357,7 @@ def top_instructors(
         "department_id",
     )
     taught = facts.join(staff.select("employee_id"), "employee_id", "left_semi")
-    per_employee = taught.groupBy("employee_id", "student_id").agg(
+    per_employee = spread(taught).groupBy("employee_id", "student_id").agg(
         F.sum("grade").alias("_sum"), F.count("grade").alias("_n")
     )
     joined = per_employee.join(staff, "employee_id").join(

@@ -57,6 +57,8 @@ def test_groups_do_not_take_over_the_partitions_of_a_join(spark):
         "cast(id as decimal(5,2)) attendance_percent", "cast(1 as decimal(10,2)) fee_paid",
     )
     facts = facts.join(spark.range(3).withColumnRenamed("id", "student_id").hint("merge"), "student_id")
-    for found, rows in ((R.student_scorecard(facts), 3),):
+    staff = spark.range(2).selectExpr("id employee_id", "'A' first_name", "'B' last_name", "'Professor' job_title", "1L department_id")
+    departments = spark.createDataFrame([(1, "Arts")], "department_id long, department_name string")
+    for found, rows in ((R.student_scorecard(facts), 3), (R.top_instructors(staff, facts, departments), 1)):
         assert "REBALANCE" in found._jdf.queryExecution().executedPlan().toString()
         assert found.count() == rows
