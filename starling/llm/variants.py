@@ -15,6 +15,9 @@ letters (bigrams) that an edit leaves alone:
 A word's form is its near word with most occurrences, if it occurs ``often`` times as often as the
 word itself. Forms of forms lead to the word's root.
 
+Tables here grow with the words, and their compressed files tell little of their size in memory. So
+they are joined by sorting, never by sending one of them to every task through the driver's memory.
+
 Null and empty texts have no words. Rows that repeat an id count as often as they stand there.
 """
 
@@ -106,7 +109,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
 
     found = words.select("word", parts.asNondeterministic()("word").alias("parts"))
     keyed = lambda side, name: found.select(F.explode(F.transform(f"parts.{side}", lambda part: F.xxhash64(part))).alias("part"), F.col("word").alias(name))
-    pairs = keyed("pivots", "a").join(keyed("prefix", "b"), "part").where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1))
+    pairs = keyed("pivots", "a").join(keyed("prefix", "b").hint("merge"), "part").where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1))
     both = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair"))
     return both.select(F.col("pair.a").alias("word"), F.col("pair.b").alias("near")).distinct()
 
@@ -119,18 +122,18 @@ def find_roots(forms: DataFrame, most: int) -> DataFrame:
     roots = forms.select("word", F.col("form").alias("root"))
     for _ in range(max(0, most - 1).bit_length()):
         onwards = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        roots = roots.join(onwards, "root", "left").select("word", F.coalesce("further", "root").alias("root"))
+        roots = roots.join(onwards.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"))
     return roots
 
 
 def group_variants(words: DataFrame, often: int = OFTEN) -> DataFrame:
     """Per word: word, form, root, n, n_near, form_n. Takes word and n, each word once."""
     words = materialize(words.select("word", "n"), "words")
-    pairs = near_pairs(words.select("word")).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    pairs = near_pairs(words.select("word")).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge"), "near")
     best = pairs.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct(-F.col("near_n"), "near")).alias("best"))
     best = best.select("word", "n_near", F.col("best.near").alias("form"), (-F.col("best.col1")).alias("form_n"))
     known = F.col("form_n") >= often * F.col("n")
-    found = words.join(best, "word", "left").select(
+    found = words.join(best.hint("merge"), "word", "left").select(
         "word",
         F.when(known, F.col("form")).alias("form"),
         "n",
@@ -143,4 +146,4 @@ def group_variants(words: DataFrame, often: int = OFTEN) -> DataFrame:
     while n >= often > 1:  # each form occurs ``often`` times as often as the one before
         steps, n = steps + 1, n // often
     roots = find_roots(forms, steps)
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

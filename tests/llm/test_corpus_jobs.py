@@ -145,6 +145,14 @@ def test_roots_follow_forms_of_forms(spark):
     }
 
 
+def test_growing_word_tables_are_not_sent_through_the_driver(spark, capsys):
+    words = spark.createDataFrame([("grammatik", 1000), ("gramatik", 90)], "word string, n long")
+    variants.near_pairs(words.select("word").distinct()).explain()
+    variants.group_variants(words).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def plain_passages(scores):
     """The longest-sum passage, then the same to its left and right."""
     def search(first, last):
