@@ -35,7 +35,7 @@ from pyspark.sql.types import LongType
 
 from starling.llm.counts import most_frequent
 from starling.llm.words import SPACED, in_parts, mixed, parts, split_words
-from starling.operators.rows import materialize
+from starling.operators.rows import freed_shuffles, materialize
 
 DEPTH = 3
 FREQUENT = 1 << 20
@@ -47,6 +47,8 @@ SURPRISE = 4
 PRIOR = 5
 FILTER_BITS = 29
 BUCKET_BITS = 20
+#: Rounds in which rare keys meet their entries; each needs that share of the disk for its shuffle.
+ROUNDS = 4
 #: Keys that a task holds before it passes them on.
 HELD = 1 << 20
 _END = np.uint64(0xE2D)
@@ -99,7 +101,8 @@ class Filter(NamedTuple):
         """Takes key. About 16 bits a key, but no more than 2**``FILTER_BITS``, whatever the table's size."""
         size = 1 << min(FILTER_BITS, max(6, (16 * keys.count()).bit_length()))
         word = F.shiftright(F.col("key").bitwiseAND(F.lit(size - 1)), 6).cast("int")
-        found = keys.groupBy(word.alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toArrow()
+        with freed_shuffles(keys.sparkSession):
+            found = keys.groupBy(word.alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toArrow()
         bits = np.zeros(size // 64, np.uint64)
         bits[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
         return Filter(bits)
@@ -251,6 +254,17 @@ def text_keys(hashed: np.ndarray, bounds: np.ndarray, depth: int) -> Iterator[tu
         yield own.context ^ np.uint64(_STATE), at
 
 
+def rare_sums(scored: DataFrame, entries: DataFrame) -> DataFrame:
+    """What the entries of each row's ``rare`` keys add up to: row, _base, _more, _known."""
+    sums = []
+    for i in range(ROUNDS):
+        own = F.pmod("key", F.lit(ROUNDS)) == i
+        found = scored.select("row", F.explode("rare").alias("key")).where(own).join(entries.where(own).select("key", "base", "more"), "key")
+        found = found.groupBy("row").agg(F.sum("base").alias("_base"), F.sum("more").alias("_more"), F.count_if(F.col("base") > 0).alias("_known"))
+        sums.append(materialize(found, "rare_sums"))
+    return reduce(DataFrame.unionByName, sums).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("_base", "_more", "_known")])
+
+
 def score_texts(docs: DataFrame, training: Column, *, doc_id: str = "doc_id", text: str = "text", depth: int = DEPTH) -> DataFrame:
     """Per document: doc_id, training, n_tokens, n_known, train_tokens, base_score (root only), score; log10 both.
 
@@ -288,12 +302,7 @@ def score_texts(docs: DataFrame, training: Column, *, doc_id: str = "doc_id", te
 
     scored = docs.select("doc_id", "training", score.asNondeterministic()("text").alias("s"))
     scored = materialize(scored.select("doc_id", "training", "s.*", F.monotonically_increasing_id().alias("row")), "scores")
-    rare = (
-        scored.select("row", F.explode("rare").alias("key"))
-        .join(tree.entries.select("key", F.col("base").alias("_base"), F.col("more").alias("_more")), "key")
-        .groupBy("row")
-        .agg(F.sum("_base").alias("_base"), F.sum("_more").alias("_more"), F.count_if(F.col("_base") > 0).alias("_known"))
-    )
+    rare = rare_sums(scored.select("row", "rare"), tree.entries)
     both = lambda c: F.col(c) + F.coalesce(f"_{c}", F.lit(0))
     root = both("base") - F.col("n_tokens") * F.lit(math.log10(tree.space))
     return scored.join(rare, "row", "left").select(

@@ -130,6 +130,16 @@ def plain_suffix_tree(texts, depth):
     return lambda own: sum(math.log10(p(tuple(own[max(0, i - depth) : i]), t)) for i, t in enumerate(own)), states, p
 
 
+def test_rare_keys_meet_their_entries_in_rounds(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(suffix_tree, "materialize", lambda rows, name: written.append(rows.collect()) or rows)
+    scored = spark.createDataFrame([(1, [3, -5, 8, 8]), (2, [-5, 99]), (3, [])], "row long, rare array<long>")
+    entries = spark.createDataFrame([(k, 1, float(k > 0), 0.5) for k in (3, -5, 8, 10)], "key long, n long, base double, more double")
+    found = {r.row: (r._base, r._more, r._known) for r in suffix_tree.rare_sums(scored, entries).collect()}
+    assert found == {1: (3.0, 2.0, 3), 2: (0.0, 0.5, 0)}
+    assert len(written) == suffix_tree.ROUNDS > 1 and max(map(len, written)) <= 2
+
+
 @pytest.mark.parametrize("frequent", [suffix_tree.FREQUENT, 30])
 def test_scores_equal_those_of_a_plain_suffix_tree(spark, monkeypatch, frequent):
     monkeypatch.setattr(suffix_tree, "FREQUENT", frequent)
