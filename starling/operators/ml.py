@@ -26,6 +26,8 @@ PASS_FEATURES = ["attendance_percent", "grade"]
 PASS_GRADE = 50
 # Rows in a partition when the layout must not depend on the input.
 ROWS_PER_PART = 250_000
+# A forest keeps a number for each of its trees with every row, and a task reads all that its partition keeps.
+FOREST_ROWS_PER_PART = 25_000
 TIERS = ["High performers", "Average performers", "Needs support"]
 
 
@@ -56,14 +58,14 @@ def standardize(df: DataFrame, columns: dict[str, str], keep: list[str]) -> Data
     return df.select(*keep, *out)
 
 
-def weighted_points(df: DataFrame, columns: list[str]) -> DataFrame:
+def weighted_points(df: DataFrame, columns: list[str], rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Each different row of ``columns`` once, with the number of its copies as ``_weight``.
 
     Models that are fitted on these see every row, but their work follows the number of different
     rows. The points are dealt out and sorted by value, so it doesn't matter how ``df`` was split.
     """
     points = materialize(df.groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias("_weight")), "points")
-    parts = max(1, math.ceil(points.count() / ROWS_PER_PART))
+    parts = max(1, math.ceil(points.count() / rows_per_part))
     return points.repartition(parts, *columns).sortWithinPartitions(*columns)
 
 
@@ -126,7 +128,7 @@ def split_train_test(rows: DataFrame, test_fraction: float = 0.3, seed: int = SE
 def fit_pass_model(train: DataFrame, features: list[str] = PASS_FEATURES, trees: int = 100, seed: int = SEED) -> RandomForestClassificationModel:
     """Random forest on the pass label."""
     rows = train.select(*features, F.col("passed").cast("double").alias("_label"))
-    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(weighted_points(rows, rows.columns))
+    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(weighted_points(rows, rows.columns, FOREST_ROWS_PER_PART))
     forest = RandomForestClassifier(
         numTrees=trees, seed=seed, maxDepth=5, maxBins=64, featuresCol="_features", labelCol="_label", weightCol="_weight"
     )

@@ -103,3 +103,10 @@ def test_models_see_equal_rows_once_with_their_number(spark):
     points = ml.weighted_points(df, ["a", "b"]).collect()
     assert len(points) == len({(p.a, p.b) for p in points}) == 14
     assert sum(p._weight for p in points) == 5000 and {p._weight for p in points} <= {357.0, 358.0}
+
+
+def test_no_task_of_the_forest_gets_more_rows_as_the_input_grows(spark, monkeypatch):
+    monkeypatch.setattr(ml.RandomForestClassifier, "fit", lambda self, rows: rows)
+    train = spark.range(90_000).selectExpr("id / 1000 as attendance_percent", "id % 101 as grade", "cast(id % 2 as int) as passed")
+    parts = ml.fit_pass_model(train).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 90_000 and max(r["count"] for r in parts) < 30_000
