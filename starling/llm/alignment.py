@@ -5,12 +5,13 @@ Two tokens are linked if they share a byte. How often a pair of ids is linked in
 tells how well one stands for the other, as needed to carry embeddings or a teacher's
 predictions over to another vocabulary.
 
-1. A first pass counts the pairs of each partition.
+1. Each text is encoded once, as that takes most of the time. Later passes read the stored ids.
+   The first of them counts the pairs of each partition.
 2. The distinct pairs get a minimal perfect hash: numbers from 0 on without gaps, in about four
    bits a pair. Pairs are dealt into blocks of about ``BLOCK``, each with a hash of its own.
 3. Each partition's counts become a dense vector a block, indexed by hash. Vectors are added up
    as a tree, ``FAN`` at a time, so no task holds more than that many.
-4. A second pass aligns the documents again and looks their pairs up. The ``FREQUENT`` pairs with
+4. A second pass aligns the stored ids again and looks their pairs up. The ``FREQUENT`` pairs with
    most links are broadcast, again under a perfect hash, which stores the pairs to tell unknown
    ones. The texts' other pairs meet their counts in a join.
 
@@ -59,8 +60,8 @@ class Links(NamedTuple):
     bounds: np.ndarray  # text i has the links bounds[i] to bounds[i + 1]
 
 
-def tokenize(texts: pa.Array, vocabularies: tuple[Vocabulary, Vocabulary]) -> list[Tokens]:
-    """Both vocabularies' tokens of each text; none where either loses a byte."""
+def encode_both(texts: pa.Array, vocabularies: tuple[Vocabulary, Vocabulary]) -> list[pa.Array]:
+    """Both vocabularies' ids of each text; none where either loses a byte."""
     none = np.zeros(0, np.int64)
     found = []
     for text in texts.to_pylist():
@@ -68,12 +69,18 @@ def tokenize(texts: pa.Array, vocabularies: tuple[Vocabulary, Vocabulary]) -> li
         same = text and all(v.joined(own) == b" " + text.encode() for v, own in zip(vocabularies, ids))
         found.append(ids if same else [none, none])
     out = []
-    for v, own in zip(vocabularies, zip(*found) if found else ((), ())):
-        ids = np.concatenate([none, *own])
-        out.append(Tokens(ids, np.cumsum(v.lengths[ids]), np.cumsum([0, *map(len, own)])))
+    for own in zip(*found) if found else ((), ()):
+        bounds = np.cumsum([0, *map(len, own)])
+        out.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate([none, *own]), pa.int32())))
     return out
 
 
+def place_tokens(ids: pa.Array, vocabulary: Vocabulary) -> Tokens:
+    """The tokens of a list of ids for each text."""
+    own = ids.flatten().to_numpy().astype(np.int64)
+    return Tokens(own, np.cumsum(vocabulary.lengths[own]), np.cumsum(np.append(0, ids.value_lengths().to_numpy())))
+
+
 def link(first: Tokens, second: Tokens) -> Links:
     """Between two neighbouring cuts lies one token of each vocabulary: that is a link."""
     size = int(first.ends[-1]) + 1 if len(first.ends) else 1
@@ -156,8 +163,23 @@ class Counts(NamedTuple):
         return np.where(self.keys[number] == keys, self.links[number], 0)
 
 
-def count_by_part(docs: DataFrame, files: tuple[str | None, str | None]) -> DataFrame:
-    """The links of each pair in each partition: part, key, n. Takes a column of texts."""
+def encode_texts(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", ranks_file: str | None = None, pieces_file: str | None = None) -> DataFrame:
+    """Each document's ids in both vocabularies: doc_id, first, second."""
+    files = (ranks_file, pieces_file)
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = load(files)
+        for batch in batches:
+            for ids, texts in parts(batch.column("doc_id"), batch.column("text")):
+                yield pa.RecordBatch.from_arrays([ids, *encode_both(texts, both)], ["doc_id", "first", "second"])
+
+    return materialize(docs.mapInArrow(encode, f"doc_id {kind}, first array<int>, second array<int>"), "token_ids")
+
+
+def count_by_part(encoded: DataFrame, files: tuple[str | None, str | None]) -> DataFrame:
+    """The links of each pair in each partition: part, key, n. Takes lists of ids: first, second."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both, part = load(files), TaskContext.get().partitionId()
@@ -167,8 +189,8 @@ def count_by_part(docs: DataFrame, files: tuple[str | None, str | None]) -> Data
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), part)), pa.array(keys), pa.array(n)], ["part", "key", "n"])
 
         for batch in batches:
-            for (texts,) in parts(batch.column(0)):
-                first, second = tokenize(texts, both)
+            for own in parts(batch.column("first"), batch.column("second")):
+                first, second = map(place_tokens, own, both)
                 found, times = np.unique(pair_keys(first, second, link(first, second), both), return_counts=True)
                 keys, place = np.unique(np.concatenate([keys, found]), return_inverse=True)
                 n = np.bincount(place, np.concatenate([n, times]), len(keys)).astype(np.int64)
@@ -177,7 +199,7 @@ def count_by_part(docs: DataFrame, files: tuple[str | None, str | None]) -> Data
                     keys, n = keys[:0], n[:0]
         yield rows()
 
-    return docs.mapInArrow(count, "part bigint, key bigint, n bigint")
+    return encoded.mapInArrow(count, "part bigint, key bigint, n bigint")
 
 
 def load(files: tuple[str | None, str | None]) -> tuple[Vocabulary, Vocabulary]:
@@ -236,26 +258,18 @@ def add_up(counted: DataFrame) -> DataFrame:
     return materialize(hashes.join(vectors, "block").select("keys", "vector").mapInArrow(unfold, "key bigint, n bigint"), "pairs")
 
 
-def count_pairs(docs: DataFrame, *, text: str = "text", ranks_file: str | None = None, pieces_file: str | None = None) -> DataFrame:
-    """How often each pair of ids is linked: first, second, key, n."""
+def count_pairs(encoded: DataFrame, *, ranks_file: str | None = None, pieces_file: str | None = None) -> DataFrame:
+    """How often each pair of ids is linked: first, second, key, n. Takes what ``encode_texts`` gives."""
     files = (ranks_file, pieces_file)
-    counted = materialize(count_by_part(docs.select(text), files), "pairs_by_part")
+    counted = materialize(count_by_part(encoded.select("first", "second"), files), "pairs_by_part")
     size = F.lit(len(load(files)[1].tokens))
     return add_up(counted).select(F.floor(F.col("key") / size).alias("first"), (F.col("key") % size).alias("second"), "key", "n")
 
 
-def align_texts(
-    docs: DataFrame,
-    pairs: DataFrame,
-    *,
-    doc_id: str = "doc_id",
-    text: str = "text",
-    ranks_file: str | None = None,
-    pieces_file: str | None = None,
-) -> DataFrame:
+def align_texts(encoded: DataFrame, pairs: DataFrame, *, ranks_file: str | None = None, pieces_file: str | None = None) -> DataFrame:
     """Per document: doc_id, n_a, n_b, n_groups, n_links, groups, n_best, count_sum and rare.
 
-    ``pairs`` is what ``count_pairs`` gives for the corpus. ``rare`` lists pairs whose counts the last two numbers
+    ``encoded`` is what ``encode_texts`` gives, ``pairs`` what ``count_pairs`` gives for the corpus. ``rare`` lists pairs whose counts the last two numbers
     lack; ``add_rare_pairs`` adds them.
     """
     files = (ranks_file, pieces_file)
@@ -265,17 +279,16 @@ def align_texts(
     keys, n = most_frequent(pairs, FREQUENT, "n")
     made = PerfectHash.of(keys)
     order = np.argsort(made.numbers(keys))
-    counts = docs.sparkSession.sparkContext.broadcast(Counts(made, keys[order].view(np.int64), n[order], best))
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    counts = encoded.sparkSession.sparkContext.broadcast(Counts(made, keys[order].view(np.int64), n[order], best))
     numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind = encoded.schema["doc_id"].dataType.simpleString()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = load(files)
         tables = tuple([f"{i}{mark}" for i in range(len(v.tokens)) for mark in ("," + end)] for v, end in zip(both, "|;"))
         for batch in batches:
-            for ids, texts in parts(batch.column("doc_id"), batch.column("text")):
-                first, second = tokenize(texts, both)
+            for ids, *own in parts(batch.column("doc_id"), batch.column("first"), batch.column("second")):
+                first, second = map(place_tokens, own, both)
                 links = link(first, second)
                 keys = pair_keys(first, second, links, both)
                 n = counts.value.look_up(keys)
@@ -286,7 +299,7 @@ def align_texts(
                 groups = pa.array(group_texts(first, second, links, tables), pa.string())
                 yield pa.RecordBatch.from_arrays([ids, *(pa.array(c, pa.int64()) for c in columns), groups, rare], ["doc_id", *numbers, "groups", "rare"])
 
-    return docs.mapInArrow(align, f"doc_id {kind}, {', '.join(f'{c} bigint' for c in numbers)}, groups string, rare array<bigint>")
+    return encoded.mapInArrow(align, f"doc_id {kind}, {', '.join(f'{c} bigint' for c in numbers)}, groups string, rare array<bigint>")
 
 
 def add_rare_pairs(aligned: DataFrame, pairs: DataFrame) -> DataFrame:

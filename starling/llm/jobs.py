@@ -108,10 +108,10 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the tokens of two vocabularies match in each document, and how usual these matches are in the corpus."""
-    docs = table(spark, source_dir, "documents")
-    pairs = alignment.count_pairs(docs)
+    encoded = alignment.encode_texts(table(spark, source_dir, "documents"))
+    pairs = alignment.count_pairs(encoded)
     groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    aligned = alignment.align_texts(docs, pairs).withColumn("groups_sha256", groups).drop("groups")
+    aligned = alignment.align_texts(encoded, pairs).withColumn("groups_sha256", groups).drop("groups")
     found = alignment.add_rare_pairs(aligned, pairs)
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 

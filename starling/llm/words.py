@@ -97,8 +97,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def parts(*columns: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
-    """The same rows of all columns in parts of about ``PART_BYTES`` of text, one row at least."""
-    size = sum(pc.fill_null(pc.binary_length(c), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns if pa.types.is_string(c.type))
+    """The same rows of all columns in parts of about ``PART_BYTES`` of text or list entries, one row at least."""
+    length = lambda c: pc.binary_length(c) if pa.types.is_string(c.type) else pc.list_value_length(c)
+    sized = [c for c in columns if pa.types.is_string(c.type) or pa.types.is_list(c.type)]
+    size = sum(pc.fill_null(length(c), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in sized)
     ends, at = np.cumsum(size), 0
     while at < len(ends):
         before = ends[at - 1] if at else 0

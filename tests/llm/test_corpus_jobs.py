@@ -74,6 +74,12 @@ def test_aligned_tokens_equal_a_plain_alignment(spark, scratch_dir, monkeypatch,
     assert {r.doc_id: tuple(r)[1:] for r in found} == plain_alignment(texts)
 
 
+def test_texts_are_encoded_once_for_all_passes(spark, scratch_dir):
+    encoded = alignment.encode_texts(spark.read.parquet(write_documents(spark, scratch_dir, made_up_texts(50)) + "/documents.parquet"))
+    files = alignment.align_texts(encoded, alignment.count_pairs(encoded)).inputFiles()
+    assert files and not any("documents.parquet" in f for f in files)
+
+
 def test_a_perfect_hash_numbers_its_keys_without_gaps():
     for n in (0, 1, 2, 1000, 50_000):
         keys = np.unique(np.random.default_rng(n).integers(-(2**62), 2**62, n))
