@@ -35,7 +35,7 @@ from pyspark.sql.types import LongType
 
 from starling.llm.counts import most_frequent
 from starling.llm.words import SPACED, in_parts, mixed, parts, split_words
-from starling.operators.rows import freed_shuffles, materialize
+from starling.operators.rows import freed_shuffles, materialize, materialized_for_now
 
 DEPTH = 3
 FREQUENT = 1 << 20
@@ -165,23 +165,8 @@ def step_key(context: pa.Array, suffix: pa.Array) -> pa.Array:
     return pa.array(joined(context.to_numpy().view(np.uint64), suffix.to_numpy().view(np.uint64)).view(np.int64))
 
 
-def grow(texts: DataFrame, shorter: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
-    """The steps of contexts of ``length`` words (key, n, p) and the entries of their states (key, n, more).
-
-    ``shorter`` holds the steps of contexts with one word less: key, n and p, their probability.
-    """
-    known = shorter.where(F.col("n") >= CONTEXT_LEAST)
-    contexts = texts.sparkSession.sparkContext.broadcast(Filter.of(known))
-    found = (
-        counted_steps(texts, length, contexts)
-        .where(F.col("n") >= STEP_LEAST)
-        .join(known.select(F.col("key").alias("context"), F.col("n").alias("occurs")), "context")
-        .join(shorter.where(F.col("n") >= STEP_LEAST).select(F.col("key").alias("suffix"), F.col("p").alias("below")), "suffix")
-    )
-    p = (F.col("n") + PRIOR * F.col("below")) / (F.col("occurs") + PRIOR)
-    found = found.select(step_key("context", "suffix").alias("key"), "context", "n", "occurs", "below")
-    found = materialize(found, "steps").withColumn("p", p)
-    contexts.destroy()  # what needed it is written
+def judge(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The steps ``found`` (key, n, p, and more if their context has a state) and the states (context, occurs, rest)."""
     left = lambda c: F.greatest(1 - F.sum(c), F.lit(1e-12))
     states = found.groupBy("context").agg(
         F.max("occurs").alias("occurs"),
@@ -198,7 +183,28 @@ def grow(texts: DataFrame, shorter: DataFrame, length: int) -> tuple[DataFrame,
     judged = found.join(states.select("context", "rest"), "context", "left").select(
         "key", "n", F.when(F.col("rest").isNull(), F.col("below")).otherwise(F.col("p")).alias("p"), more.alias("more")
     )
-    judged = materialize(judged, "judged")
+    return materialize(judged, "judged"), states
+
+
+def grow(texts: DataFrame, shorter: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """The steps of contexts of ``length`` words (key, n, p) and the entries of their states (key, n, more).
+
+    ``shorter`` holds the steps of contexts with one word less: key, n and p, their probability.
+    """
+    known = shorter.where(F.col("n") >= CONTEXT_LEAST)
+    contexts = texts.sparkSession.sparkContext.broadcast(Filter.of(known))
+    found = (
+        counted_steps(texts, length, contexts)
+        .where(F.col("n") >= STEP_LEAST)
+        .join(known.select(F.col("key").alias("context"), F.col("n").alias("occurs")), "context")
+        .join(shorter.where(F.col("n") >= STEP_LEAST).select(F.col("key").alias("suffix"), F.col("p").alias("below")), "suffix")
+    )
+    p = (F.col("n") + PRIOR * F.col("below")) / (F.col("occurs") + PRIOR)
+    found = found.select(step_key("context", "suffix").alias("key"), "context", "n", "occurs", "below")
+    # Once judged, the steps themselves are no longer needed.
+    with materialized_for_now(found, "steps") as written:
+        contexts.destroy()  # what needed it is written
+        judged, states = judge(written.withColumn("p", p))
     rest = states.select(F.col("context").bitwiseXOR(F.lit(_STATE)).alias("key"), F.col("occurs").alias("n"), F.log10("rest").alias("more"))
     return judged.select("key", "n", "p"), judged.where("more is not null").select("key", "n", "more").unionByName(rest)
 
@@ -244,22 +250,33 @@ class Frequent(NamedTuple):
         return found
 
 
-def text_keys(hashed: np.ndarray, bounds: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All keys whose entries add to a text's score, with the places of their tokens."""
+def text_keys(hashed: np.ndarray, bounds: np.ndarray, depth: int, filter: Filter) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys that may have an entry which adds to a text's score, with the places of their tokens."""
+
+    def kept(keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        maybe = np.flatnonzero(filter.may_hold(keys))
+        return keys[maybe], at[maybe]
+
     place = np.arange(len(hashed)) - np.repeat(bounds[:-1], np.diff(bounds))
-    yield hashed, np.arange(len(hashed))
+    yield kept(hashed, np.arange(len(hashed)))
     for length, own in enumerate(steps(hashed, bounds, depth), 1):
         at = np.flatnonzero(place >= length)
-        yield own.key, at
-        yield own.context ^ np.uint64(_STATE), at
+        states = own.context ^ np.uint64(_STATE)
+        # Only contexts with a state have entries for their steps.
+        known = np.flatnonzero(filter.may_hold(states))
+        yield states[known], at[known]
+        yield kept(own.key[known], at[known])
 
 
 def rare_sums(scored: DataFrame, entries: DataFrame) -> DataFrame:
-    """What the entries of each row's ``rare`` keys add up to: row, _base, _more, _known."""
+    """What the entries of each row's ``rare`` keys add up to: row, _base, _more, _known.
+
+    There are many times more keys than entries, so the entries are hashed and the keys aren't sorted.
+    """
     sums = []
     for i in range(ROUNDS):
         own = F.pmod("key", F.lit(ROUNDS)) == i
-        found = scored.select("row", F.explode("rare").alias("key")).where(own).join(entries.where(own).select("key", "base", "more"), "key")
+        found = scored.select("row", F.explode("rare").alias("key")).where(own).join(entries.where(own).select("key", "base", "more").hint("shuffle_hash"), "key")
         found = found.groupBy("row").agg(F.sum("base").alias("_base"), F.sum("more").alias("_more"), F.count_if(F.col("base") > 0).alias("_known"))
         sums.append(materialize(found, "rare_sums"))
     return reduce(DataFrame.unionByName, sums).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("_base", "_more", "_known")])
@@ -281,9 +298,7 @@ def score_texts(docs: DataFrame, training: Column, *, doc_id: str = "doc_id", te
     def score(texts: pa.Array) -> pa.Array:
         hashed, bounds = tokens(texts)
         model, sums, rare, owners = shared.value, np.zeros((3, len(hashed))), [], []
-        for keys, at in text_keys(hashed, bounds, depth):
-            maybe = np.flatnonzero(model.filter.may_hold(keys))
-            keys, at = keys[maybe], at[maybe]
+        for keys, at in text_keys(hashed, bounds, depth, model.filter):
             place = model.find(keys)
             here = place >= 0
             sums[0, at[here]] += model.base[place[here]] > 0
@@ -302,6 +317,7 @@ def score_texts(docs: DataFrame, training: Column, *, doc_id: str = "doc_id", te
 
     scored = docs.select("doc_id", "training", score.asNondeterministic()("text").alias("s"))
     scored = materialize(scored.select("doc_id", "training", "s.*", F.monotonically_increasing_id().alias("row")), "scores")
+    shared.destroy()  # each executor has a copy on its disk
     rare = rare_sums(scored.select("row", "rare"), tree.entries)
     both = lambda c: F.col(c) + F.coalesce(f"_{c}", F.lit(0))
     root = both("base") - F.col("n_tokens") * F.lit(math.log10(tree.space))

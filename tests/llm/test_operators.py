@@ -7,10 +7,12 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.broadcast import Broadcast
 from pyspark.sql import functions as F
 
 from starling.llm import decontamination, languages, licenses, near_duplicates, neighbours, packing, quality, suffix_tree, warc, wrappers
@@ -140,6 +142,17 @@ def test_rare_keys_meet_their_entries_in_rounds(spark, monkeypatch):
     assert len(written) == suffix_tree.ROUNDS > 1 and max(map(len, written)) <= 2
 
 
+def test_scoring_leaves_neither_steps_nor_its_broadcast_on_disk(spark, monkeypatch):
+    destroyed, destroy = [], Broadcast.destroy
+    monkeypatch.setattr(Broadcast, "destroy", lambda self, *a: destroyed.append(type(self.value)) or destroy(self, *a))
+    folders = lambda: {p.name for p in Path(run_folder(spark, "any").removeprefix("file:")).parent.glob("*-*")}
+    before = folders()
+    suffix_tree.score_texts(frame(spark, made_up_texts(20)), F.lit(True)).collect()
+    left = {name.rsplit("-", 1)[0] for name in folders() - before}
+    assert {"judged", "states"} <= left and "steps" not in left
+    assert suffix_tree.Frequent in destroyed
+
+
 @pytest.mark.parametrize("frequent", [suffix_tree.FREQUENT, 30])
 def test_scores_equal_those_of_a_plain_suffix_tree(spark, monkeypatch, frequent):
     monkeypatch.setattr(suffix_tree, "FREQUENT", frequent)
