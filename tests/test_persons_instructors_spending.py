@@ -8,8 +8,10 @@ from statistics import fmean, median
 import pytest
 from pyspark.sql import functions as F
 
+from starling.operators import persons
 from starling.operators.instructors import instructor_effects
 from starling.operators.persons import likely_same_person
+from starling.operators.rows import materialize
 from starling.operators.spending import cut_levels, spend_level_shifts, split_payments
 from starling.plans import academic, people
 from starling.plans.warehouse import Warehouse
@@ -50,6 +52,15 @@ def test_every_pair_of_near_names_and_dates_is_found(spark):
     assert set(found) == expected and len(found) == len(expected)
 
 
+def test_students_are_shuffled_without_their_names(spark, monkeypatch):
+    written = {}
+    monkeypatch.setattr(persons, "materialize", lambda rows, name: written.setdefault(name, materialize(rows, name)))
+    students = spark.createDataFrame([(1, "Ada", "Byron", dt.date(2001, 1, 1)), (2, "Ada", "Biron", dt.date(2001, 1, 1))], PEOPLE)  # made-up students
+    assert [tuple(r) for r in likely_same_person(students).collect()] == [(1, 2, 1, True)]
+    assert written["named_people"].columns == ["student_id", "name", "born"]
+    assert written["near_names"].columns == ["name", "other", "edits"]
+
+
 def test_pairs_among_stored_students(spark):
     students = Warehouse(spark, data_dir("odd")).dim_student.select("student_id", "first_name", "last_name", "birth_date")
     found = [tuple(r) for r in people.likely_same_person(spark, data_dir("odd")).collect()]
