@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starling.operators import persons
+from starling.operators.graphs import connected_groups
 from starling.operators.instructors import instructor_effects
 from starling.operators.persons import likely_same_person
 from starling.operators.rows import materialize
@@ -109,6 +110,18 @@ def test_groups_that_no_student_links_are_compared_apart(spark):
     assert instructor_effects(spark.createDataFrame([], FACTS)).count() == 0
 
 
+def test_links_are_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def next_one(a):
+        made.add(1)
+        return a + 1 if a % 10 else a
+
+    found = connected_groups(spark.range(100).select(F.col("id").alias("a"), next_one.asNondeterministic()("id").alias("b"))).collect()
+    assert {r.id: r.label for r in found} == {a: (a - 1) // 10 * 10 + 1 if a else 0 for a in range(101)} and made.value == 100
+
+
 def test_effects_over_stored_facts(spark):
     facts = Warehouse(spark, data_dir("sf0.001")).academic_rows.select("student_id", "employee_id", "grade")
     check_effects([tuple(r) for r in facts.collect()], academic.instructor_effect(spark, data_dir("sf0.001")).collect())
