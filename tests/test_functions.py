@@ -84,3 +84,11 @@ def test_draws_are_reproducible_and_partition_free(spark):
     assert set(counts) == {2, 3, 4} and min(counts.values()) > 850
     years = {r.y for r in picks.select("y").distinct().collect()}
     assert years == set(range(2019, 2026))
+
+
+def test_texts_without_a_date_need_no_exception(spark):
+    texts = ["2024-02-29", "2024-03-01 10:20:30.5", "2021-02-30", "2021-13-01", "0000-01-01", "03/01/2024", "N/A", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_iso_date("t").alias("d"))
+    assert [r.d for r in df.collect()] == [dt.date(2024, 2, 29), dt.date(2024, 3, 1)] + [None] * 7
+    # Parsing with a pattern raises and catches one for each such text, which takes most of the time.
+    assert "gettimestamp" not in df._jdf.queryExecution().optimizedPlan().toString()
